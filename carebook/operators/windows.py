@@ -47,15 +47,15 @@ def first_row_flag(df: DataFrame, key: Column, order_by: list[str], flag: str,
     A NULL key gives false unless ``null_key_first`` treats NULL as one key.
     """
     firsts = (df.select(key.alias("__fk"), _order_struct(order_by).alias("__ord"))
-              .groupBy("__fk").agg(F.min("__ord").alias("__first"))
+              .groupBy("__fk").agg(F.min("__ord").alias("__firstord"))
               .withColumnRenamed("__fk", "__fk2"))
     if not null_key_first:
         firsts = firsts.where(F.col("__fk2").isNotNull())
     keyed = df.withColumn("__fk", key)
     cond = keyed["__fk"].eqNullSafe(firsts["__fk2"]) if null_key_first else (keyed["__fk"] == firsts["__fk2"])
     joined = keyed.join(firsts, cond, "left")
-    out = joined.withColumn(flag, F.coalesce(_order_struct(order_by) == F.col("__first"), F.lit(False)))
-    return out.drop("__fk", "__fk2", "__first")
+    out = joined.withColumn(flag, F.coalesce(_order_struct(order_by) == F.col("__firstord"), F.lit(False)))
+    return out.drop("__fk", "__fk2", "__firstord")
 
 
 def latest_per_key(df: DataFrame, key: str, order_desc: list[str], tie_asc: list[str]) -> DataFrame:
