@@ -100,3 +100,64 @@ def with_month_ordinal(df: DataFrame, ts: str, name: str = "month_no") -> DataFr
     first = df.agg(F.min(m).alias("__m0")).withColumn("__one", F.lit(1))
     return (df.withColumn("__one", F.lit(1)).join(F.broadcast(first), "__one")
             .withColumn(name, m - F.col("__m0")).drop("__m0", "__one"))
+
+
+def with_global_running_sum(sorted_df: DataFrame, value: str, name: str) -> DataFrame:
+    """Running sum of ``value`` in the row order of a checkpointed, sorted frame
+    (as produced inside ``with_row_index``), computed per range bucket plus a
+    small table of bucket offsets; no window spans the whole table."""
+    w = Window.partitionBy("__pid").orderBy("__mid").rowsBetween(Window.unboundedPreceding, 0)
+    local = sorted_df.withColumn("__run", F.sum(value).over(w))
+    totals = sorted_df.groupBy("__pid").agg(F.sum(value).alias("__tot"))
+    offsets = totals.select("__pid", F.sum("__tot").over(
+        Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)).alias("__roff"))
+    return (local.join(F.broadcast(offsets), "__pid", "left")
+            .withColumn(name, F.coalesce(F.col("__roff"), F.lit(0)) + F.col("__run")).drop("__run", "__roff"))
+
+
+def sorted_buckets(df: DataFrame, order_by: list) -> DataFrame:
+    """The frame range-sorted by ``order_by``, checkpointed, with its bucket id
+    ``__pid`` and in-bucket order ``__mid``."""
+    from carebook.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    return (df.orderBy(*order_by).withColumn("__pid", F.spark_partition_id())
+            .withColumn("__mid", F.monotonically_increasing_id()).checkpoint(eager=True))
+
+
+def sessionize(df: DataFrame, key: str, ts: str, tie: str, gap_seconds: int, name: str = "session") -> DataFrame:
+    """Number the sessions (1-based) of each key: a new session starts at a
+    key's first row and wherever the time since the previous row of the key
+    exceeds ``gap_seconds``.
+
+    Works on a global sort rather than a window per key, so a key holding a
+    large share of the rows is spread over many tasks: the previous row comes
+    from an equi-join on position, and session numbers from a global running
+    sum of session starts minus its value at the key's first row.
+    """
+    indexed = with_row_index(df, [key, ts, tie], "__pos")
+    prev = indexed.select((F.col("__pos") + 1).alias("__pos"), F.col(key).alias("__pkey"), F.col(ts).alias("__pts"))
+    x = indexed.join(prev, "__pos", "left")
+    gap = F.timestamp_diff("SECOND", F.col("__pts"), F.col(ts))
+    start = (F.col("__pkey").isNull() | (F.col("__pkey") != F.col(key)) | (gap > gap_seconds)).cast("long")
+    x = x.withColumn("__start", start).drop("__pkey", "__pts")
+    buckets = sorted_buckets(x, ["__pos"])
+    summed = with_global_running_sum(buckets, "__start", "__cum")
+    firsts = summed.groupBy(key).agg(F.min(F.struct("__pos", "__cum")).alias("__f"))
+    out = summed.join(firsts, key).withColumn(name, (F.col("__cum") - F.col("__f.__cum") + 1).cast("int"))
+    return out.drop("__pos", "__start", "__cum", "__f", "__pid", "__mid")
+
+
+def ntile_global(df: DataFrame, order_by: list, n: int, name: str) -> DataFrame:
+    """Split rows into ``n`` groups of sizes differing by at most one, by a
+    total order (group 0 first, larger groups first, as SQL ``ntile``), without
+    a window over the whole table."""
+    indexed = with_row_index(df, order_by, "__pos")
+    total = indexed.agg(F.count(F.lit(1)).alias("__n")).withColumn("__one", F.lit(1))
+    x = indexed.withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one")
+    q = F.floor(F.col("__n") / n)
+    r = F.col("__n") % n
+    big = r * (q + 1)
+    bucket = F.when(F.col("__pos") < big, F.floor(F.col("__pos") / (q + 1))).otherwise(
+        r + F.floor((F.col("__pos") - big) / F.greatest(q, F.lit(1))))
+    return x.withColumn(name, bucket.cast("int")).drop("__pos", "__n", "__one")

@@ -216,3 +216,14 @@ def internal_orders(t: Tables) -> DataFrame:
     """Ledger lines of the internal and test orders that the shop ledger drops."""
     return _ledger_columns(_ledger_input(t).where(F.col("__internal")),
                            ["billing_first_name", "billing_last_name", "billing_email", "billing_company"])
+
+
+def order_shipping_lines(t: Tables) -> DataFrame:
+    """Shipping lines of each shop order (method, cost, tax), one row per line;
+    an order without shipping lines keeps one row with NULL line fields."""
+    orders = t.wp_posts.where(F.col("post_type") == "shop_order").select(
+        F.col("ID").alias("order_id"), F.col("post_date").alias("created_at"), F.col("post_status").alias("status"))
+    it = item_values(t).where(F.col("order_item_type") == "shipping").select(
+        "order_id", F.col("order_item_id").alias("shipping_item_id"), F.col("order_item_name").alias("shipping_name"),
+        "method_id", _amount(F.col("cost")).alias("cost"), _amount(F.col("total_tax")).alias("total_tax"))
+    return orders.join(it, "order_id", "left")
