@@ -66,7 +66,7 @@ WITH ranked AS (
         CAST(coalesce(sum(amount) FILTER (WHERE type = 'extra_apt'), 0) AS DECIMAL(18,2)) AS extra_requested,
         CAST(coalesce(sum(amount) FILTER (WHERE type = 'extra_apt' AND status = 'success'), 0) AS DECIMAL(18,2)) AS extra_paid,
         string_agg(label, ',' ORDER BY id) FILTER (WHERE type = 'appointment') AS original_method,
-        arg_min(created_at, id) FILTER (WHERE type = 'appointment') AS original_payment_date
+        arg_min_null(created_at, id) FILTER (WHERE type = 'appointment') AS original_payment_date
     FROM ri GROUP BY appointment_id
 )
 SELECT f.appointment_id, strftime(f.created_at, '%m/%d/%Y') AS create_date,

@@ -34,8 +34,8 @@ WITH i AS (
         CAST(coalesce(sum(amount) FILTER (WHERE type = 'extra_apt' AND status = 'success'), 0) AS DECIMAL(18,2)) AS extra_paid,
         string_agg(label, ',' ORDER BY id) FILTER (WHERE type = 'appointment') AS original_method,
         string_agg(status, ',' ORDER BY id) FILTER (WHERE type = 'appointment') AS original_status,
-        arg_min(created_at, id) FILTER (WHERE type = 'appointment') AS original_payment_date,
-        arg_min(first_type, id) FILTER (WHERE type = 'appointment') AS service_type,
+        arg_min_null(created_at, id) FILTER (WHERE type = 'appointment') AS original_payment_date,
+        arg_min_null(first_type, id) FILTER (WHERE type = 'appointment') AS service_type,
         coalesce(bool_or(list_bool_or(list_transform(names, lambda x: coalesce(contains(x, 'PCR'), false))))
                  FILTER (WHERE type = 'appointment'), false) AS pcr
     FROM s GROUP BY appointment_id
