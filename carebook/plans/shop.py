@@ -97,7 +97,8 @@ def item_values(t: Tables) -> DataFrame:
 
 def shop_order_items(t: Tables) -> DataFrame:
     """Line items with their order's shipping cost and tax, coupon codes and
-    nurse fee.  An order with two coupons doubles its lines.
+    nurse fee.  An order with two different coupon codes doubles its lines; a
+    code listed twice on one order counts once, so (line, code) is a key.
 
     Order-level values come from one grouped aggregate per order, then one
     join back to the lines.
@@ -108,7 +109,7 @@ def shop_order_items(t: Tables) -> DataFrame:
         F.sum(F.when(typ == "shipping", _amount(F.col("cost")))).cast(MONEY).alias("shipping_cost"),
         F.sum(F.when(typ == "shipping", _amount(F.col("total_tax")))).cast(MONEY).alias("shipping_tax"),
         F.sum(F.when(typ == "fee", _amount(F.col("nurse_fee_amount")))).cast(MONEY).alias("nurse_fee"),
-        F.collect_list(F.when(typ == "coupon", F.col("order_item_name"))).alias("__coupons"))
+        F.array_distinct(F.collect_list(F.when(typ == "coupon", F.col("order_item_name")))).alias("__coupons"))
     lines = it.where(typ == "line_item").select(
         "order_id", "order_item_id", F.col("order_item_name").alias("item_name"),
         _int_id(F.col("product_id")).alias("product_id"), _int_id(F.col("variation_id")).alias("variation_id"),
@@ -170,10 +171,23 @@ def shop_sku(product_id: Column) -> Column:
     return F.concat(prefix, F.lit("_"), pid)
 
 
+def coupon_terms_by_code(t: Tables) -> DataFrame:
+    """One set of coupon terms per code, as the shop resolves a typed code:
+    the newest published coupon post with that exact title (latest post date,
+    then highest id).  Several coupon posts can carry the same code."""
+    coupons = shop_coupons(t)
+    posts = t.wp_posts.select(F.col("ID").alias("coupon_id"), "post_date")
+    ranked = coupons.join(posts, "coupon_id", "left").where(F.col("coupon_code").isNotNull())
+    picked = ranked.groupBy("coupon_code").agg(
+        F.max(F.struct("post_date", "coupon_id", "discount_rate", "fixed_amount")).alias("__c"))
+    return picked.select("coupon_code", F.col("__c.discount_rate").alias("discount_rate"),
+                         F.col("__c.fixed_amount").alias("fixed_amount"))
+
+
 def _ledger_input(t: Tables) -> DataFrame:
     items = shop_order_items(t)
     orders = shop_orders(t).where(F.col("post_type") == "shop_order")
-    coupons = shop_coupons(t).select("coupon_code", "discount_rate", "fixed_amount")
+    coupons = coupon_terms_by_code(t)
     x = items.join(orders, "order_id", "inner").join(coupons, "coupon_code", "left")
     flag = internal_order(F.col("billing_first_name"), F.col("billing_last_name"), F.col("billing_email"),
                           F.col("billing_company"), F.col("shipping_first_name"), F.col("shipping_last_name"),
