@@ -33,7 +33,8 @@ def monthly_kpis(ledger: DataFrame, warmup: int = 3, lags: tuple[int, int] = (1,
     """Sixteen monthly measures on ledger lines whose type_report contains 'Actual'.
 
     ``repeat_users`` counts each customer once, in the month of their latest
-    line, by that line's repeat flag.  Retention over k months is the share
+    line, by that line's repeat flag.  Rows must come from the combined
+    ledger, whose flags are set over all lines of a customer.  Retention over k months is the share
     of this month's paying users also active exactly k months before; the
     first ``warmup`` months report 0.
     """
@@ -45,10 +46,13 @@ def monthly_kpis(ledger: DataFrame, warmup: int = 3, lags: tuple[int, int] = (1,
         F.count_distinct("clinic_id").alias("active_clinics"),
         F.count_distinct(F.when(F.col("repeat_user") == 1, F.col("order_id"))).alias("repeat_orders"),
         F.sum("order_total").cast("decimal(38,2)").alias("revenue"))
-    order = F.struct("create_date", "order_id", "line_key")
-    latest = (rows.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
-              .agg(F.max(F.struct(order.alias("o"), F.col("month").alias("m"), F.col("repeat_user").alias("r"))).alias("w"))
-              .groupBy(F.col("w.m").alias("month")).agg(F.sum("w.r").cast("bigint").alias("repeat_users")))
+    # A customer's latest line is a repeat line unless it is their only line
+    # here and also their first line overall, so the latest month, a count
+    # and the flag of a single line decide it without ordering lines.
+    per_customer = rows.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.max("month").alias("month"), F.count(F.lit(1)).alias("__n"), F.max("repeat_user").alias("__r"))
+    latest = per_customer.groupBy("month").agg(
+        F.sum(F.when(F.col("__n") > 1, F.lit(1)).otherwise(F.col("__r"))).cast("bigint").alias("repeat_users"))
     ret = active_lag_counts(_activity(rows), "customer_id", "month", list(lags))
     monthly = base.join(latest, "month", "left").join(ret.drop("active"), "month", "left")
     zeros = {c: 0 for c in ["paying_users", "orders", "active_doctors", "active_clinics", "repeat_orders",
