@@ -224,6 +224,13 @@ def _combined(spark: SparkSession, root: str) -> DataFrame:
     return ledger.combined_ledger(booking.booking_ledger(t, keep_all=True), shop.shop_ledger(t))
 
 
+def _combined_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Combined ledger lines without the new/repeat flags, which the segment
+    and customer reports do not use (saves the flag's aggregate and join)."""
+    t = _t(spark, root)
+    return ledger.combined_lines(booking.booking_ledger(t, keep_all=True), shop.shop_ledger(t))
+
+
 def combined_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Build and publish the combined ledger."""
     return sinks.publish(_combined(spark, root), reports_dir(spark), "combined_ledger")
@@ -241,23 +248,23 @@ def monthly_kpi_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shop_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.shop_kpis(_combined(spark, root))
+    return kpis.shop_kpis(_combined_lines(spark, root))
 
 
 def booking_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.booking_kpis(_combined(spark, root))
+    return kpis.booking_kpis(_combined_lines(spark, root))
 
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
-    return reports.cohort_retention(_combined(spark, root))
+    return reports.cohort_retention(_combined_lines(spark, root))
 
 
 def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
-    return reports.customer_lifetime_value(_combined(spark, root))
+    return reports.customer_lifetime_value(_combined_lines(spark, root))
 
 
 def rfm_segments(spark: SparkSession, root: str) -> DataFrame:
-    return reports.rfm_segments(reports.customer_lifetime_value(_combined(spark, root)), REPORT_DATE)
+    return reports.rfm_segments(reports.customer_lifetime_value(_combined_lines(spark, root)), REPORT_DATE)
 
 
 # -------------------------------------------------------------------- feed

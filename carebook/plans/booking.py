@@ -133,6 +133,10 @@ FACT_COLUMNS = [
 
 
 def _fact_base(t: Tables, extra_cols: list[str] = ()) -> DataFrame:
+    """Fact rows before the final projection: real bookings with status,
+    patient, clinic and cluster columns.  ``extra_cols`` names further
+    appointment or patient columns to carry (for example ``address`` or
+    ``mpp_finance``), so callers need no second join to the appointments."""
     appts = t.appointments.where(real_bookings(t.appointments))
     a = with_status(appts, t.event_logs, t.users)
     pats = t.patients.select(F.col("id").alias("patient_id"), F.col("display_name").alias("__pname"),
@@ -148,7 +152,7 @@ def _fact_base(t: Tables, extra_cols: list[str] = ()) -> DataFrame:
         F.to_date("start_time").alias("schedule_date"),
         F.date_format("start_time", "HH:mm:ss").alias("schedule_time"),
         "type", "mode", "requester", "request_status", "show_status",
-        jsonf.first_memo("memo").alias("memo_first"), *extra_cols)
+        jsonf.first_memo("memo").alias("memo_first"), F.col("__pname").alias("display_name"), *extra_cols)
 
 
 def appointment_facts(t: Tables) -> DataFrame:
@@ -173,18 +177,17 @@ def finance_columns(mpp_finance: Column, extra_info: Column) -> list[Column]:
     ]
 
 
-def appointment_finance_facts(t: Tables, wide: bool = False) -> DataFrame:
+def appointment_finance_facts(t: Tables, wide: bool = False, extra_cols: list[str] = ()) -> DataFrame:
     """Appointment facts plus lab status, nurse fee, B2B flag, platform and address.
 
     With ``wide`` all fact columns are kept; otherwise only the keys and the
-    finance columns."""
-    appts_cols = t.appointments.select(F.col("id").alias("__aid"), F.col("mpp_finance").alias("__mpp"),
-                                       F.col("extra_info").alias("__extra"))
-    base = _fact_base(t, ["address"])
-    base = base.join(appts_cols, base["appointment_id"] == appts_cols["__aid"], "left")
-    fin = finance_columns(F.col("__mpp"), F.col("__extra"))
+    finance columns.  ``extra_cols`` carries further appointment or patient
+    columns."""
+    carried = [c for c in extra_cols if c != "display_name"]
+    base = _fact_base(t, ["address", "mpp_finance", "extra_info", *carried])
+    fin = finance_columns(F.col("mpp_finance"), F.col("extra_info"))
     head = FACT_COLUMNS if wide else ["appointment_id", "cluster_id"]
-    return base.select(*head, *fin, "address")
+    return base.select(*head, *fin, "address", *extra_cols)
 
 
 # -------------------------------------------------------------------- agents
@@ -205,16 +208,29 @@ def agent_attribution(t: Tables) -> DataFrame:
     pats = t.patients.select(F.col("id").alias("patient_id"), "display_name", "address")
     users = t.users.select(F.col("id").alias("agent_id"), F.col("type").alias("agent_type"))
     x = ev.join(appts, "appointment_id", "inner").join(pats, "patient_id", "left")
-    test_name = F.coalesce(contains_any("display_name", cfg.TEST_PATIENT_WORDS), F.lit(False))
-    test_addr = F.coalesce(contains_any("address", cfg.TEST_PATIENT_WORDS), F.lit(False))
-    x = x.where(~test_name & ~test_addr).join(users, "agent_id", "left")
+    x = x.where(~is_test_patient(F.col("display_name"), F.col("address"))).join(users, "agent_id", "left")
     return x.select("event_id", "appointment_id", "agent_id", "agent_type",
                     F.when(F.col("action") == "mpp_created", F.lit("Agent")).otherwise(F.lit("Patient")).alias("booked_by"),
                     "created_at")
 
 
+def is_test_patient(display_name: Column, address: Column) -> Column:
+    """True when the patient's name or address looks like test data."""
+    name = F.coalesce(contains_any(display_name, cfg.TEST_PATIENT_WORDS), F.lit(False))
+    addr = F.coalesce(contains_any(address, cfg.TEST_PATIENT_WORDS), F.lit(False))
+    return name | addr
+
+
+def first_creators(event_logs: DataFrame) -> DataFrame:
+    """Creator of each appointment's lowest-id creation event (one grouped
+    minimum, combined map-side)."""
+    first = earliest_event(creation_events(event_logs), "data_id", "id", ["created_by"])
+    return first.select(F.col("data_id").alias("appointment_id"), F.col("created_by").alias("agent_id"))
+
+
 def booking_agents(t: Tables) -> DataFrame:
-    """Agent of each appointment: the creator of its lowest-id creation event."""
+    """Agent of each appointment: the creator of its lowest-id creation event,
+    among the events ``agent_attribution`` keeps."""
     ev = agent_attribution(t)
     first = earliest_event(ev, "appointment_id", "event_id", ["agent_id"])
     return first.select("appointment_id", "agent_id")
@@ -308,6 +324,21 @@ def invoice_rollup(t: Tables) -> DataFrame:
         F.when(fixed, F.lit("fixed")).otherwise(F.lit("percent")).alias("cost_type"), cost.alias("cost"))
 
 
+def invoice_fees(invoices: DataFrame) -> DataFrame:
+    """Original fee (NULL without an appointment invoice) and requested extra
+    fee (0 without one) per appointment id, in one grouped aggregate."""
+    inv = invoices.where(F.col("appointment_id").isNotNull() & (F.col("type") != "cares-order"))
+    return inv.groupBy("appointment_id").agg(
+        F.sum(F.when(F.col("type") == "appointment", F.col("amount"))).cast("decimal(18,2)").alias("original_fee"),
+        F.coalesce(F.sum(F.when(F.col("type") == "extra_apt", F.col("amount"))), F.lit(0))
+        .cast("decimal(18,2)").alias("extra_requested"))
+
+
+def travel_fee_expr(patient_address: Column) -> Column:
+    """Home-visit fee from the patient address JSON; NULL when absent."""
+    return jsonf.text_field(patient_address, "$.fee_home_visit").try_cast("decimal(18,2)")
+
+
 def travel_fees(appointments: DataFrame) -> DataFrame:
     """Home-visit travel fee per appointment whose address JSON holds one."""
     fee = jsonf.text_field(F.col("patient_address"), "$.fee_home_visit")
@@ -344,16 +375,20 @@ def booking_ledger(t: Tables, keep_all: bool = False) -> DataFrame:
     order-level amount repeated on each line.  With ``keep_all`` the fact
     columns (doctor, patient name and so on) are kept for later joins.
     """
-    facts = appointment_finance_facts(t, wide=True)
-    roll = invoice_rollup(t).select("appointment_id", "original_fee", "extra_requested")
-    items = invoice_items(t.invoices.where(F.col("type").isin("appointment", "extra_apt")))
+    facts = appointment_finance_facts(t, wide=True, extra_cols=["patient_address", "display_name"])
+    fees = invoice_fees(t.invoices)
+    items = invoice_items(t.invoices.where(F.col("type").isin("appointment", "extra_apt")
+                                           & F.col("appointment_id").isNotNull()))
     items = items.select("appointment_id", "invoice_id", F.col("line_no").alias("__pos"), "item_id", "item_name",
                          "price", "quantity", "subtotal", "payment_method")
+    # Items of one appointment are few (its invoices' services), so a window
+    # per appointment is a small partition; NULL appointment ids are excluded.
     w = Window.partitionBy("appointment_id").orderBy("invoice_id", "__pos")
     items = items.withColumn("line_no", (F.row_number().over(w) - 1).cast("int"))
-    x = (facts.join(roll, "appointment_id", "left")
-         .join(booking_agents(t), "appointment_id", "left")
-         .join(travel_fees(t.appointments), "appointment_id", "left")
+    x = (facts.join(fees, "appointment_id", "left")
+         .join(first_creators(t.event_logs), "appointment_id", "left")
+         .withColumn("agent_id", F.when(~is_test_patient(F.col("display_name"), F.col("address")), F.col("agent_id")))
+         .withColumn("travel_fee", travel_fee_expr(F.col("patient_address")))
          .join(items, "appointment_id", "left"))
     total = (F.coalesce(F.col("original_fee"), F.lit(0)) + F.coalesce(F.col("extra_requested"), F.lit(0)))
     cols = [

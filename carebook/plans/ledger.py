@@ -39,6 +39,13 @@ def shop_lines(shop: DataFrame) -> DataFrame:
         "item_quantity", "item_subtotal", "order_total", "order_item_id")
 
 
+def combined_lines(booking: DataFrame, shop: DataFrame) -> DataFrame:
+    """Both ledgers' lines in the combined layout, without the new/repeat
+    flags: the input of reports that only need customers, orders and amounts."""
+    lines = union_aligned(booking_lines(booking), shop_lines(shop))
+    return lines.select(*[c for c in COMBINED_COLUMNS if c not in ("new_user", "repeat_user")])
+
+
 def combined_ledger(booking: DataFrame, shop: DataFrame) -> DataFrame:
     """Union of the two ledgers with per-line new/repeat flags.
 
