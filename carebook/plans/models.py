@@ -83,24 +83,54 @@ def name_tokens(name: F.Column) -> F.Column:
     return F.array_distinct(feats)
 
 
-def gender_from_name(patients: DataFrame, alpha: float = 1.0) -> DataFrame:
-    """Predicted gender of each distinct normalized name of odd-id patients,
-    from a naive Bayes over name tokens trained on even-id patients."""
-    p = patients.where(F.col("display_name").isNotNull()).select("id", "gender", nfc_lower("display_name").alias("name"))
-    p = p.where(F.col("name") != "")
-    train = p.where((F.col("id") % 2 == 0) & F.col("gender").isin(1, 2)).select(
-        "name", (F.col("gender") == 1).cast("int").alias("male"))
+def _token_model(train: DataFrame, alpha: float) -> tuple[DataFrame, DataFrame]:
+    """Naive Bayes over name tokens: per-token log-likelihood ratios (male
+    over female) and the one-row prior counts, from grouped aggregates."""
     priors = train.agg(F.sum("male").alias("m"), F.count(F.lit(1)).alias("n")).withColumn("__one", F.lit(1))
     toks = train.select("male", F.explode(name_tokens(F.col("name"))).alias("token"))
     stats = toks.groupBy("token").agg(F.sum("male").alias("tm"), (F.count(F.lit(1)) - F.sum("male")).alias("tf"))
     stats = stats.withColumn("__one", F.lit(1)).join(F.broadcast(priors), "__one")
     stats = stats.select("token", (F.log((F.col("tm") + alpha) / (F.col("m") + 2 * alpha))
                                    - F.log((F.col("tf") + alpha) / (F.col("n") - F.col("m") + 2 * alpha))).alias("llr"))
-    targets = p.where(F.col("id") % 2 == 1).select("name").distinct()
-    tokens = targets.select("name", F.explode(name_tokens(F.col("name"))).alias("token"))
+    return stats, priors
+
+
+def _prob_male(names: DataFrame, stats: DataFrame, priors: DataFrame) -> DataFrame:
+    """Posterior probability of Male for each distinct name."""
+    tokens = names.select("name", F.explode(name_tokens(F.col("name"))).alias("token"))
     scored = tokens.join(stats, "token", "left").groupBy("name").agg(F.coalesce(F.sum("llr"), F.lit(0.0)).alias("llr"))
     scored = scored.withColumn("__one", F.lit(1)).join(F.broadcast(priors), "__one")
     logit = F.col("llr") + F.log(F.col("m") / (F.col("n") - F.col("m")))
-    prob_male = 1 / (1 + F.exp(-logit))
-    return scored.select("name", F.when(prob_male >= 0.5, F.lit("Male")).otherwise(F.lit("Female")).alias("predicted"),
-                         F.greatest(prob_male, 1 - prob_male).alias("confidence"))
+    return scored.select("name", (1 / (1 + F.exp(-logit))).alias("p_male"), (F.col("m") / F.col("n")).alias("base"))
+
+
+def gender_from_name(patients: DataFrame, alpha: float = 1.0, validation_share: int = 5) -> DataFrame:
+    """Predicted gender of each distinct normalized name of odd-id patients,
+    trained on even-id patients.
+
+    The token model is used only when it beats the base rate on names held
+    out from training (one name-hashed fold in ``validation_share``, so the
+    check sees unseen names as the predictions do); otherwise every name
+    gets the more common gender at the base-rate confidence.  Names that
+    carry no gender signal thus never do worse than the majority answer.
+    """
+    p = patients.where(F.col("display_name").isNotNull()).select("id", "gender", nfc_lower("display_name").alias("name"))
+    p = p.where(F.col("name") != "")
+    train = p.where((F.col("id") % 2 == 0) & F.col("gender").isin(1, 2)).select(
+        "name", (F.col("gender") == 1).cast("int").alias("male"))
+    fold = F.pmod(F.xxhash64("name"), F.lit(validation_share)) == 0
+    fit, held = train.where(~fold), train.where(fold)
+    held_names = held.groupBy("name").agg(F.avg("male").alias("share_male"))
+    stats, priors = _token_model(fit, alpha)
+    val = held_names.join(_prob_male(held_names.select("name"), stats, priors), "name")
+    right = lambda male: F.when(F.col("share_male") > 0.5, male).when(F.col("share_male") < 0.5, ~male).otherwise(F.lit(True))
+    check = val.agg(F.avg(right(F.col("p_male") >= 0.5).cast("double")).alias("model"),
+                    F.avg(right(F.col("base") >= 0.5).cast("double")).alias("base")).first()
+    use_model = check["model"] is not None and check["model"] > check["base"]
+
+    stats, priors = _token_model(train, alpha)
+    targets = p.where(F.col("id") % 2 == 1).select("name").distinct()
+    scored = _prob_male(targets, stats, priors)
+    prob = F.col("p_male") if use_model else F.col("base")
+    return scored.select("name", F.when(prob >= 0.5, F.lit("Male")).otherwise(F.lit("Female")).alias("predicted"),
+                         F.greatest(prob, 1 - prob).alias("confidence"))
