@@ -91,3 +91,49 @@ def first_match_label(c: Column | str, rules: list[tuple[str, list[str]]], defau
         cond = contains_any(target, words, lower=False)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return expr.otherwise(F.lit(default)) if expr is not None else F.lit(default)
+
+
+def tidy_text(c: Column | str, ops: list[str]) -> Column:
+    """Apply simple text operations in order: ``lower``, ``upper``, ``strip``
+    (all whitespace), ``title`` (capitalise after any non-letter, as Python's
+    ``str.title``) or ``length``."""
+    out = col_of(c)
+    for op in ops:
+        if op == "lower":
+            out = F.lower(out)
+        elif op == "upper":
+            out = F.upper(out)
+        elif op == "strip":
+            out = strip_ws(out)
+        elif op == "title":
+            parts = F.split(F.lower(out), r"(?<=[^\p{L}])|(?=[^\p{L}])")
+            out = F.array_join(F.transform(parts, lambda p: F.concat(F.upper(F.substring(p, 1, 1)),
+                                                                     F.substring(p, 2, 1 << 30))), "")
+        elif op == "length":
+            out = F.length(out)
+        else:
+            raise ValueError(f"unknown text operation {op!r}")
+    return out
+
+
+def rewrite_text(c: Column | str, rules: list[tuple[str, str, bool]]) -> Column:
+    """Ordered replacements ``(pattern, replacement, is_regex)``; regex
+    replacements may use back-references such as ``$2``."""
+    out = col_of(c)
+    for pattern, repl, is_regex in rules:
+        out = F.regexp_replace(out, pattern if is_regex else re.escape(pattern), repl if is_regex else repl.replace("$", r"\$"))
+    return out
+
+
+def extract_text(c: Column | str, pattern: str) -> Column:
+    """First match of a regex; NULL when there is none."""
+    return F.regexp_substr(col_of(c), F.lit(pattern))
+
+
+def split_zip(cols: list[Column | str], sep: str, names: list[str]) -> Column:
+    """Split parallel delimited lists and pair them by position, stopping at
+    the shortest list (``arrays_zip`` alone pads to the longest)."""
+    arrays = [F.split(col_of(c), re.escape(sep)) for c in cols]
+    shortest = F.least(*[F.size(a) for a in arrays])
+    zipped = F.arrays_zip(*[a.alias(n) for a, n in zip(arrays, names)])
+    return F.slice(zipped, 1, shortest)

@@ -119,3 +119,9 @@ def exact_group_median(df: DataFrame, keys: list[str], value: str, tie: str, nam
     lo = mids.join(pos_vals.withColumnRenamed("__pos", "__lo").withColumnRenamed("__v", "__vlo"), "__lo")
     both = lo.join(pos_vals.withColumnRenamed("__pos", "__hi").withColumnRenamed("__v", "__vhi"), "__hi")
     return both.select(*keys, ((F.col("__vlo").cast("double") + F.col("__vhi").cast("double")) / 2).alias(name))
+
+
+def last_activity(df: DataFrame, keys: list[str], ts: str, name: str = "last_active") -> DataFrame:
+    """Date of the latest ``ts`` per key, plus Yes/No for having any."""
+    return df.groupBy(*keys).agg(F.to_date(F.max(ts)).alias(name)).withColumn(
+        f"has_{name}", F.when(F.col(name).isNotNull(), F.lit("Yes")).otherwise(F.lit("No")))

@@ -105,3 +105,12 @@ def unmapped_worklist(df: DataFrame, mapping: DataFrame, key: str, where: Column
     """Distinct values that still need a manual label."""
     src = df if where is None else df.where(where)
     return src.select(key).where(F.col(key).isNotNull()).distinct().join(mapping.select(key), key, "left_anti")
+
+
+def apply_mapping(df: DataFrame, mapping: DataFrame, key: str, value: str) -> DataFrame:
+    """Attach a hand-kept label by key.  Mapping rows with a blank key are
+    dropped and a repeated key keeps its first value (smallest by value), so
+    the lookup never multiplies rows."""
+    m = (mapping.where(F.col(key).isNotNull() & (F.trim(F.col(key)) != ""))
+         .groupBy(key).agg(F.min(value).alias(value)))
+    return df.join(m, key, "left")

@@ -161,3 +161,21 @@ def ntile_global(df: DataFrame, order_by: list, n: int, name: str) -> DataFrame:
     bucket = F.when(F.col("__pos") < big, F.floor(F.col("__pos") / (q + 1))).otherwise(
         r + F.floor((F.col("__pos") - big) / F.greatest(q, F.lit(1))))
     return x.withColumn(name, bucket.cast("int")).drop("__pos", "__n", "__one")
+
+
+def fill_within_group(df: DataFrame, key: str, col: str, order_by: list[Column]) -> DataFrame:
+    """Blank to NULL, then forward fill and backward fill ``col`` within each
+    ``key`` in ``order_by`` order; a NULL key gives NULL.
+
+    Rows with a NULL key bypass the window, so the usual giant group of
+    unnamed rows never lands in one task.
+    """
+    value = F.when(F.trim(F.col(col).cast("string")) != "", F.col(col))
+    keyed = df.where(F.col(key).isNotNull()).withColumn(col, value)
+    w = Window.partitionBy(key).orderBy(*order_by)
+    before = w.rowsBetween(Window.unboundedPreceding, 0)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    filled = keyed.withColumn(col, F.coalesce(F.last(col, ignorenulls=True).over(before),
+                                              F.first(col, ignorenulls=True).over(whole)))
+    unnamed = df.where(F.col(key).isNull()).withColumn(col, F.lit(None).cast(df.schema[col].dataType))
+    return filled.unionByName(unnamed)

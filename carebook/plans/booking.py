@@ -408,6 +408,23 @@ def booking_ledger(t: Tables, keep_all: bool = False) -> DataFrame:
 
 # ------------------------------------------------------------------- exports
 
+def fee_receiver(clinic_id: Column, reason: Column, clinic: int | None = None,
+                 rules: list[tuple[str, str]] | None = None, default: str | None = None) -> Column:
+    """Who receives a booking's fee on the accounting sheet: NULL, except for
+    the configured clinic, where it is ``default`` unless a rule's pattern is
+    found in the lower-cased reason (the later matching rule wins)."""
+    clinic = cfg.FEE_RECEIVER_CLINIC if clinic is None else clinic
+    rules = cfg.FEE_RECEIVER_RULES if rules is None else rules
+    default = cfg.FEE_RECEIVER_DEFAULT if default is None else default
+    if clinic is None:
+        return F.lit(None).cast("string")
+    out = F.lit(default)
+    for pattern, receiver in rules:
+        out = F.when(F.coalesce(F.lower(reason).rlike(pattern), F.lit(False)), F.lit(receiver)).otherwise(out)
+    return F.when(clinic_id == clinic, out)
+
+
+
 def accounting_export(t: Tables) -> DataFrame:
     """Per-appointment accounting sheet: fees, payment details and month-first
     text dates, newest appointment first.  ``fee_receiver`` is blank unless
@@ -420,7 +437,7 @@ def accounting_export(t: Tables) -> DataFrame:
         F.date_format("schedule_date", "MM/dd/yyyy").alias("schedule_date"), "clinic_id", "clinic_name",
         "patient_name", "request_status", "original_fee", "extra_requested", "extra_paid", "original_method",
         "transaction_ids", F.date_format("original_payment_date", "MM/dd/yyyy").alias("original_payment_date"),
-        F.lit(None).cast("string").alias("fee_receiver"),
+        fee_receiver(F.col("clinic_id"), F.col("memo_first")).alias("fee_receiver"),
     ).orderBy(F.col("appointment_id").desc())
 
 
@@ -436,7 +453,7 @@ def appointment_facts_by_appointment(t: Tables) -> DataFrame:
         F.col("id").alias("appointment_id"), "patient_id", "patient_user_id",
         strip_ws("__pname").alias("patient_name"), "clinic_id", "clinic_name", "doctor_id", "created_at",
         F.to_date("start_time").alias("schedule_date"), F.date_format("start_time", "HH:mm:ss").alias("schedule_time"),
-        "type", "request_status", "show_status")
+        "type", "request_status", "show_status", jsonf.first_memo("memo").alias("memo_first"))
 
 
 def new_booking_customers(t: Tables) -> DataFrame:

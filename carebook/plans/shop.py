@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carebook import config as cfg
+from carebook.functions.dates import row_sum
 from carebook.functions.text import contains_any, first_match_label
 from carebook.operators.reshape import meta_conflicts, pivot_eav
 from carebook.sources.tables import Tables
@@ -204,11 +205,9 @@ LEDGER_COLUMNS = [
 
 def _ledger_columns(x: DataFrame, extra: list[str] = ()) -> DataFrame:
     z = F.lit(0)
-    shipping = F.coalesce(F.col("shipping_cost"), z) + F.coalesce(F.col("shipping_tax"), z)
-    discount = (F.coalesce(F.col("discount_rate"), z) * F.coalesce(F.col("line_subtotal"), z)
-                + F.coalesce(F.col("fixed_amount"), z))
-    total = (shipping + F.coalesce(F.col("line_subtotal"), z) + F.coalesce(F.col("nurse_fee"), z)
-             + F.coalesce(F.col("total_tax"), z) - discount)
+    shipping = row_sum(["shipping_cost", "shipping_tax"])
+    discount = F.coalesce(F.col("discount_rate"), z) * F.coalesce(F.col("line_subtotal"), z) + F.coalesce(F.col("fixed_amount"), z)
+    total = row_sum([shipping, "line_subtotal", "nurse_fee", "total_tax"]) - discount
     return x.select(
         F.concat(F.lit("W"), F.col("order_id").cast("string")).alias("order_id"), "order_item_id", "coupon_code",
         F.col("created_at").alias("create_date"), F.col("status").alias("order_status"),
