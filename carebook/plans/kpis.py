@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carebook.operators.aggregates import active_before_counts, active_lag_counts, dense_months, month_of
+from carebook.session import materialize
 
 KPI_COLUMNS = [
     "month", "paying_users", "orders", "active_doctors", "active_clinics", "repeat_users", "repeat_orders",
@@ -38,7 +39,9 @@ def monthly_kpis(ledger: DataFrame, warmup: int = 3, lags: tuple[int, int] = (1,
     of this month's paying users also active exactly k months before; the
     first ``warmup`` months report 0.
     """
-    rows = ledger.where(F.col("type_report").contains("Actual")).withColumn("month", month_of("create_date"))
+    rows = materialize(ledger.where(F.col("type_report").contains("Actual")).select(
+        month_of("create_date").alias("month"), "customer_id", "order_id", "doctor_id", "clinic_id", "repeat_user",
+        "order_total"))
     base = rows.groupBy("month").agg(
         F.count_distinct("customer_id").alias("paying_users"),
         F.count_distinct("order_id").alias("orders"),
@@ -87,7 +90,8 @@ def segment_kpis(ledger: DataFrame, report_type: str, measure: str) -> DataFrame
     orders).  Returning rates: share of the month's customers active the month
     before, and in any earlier month.
     """
-    rows = ledger.where(F.col("type_report") == report_type).withColumn("month", month_of("create_date"))
+    rows = materialize(ledger.where(F.col("type_report") == report_type).select(
+        month_of("create_date").alias("month"), "customer_id", "order_id", "item_quantity"))
     if measure == "items":
         vol = F.coalesce(F.sum("item_quantity"), F.lit(0)).cast("decimal(38,2)").alias("items")
     else:

@@ -18,6 +18,7 @@ from carebook.functions.text import strip_ws
 from carebook.operators.aggregates import exact_group_median, month_of
 from carebook.operators.windows import dedupe, ntile_global, sessionize
 from carebook.plans.booking import rollup_payment_label
+from carebook.session import materialize
 
 SUM = "decimal(38,2)"
 
@@ -326,8 +327,7 @@ def _actual_customers(combined: DataFrame) -> DataFrame:
 
 def cohort_retention(combined: DataFrame) -> DataFrame:
     """Active customers by first-purchase month (cohort) and months since."""
-    rows = _actual_customers(combined).withColumn("month", month_of("create_date"))
-    act = rows.select("customer_id", "month").distinct()
+    act = materialize(_actual_customers(combined).select("customer_id", month_of("create_date").alias("month")).distinct())
     cohorts = act.groupBy("customer_id").agg(F.min("month").alias("cohort"))
     x = act.join(cohorts, "customer_id").withColumn("age_months", F.months_between("month", "cohort").cast("int"))
     g = x.groupBy("cohort", "age_months").agg(F.count(F.lit(1)).alias("active"))
@@ -339,7 +339,8 @@ def cohort_retention(combined: DataFrame) -> DataFrame:
 def customer_lifetime_value(combined: DataFrame) -> DataFrame:
     """Per customer and business: orders, revenue (each order once), first and
     last purchase and active months."""
-    rows = _actual_customers(combined)
+    rows = materialize(_actual_customers(combined).select("customer_id", "source", "order_id", "order_total",
+                                                          "create_date"))
     per_order = rows.groupBy("customer_id", "source", "order_id").agg(F.max("order_total").alias("order_total"))
     rev = per_order.groupBy("customer_id", "source").agg(F.count(F.lit(1)).alias("orders"),
                                                          _zero_sum("order_total").alias("revenue"))

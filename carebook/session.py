@@ -66,3 +66,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def reports_dir(spark: SparkSession) -> str:
     """Where jobs publish their named report tables."""
     return shared_dir(spark) + "/reports"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and return it read
+    back with its lineage cut.
+
+    For an intermediate that several branches of one report consume: Spark
+    reuses a shuffle only between identical subplans, so without this each
+    branch would rebuild the ledgers it depends on.  Reliable checkpoints
+    survive lost executors, unlike cached blocks.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
