@@ -35,13 +35,16 @@ def dangling_rows(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> Data
 
 def dangling_references(t: Tables) -> DataFrame:
     """Per relation: child rows with an id, those without a parent, and the
-    distinct missing ids."""
+    distinct missing ids; one left join to the parent keys and one aggregate
+    per relation."""
     parts = []
     for name, child, fk, parent, pk in relations(t):
-        total = child.where(F.col(fk).isNotNull()).agg(F.count(F.lit(1)).alias("rows"))
-        bad = dangling_rows(child, fk, parent, pk).agg(
-            F.count(F.lit(1)).alias("dangling"), F.count_distinct(fk).alias("distinct_missing"))
-        parts.append(total.withColumn("__one", F.lit(1)).join(bad.withColumn("__one", F.lit(1)), "__one")
+        keys = parent.select(F.col(pk).alias("__pk"), F.lit(True).alias("__found")).distinct()
+        ids = child.select(F.col(fk).alias("__fk")).where(F.col("__fk").isNotNull())
+        x = ids.join(keys, ids["__fk"] == keys["__pk"], "left")
+        missing = F.col("__found").isNull()
+        parts.append(x.agg(F.count(F.lit(1)).alias("rows"), F.count_if(missing).alias("dangling"),
+                           F.count_distinct(F.when(missing, F.col("__fk"))).alias("distinct_missing"))
                      .select(F.lit(name).alias("relation"), "rows", "dangling", "distinct_missing"))
     return reduce(DataFrame.unionByName, parts)
 

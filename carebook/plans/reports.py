@@ -31,16 +31,17 @@ def _zero_sum(c) -> F.Column:
 
 def clinic_monthly_revenue(booking_ledger: DataFrame) -> DataFrame:
     """Bookings, patients and revenue per clinic and month from Actual lines;
-    revenue counts each order's total once, item revenue sums the lines."""
+    revenue counts each order's total once, item revenue sums the lines.
+
+    Two grouped aggregates in sequence (per order, then per clinic and
+    month), so the ledger is read once and no self-join is needed."""
     rows = booking_ledger.where(F.col("type_report").endswith("Actual")).withColumn("month", month_of("create_date"))
-    per_order = rows.groupBy("clinic_id", "month", "order_id").agg(F.max("order_total").alias("order_total"))
-    orders = per_order.groupBy("clinic_id", "month").agg(_zero_sum("order_total").alias("revenue"))
-    lines = rows.groupBy("clinic_id", "month").agg(
-        F.count_distinct("order_id").alias("bookings"), F.count_distinct("patient_id").alias("patients"),
-        _zero_sum("item_subtotal").alias("item_revenue"))
-    keys = [lines["clinic_id"].eqNullSafe(orders["clinic_id"]), lines["month"].eqNullSafe(orders["month"])]
-    return lines.join(orders, keys, "inner").select(
-        lines["clinic_id"], lines["month"], "bookings", "patients", "revenue", "item_revenue")
+    per_order = rows.groupBy("clinic_id", "month", "order_id").agg(
+        F.max("order_total").alias("order_total"), F.max("patient_id").alias("patient_id"),
+        F.sum("item_subtotal").alias("items"))
+    return per_order.groupBy("clinic_id", "month").agg(
+        F.count(F.lit(1)).alias("bookings"), F.count_distinct("patient_id").alias("patients"),
+        _zero_sum("order_total").alias("revenue"), _zero_sum("items").alias("item_revenue"))
 
 
 def request_status_monthly(status: DataFrame, appointments: DataFrame) -> DataFrame:
