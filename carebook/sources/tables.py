@@ -101,15 +101,18 @@ ORDER_DOCUMENT = T.StructType([
 ])
 
 
-def read_order_pages(spark: SparkSession, path: str, after=None, fmt: str = "json") -> DataFrame:
+def read_order_pages(spark: SparkSession, path: str, after=None, fmt: str = "json", multiline: bool = True) -> DataFrame:
     """All landed pages of order documents as one table.
 
-    JSON pages hold one document per line, or arrays of documents with
-    ``multiLine``; the schema is declared so nothing is inferred.  With
-    ``after`` set, only documents modified strictly later are kept.
+    With ``multiline`` (the default) each file is one page as returned by the
+    shop's order API: a JSON array of documents (or a single document).  Set
+    it to False for JSON lines, one document per line, which Spark splits
+    across tasks within a file.  The schema is declared, so nothing is
+    inferred.  With ``after`` set, only documents modified strictly later
+    are kept.
     """
     if fmt == "json":
-        df = (spark.read.schema(ORDER_DOCUMENT).option("multiLine", "true")
+        df = (spark.read.schema(ORDER_DOCUMENT).option("multiLine", str(multiline).lower())
               .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").json(path))
     else:
         df = spark.read.format(fmt).load(path)
@@ -128,5 +131,5 @@ def read_lookup(spark: SparkSession, path: str, schema: T.StructType | str, key:
 
 def read_html_pages(spark: SparkSession, path: str) -> DataFrame:
     """One row per UTF-8 file in a folder: ``(page_id, html)``, page_id the file path."""
-    return (spark.read.option("wholetext", "true").text(path)
+    return (spark.read.text(path, wholetext=True)
             .select(F.col("_metadata.file_path").alias("page_id"), F.col("value").alias("html")))
