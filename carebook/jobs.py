@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from carebook import config as cfg
 from carebook.plans import booking, feed, identity, kpis, ledger, models, quality, reports, shop
-from carebook.session import reports_dir, run_dir
+from carebook.session import materialize, reports_dir, run_dir
 from carebook.sources import sinks
 from carebook.sources.tables import SOURCE_TABLES, Tables
 from carebook.streaming import feeds
@@ -167,9 +167,10 @@ def shop_coupons(spark: SparkSession, root: str) -> DataFrame:
 
 def shop_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Build and publish the shop ledger, and the dropped internal orders beside it."""
-    t = _t(spark, root)
-    sinks.publish(shop.internal_orders(t), reports_dir(spark), "shop_internal_orders")
-    return sinks.publish(shop.shop_ledger(t), reports_dir(spark), "shop_ledger")
+    flagged = materialize(shop.flagged_ledger(_t(spark, root)))
+    sinks.publish(flagged.where("internal").select(*shop.LEDGER_COLUMNS, *shop.INTERNAL_COLUMNS), reports_dir(spark),
+                  "shop_internal_orders")
+    return sinks.publish(flagged.where("not internal").select(*shop.LEDGER_COLUMNS), reports_dir(spark), "shop_ledger")
 
 
 def product_monthly_sales(spark: SparkSession, root: str) -> DataFrame:

@@ -218,6 +218,16 @@ def _ledger_columns(x: DataFrame, extra: list[str] = ()) -> DataFrame:
         discount.cast(MONEY).alias("discount_total"), total.cast(MONEY).alias("order_total"), "billing_phone", *extra)
 
 
+INTERNAL_COLUMNS = ["billing_first_name", "billing_last_name", "billing_email", "billing_company"]
+
+
+def flagged_ledger(t: Tables) -> DataFrame:
+    """Ledger lines of every order with an ``internal`` flag and the billing
+    fields that explain it; ``shop_ledger`` and ``internal_orders`` are its
+    two halves, so a job that publishes both builds the lines once."""
+    return _ledger_columns(_ledger_input(t).withColumnRenamed("__internal", "internal"), INTERNAL_COLUMNS + ["internal"])
+
+
 def shop_ledger(t: Tables, extra: list[str] = ()) -> DataFrame:
     """Line-level shop ledger with report type, delivery status, SKU, discount
     and totals; internal and test orders are removed (``internal_orders``
@@ -227,8 +237,7 @@ def shop_ledger(t: Tables, extra: list[str] = ()) -> DataFrame:
 
 def internal_orders(t: Tables) -> DataFrame:
     """Ledger lines of the internal and test orders that the shop ledger drops."""
-    return _ledger_columns(_ledger_input(t).where(F.col("__internal")),
-                           ["billing_first_name", "billing_last_name", "billing_email", "billing_company"])
+    return _ledger_columns(_ledger_input(t).where(F.col("__internal")), INTERNAL_COLUMNS)
 
 
 def order_shipping_lines(t: Tables) -> DataFrame:
