@@ -173,6 +173,18 @@ def shop_ledger(spark: SparkSession, root: str) -> DataFrame:
     return sinks.publish(flagged.where("not internal").select(*shop.LEDGER_COLUMNS), reports_dir(spark), "shop_ledger")
 
 
+def shop_internal_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger lines of internal and test orders, which the shop ledger drops,
+    with the billing fields that flag them, for review."""
+    return shop.internal_orders(_t(spark, root))
+
+
+def product_meta_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Every meta row of a (product, key) pair given more than once; the
+    product table leaves such keys empty until the conflict is fixed."""
+    return shop.product_meta_conflicts(_t(spark, root))
+
+
 def product_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     return reports.product_monthly_sales(shop.shop_ledger(_t(spark, root)))
 
