@@ -110,7 +110,7 @@ def shop_order_items(t: Tables) -> DataFrame:
         F.sum(F.when(typ == "shipping", _amount(F.col("cost")))).cast(MONEY).alias("shipping_cost"),
         F.sum(F.when(typ == "shipping", _amount(F.col("total_tax")))).cast(MONEY).alias("shipping_tax"),
         F.sum(F.when(typ == "fee", _amount(F.col("nurse_fee_amount")))).cast(MONEY).alias("nurse_fee"),
-        F.array_distinct(F.collect_list(F.when(typ == "coupon", F.col("order_item_name")))).alias("__coupons"))
+        F.collect_set(F.when(typ == "coupon", F.col("order_item_name"))).alias("__coupons"))
     lines = it.where(typ == "line_item").select(
         "order_id", "order_item_id", F.col("order_item_name").alias("item_name"),
         _int_id(F.col("product_id")).alias("product_id"), _int_id(F.col("variation_id")).alias("variation_id"),
