@@ -1,18 +1,23 @@
 """Incremental versions of the feeds, on Structured Streaming.
 
 Each feed is a streaming aggregation in update mode.  Every micro-batch's
-changed rows are appended, tagged with the batch id, to an upsert log by
-``foreachBatch``; the current table is the newest row per key in that log.
-Offsets and aggregation state live in the checkpoint, so a stopped query
-resumes without loss, and a batch replayed after a failure rewrites the
-same rows under the same batch id, which the read collapses.  No watermark
-is set: late rows always update their own key (the keys - orders,
-appointments, days, clinic-months - are the state, not the raw rows).
+changed rows are appended to an upsert log partitioned by batch id
+(``foreachBatch``); the current table is the newest row per key.  Offsets
+and aggregation state live in the checkpoint, so a stopped query resumes
+without loss, and a batch replayed after a failure rewrites the same rows
+under the same batch id, which the read collapses.  No watermark is set:
+late rows always update their own key (the keys - orders, appointments,
+days, clinic-months - are the state, not the raw rows).
+
+To keep reads bounded as the log grows, ``compact_upserts`` writes the
+current table as a snapshot tagged with the last batch it covers; a read
+takes the newest complete snapshot plus only the later batch partitions.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,21 +43,66 @@ def stream_table(spark: SparkSession, path: str, schema, max_files: int | None =
 
 
 def run_upserts(updates: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start a query that appends each batch's updated rows to ``target``."""
+    """Start a query that appends each batch's updated rows to the upsert log under ``target``."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("__batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(target)
+        (batch.withColumn("__batch", F.lit(batch_id).cast("bigint"))
+         .write.mode("append").partitionBy("__batch").parquet(target + "/log"))
 
     writer = updates.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_upserts(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
-    """Current table of an upsert log: the row of the newest batch per key."""
-    log = spark.read.parquet(target)
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _latest_snapshot(spark: SparkSession, target: str) -> tuple[str | None, int]:
+    """Newest complete snapshot folder and the last batch it covers (-1 if none)."""
+    fs, root = _fs(spark, target + "/snapshots")
+    best, upto = None, -1
+    if fs.exists(root):
+        for st in fs.listStatus(root):
+            name = st.getPath().getName()
+            if name.startswith("upto-") and fs.exists(st.getPath().suffix("/_SUCCESS")):
+                n = int(name.split("-")[1])
+                if n > upto:
+                    best, upto = st.getPath().toString(), n
+    return best, upto
+
+
+def read_upserts(spark: SparkSession, target: str, keys: list[str]) -> DataFrame | None:
+    """Current table of an upsert log: the row of the newest batch per key,
+    from the newest snapshot and the batches after it; None before any
+    batch has written rows."""
+    snapshot, upto = _latest_snapshot(spark, target)
+    fs, log_root = _fs(spark, target + "/log")
+    parts = []
+    if fs.exists(log_root):
+        parts.append(spark.read.parquet(target + "/log").where(F.col("__batch") > upto))
+    if snapshot is not None:
+        parts.append(spark.read.parquet(snapshot))
+    if not parts:
+        return None
+    log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return dedupe(log, keys, ["__batch"], keep="last").drop("__batch")
 
 
+def compact_upserts(spark: SparkSession, target: str, keys: list[str]) -> None:
+    """Write the current table as a new snapshot covering every batch so far."""
+    fs, log_root = _fs(spark, target + "/log")
+    if not fs.exists(log_root):
+        return
+    last = spark.read.parquet(target + "/log").agg(F.max("__batch")).first()[0]
+    if last is None or last <= _latest_snapshot(spark, target)[1]:
+        return
+    current = read_upserts(spark, target, keys)
+    snap = current.withColumn("__batch", F.lit(last).cast("bigint"))
+    snap.write.mode("overwrite").parquet(f"{target}/snapshots/upto-{last:020d}-{uuid.uuid4().hex[:8]}")
+
+
 def stream_location(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
     """Upsert-log and checkpoint folders of a feed, one pair per source path."""
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
@@ -106,11 +156,18 @@ FEEDS = {
 
 
 def run_feed(spark: SparkSession, name: str, table_path: str, max_files: int | None = None,
-             location: tuple[str, str] | None = None) -> DataFrame:
-    """Process everything available for one feed, then return its current table."""
+             location: tuple[str, str] | None = None, compact: bool = True) -> DataFrame:
+    """Process everything available for one feed, compact its log into a
+    snapshot, then return its current table."""
     _, build, keys = FEEDS[name]
     schema = spark.read.parquet(table_path).schema
     target, checkpoint = location or stream_location(spark, name, table_path)
     query = run_upserts(build(stream_table(spark, table_path, schema, max_files)), target, checkpoint)
     query.awaitTermination()
-    return read_upserts(spark, target, keys)
+    if compact:
+        compact_upserts(spark, target, keys)
+    current = read_upserts(spark, target, keys)
+    if current is None:
+        # Nothing has arrived yet: the feed's empty table.
+        return build(spark.read.schema(schema).parquet(table_path).limit(0))
+    return current
