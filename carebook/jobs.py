@@ -32,30 +32,37 @@ def _t(spark: SparkSession, root: str) -> Tables:
 # ------------------------------------------------------------------ booking
 
 def appointment_status(spark: SparkSession, root: str) -> DataFrame:
+    """Request status, show status and acting user type of every appointment."""
     return booking.appointment_status(_t(spark, root))
 
 
 def appointment_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Appointment fact table with patient, clinic, cluster and doctor attributes; test bookings removed."""
     return booking.appointment_facts(_t(spark, root))
 
 
 def appointment_finance_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows with lab status, nurse fee, B2B flag, platform and address from the JSON columns."""
     return booking.appointment_finance_facts(_t(spark, root))
 
 
 def agent_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Creator of each appointment creation event and whether an agent booked it; test patients screened."""
     return booking.agent_attribution(_t(spark, root))
 
 
 def invoice_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Per appointment: fees, payment labels and statuses, transaction ids and the cost model."""
     return booking.invoice_rollup(_t(spark, root))
 
 
 def invoice_items(spark: SparkSession, root: str) -> DataFrame:
+    """Service items parsed out of invoice payloads, one row per item."""
     return booking.invoice_items(_t(spark, root).invoices)
 
 
 def travel_fees(spark: SparkSession, root: str) -> DataFrame:
+    """Home-visit travel fee of each appointment that has one."""
     return booking.travel_fees(_t(spark, root).appointments)
 
 
@@ -89,64 +96,78 @@ ACCOUNTING_LABELS = {
 
 
 def unconfirmed_appointments(spark: SparkSession, root: str) -> DataFrame:
+    """Bookings still waiting for confirmation, for staff follow-up."""
     return reports.unconfirmed_appointments(booking.appointment_facts_by_appointment(_t(spark, root)))
 
 
 def teleconsultations(spark: SparkSession, root: str) -> DataFrame:
+    """Telemedicine bookings of the configured clinic with the patient's phone."""
     t = _t(spark, root)
     return reports.teleconsultations(booking.appointment_facts_by_appointment(t), t.users, cfg.TELECONSULT_CLINIC)
 
 
 def new_booking_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Each booking flagged with whether it is the patient's first."""
     return booking.new_booking_customers(_t(spark, root))
 
 
 def request_status_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Appointments per month, clinic and request status with their share."""
     t = _t(spark, root)
     return reports.request_status_monthly(booking.appointment_status(t), t.appointments)
 
 
 def no_show_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Shows, no-shows and pending visits per clinic and visit month."""
     return reports.no_show_rates(_t(spark, root).appointments)
 
 
 def booking_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    """Booking-to-visit lead time per clinic and type: mean, exact median, same-day share."""
     return reports.booking_lead_times(_t(spark, root).appointments)
 
 
 def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Paid appointment invoices and amounts per month and payment label."""
     return reports.payment_method_mix(_t(spark, root).invoices)
 
 
 def patient_visit_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Each patient's confirmed visits grouped into episodes split by gaps over 30 days."""
     return reports.patient_visit_episodes(_t(spark, root).appointments)
 
 
 def paid_rejected_appointments(spark: SparkSession, root: str) -> DataFrame:
+    """Appointments not carried out whose invoices were paid: refund candidates."""
     t = _t(spark, root)
     return reports.paid_rejected_appointments(booking.appointment_status(t), t.invoices)
 
 
 def status_event_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Appointments whose status disagrees with their last status-change event."""
     t = _t(spark, root)
     return reports.status_event_mismatch(t.appointments, t.event_logs)
 
 
 def approx_distinct_patients(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct patients per clinic and month (exact for small counts)."""
     return reports.approx_distinct_patients(_t(spark, root).appointments)
 
 
 def appointments_in_period(spark: SparkSession, root: str) -> DataFrame:
+    """Appointments created in the last six months before the reporting date."""
     return reports.appointments_in_period(_t(spark, root).appointments, "last_6_months", REPORT_DATE)
 
 
 def clinic_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Bookings, patients and revenue per clinic and month from Actual ledger lines."""
     return reports.clinic_monthly_revenue(booking.booking_ledger(_t(spark, root)))
 
 
 # --------------------------------------------------------------------- shop
 
 def shop_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Wide order header: order and refund posts with their pivoted order meta."""
     return shop.shop_orders(_t(spark, root))
 
 
@@ -158,10 +179,12 @@ def shop_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shop_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Order line items with their order's shipping, coupon codes and nurse fee."""
     return shop.shop_order_items(_t(spark, root))
 
 
 def shop_coupons(spark: SparkSession, root: str) -> DataFrame:
+    """Terms of published coupons: discount rate or fixed amount."""
     return shop.shop_coupons(_t(spark, root))
 
 
@@ -186,46 +209,56 @@ def product_meta_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Quantity, orders and line revenue per product and month on Cares Actual lines."""
     return reports.product_monthly_sales(shop.shop_ledger(_t(spark, root)))
 
 
 def coupon_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, customers and discount granted per coupon code."""
     t = _t(spark, root)
     return reports.coupon_usage(shop.shop_ledger(t), shop.shop_coupons(t))
 
 
 def refund_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Refund count, refunded orders and amount per month."""
     return reports.refund_summary(shop.shop_orders(_t(spark, root)))
 
 
 def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles and 95th percentile of order value per month."""
     return reports.approx_order_value_quantiles(shop.shop_ledger(_t(spark, root)))
 
 
 def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    """Ten best-selling products per month by quantity."""
     return reports.top_products(reports.product_monthly_sales(shop.shop_ledger(_t(spark, root))))
 
 
 def unmapped_gender_names(spark: SparkSession, root: str) -> DataFrame:
+    """Billing names on Cares Actual orders still lacking a Male or Female gender."""
     t = _t(spark, root)
     return reports.unmapped_gender_names(shop.shop_ledger(t), shop.shop_orders(t))
 
 
 def meta_duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every meta row whose entity and key repeat, for post and item meta."""
     t = _t(spark, root)
     return reports.meta_duplicate_audit(t.wp_postmeta, t.wp_woocommerce_order_itemmeta)
 
 
 def order_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Frequency of each shop order status and each appointment status."""
     t = _t(spark, root)
     return reports.order_status_counts(t.wp_posts, t.appointments)
 
 
 def latest_orders_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The five most recently created shop orders."""
     return reports.latest_orders_preview(_t(spark, root).wp_posts)
 
 
 def phone_key_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Phone-number forms per source and calling code, with distinct keys."""
     t = _t(spark, root)
     return reports.phone_key_quality(t.users, shop.shop_orders(t))
 
@@ -257,32 +290,39 @@ def monthly_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_kpi_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Four-measure monthly summary of the KPI table."""
     return kpis.monthly_kpi_summary(kpis.monthly_kpis(_combined(spark, root)))
 
 
 def shop_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly shop customers, items and returning rates on Cares Actual lines."""
     return kpis.shop_kpis(_combined_lines(spark, root))
 
 
 def booking_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly booking customers, bookings and returning rates on Appointment Actual lines."""
     return kpis.booking_kpis(_combined_lines(spark, root))
 
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Active customers by first-purchase month and months since."""
     return reports.cohort_retention(_combined_lines(spark, root))
 
 
 def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, revenue, first and last purchase and active months per customer and business."""
     return reports.customer_lifetime_value(_combined_lines(spark, root))
 
 
 def rfm_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and monetary scores of shop customers as of the reporting date."""
     return reports.rfm_segments(reports.customer_lifetime_value(_combined_lines(spark, root)), REPORT_DATE)
 
 
 # -------------------------------------------------------------------- feed
 
 def order_feed_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Current state of each shop order from the landed order documents."""
     return feed.order_feed_latest(_t(spark, root).order_documents)
 
 
@@ -292,6 +332,7 @@ def flat_order_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def new_shop_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Flat order lines flagged with whether each is the customer's first."""
     return feed.new_shop_customers(feed.flat_order_lines(_t(spark, root).order_documents))
 
 
@@ -333,10 +374,12 @@ def invoice_detail_validation(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------- identity
 
 def customer_identity_graph(spark: SparkSession, root: str) -> DataFrame:
+    """Shop orders linked into customer identities by shared phone keys or e-mails."""
     return identity.customer_identity_graph(shop.shop_orders(_t(spark, root)))
 
 
 def patient_identity_graph(spark: SparkSession, root: str) -> DataFrame:
+    """Patient records joined into persons by shared accounts or phone keys."""
     t = _t(spark, root)
     return identity.patient_identity_graph(t.patients, t.users)
 
@@ -344,29 +387,35 @@ def patient_identity_graph(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------------------- models
 
 def no_show_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Learned no-show probability of confirmed bookings created after the training cut-off."""
     t = _t(spark, root)
     return models.no_show_risk(t.appointments, t.patients)
 
 
 def gender_from_name(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted gender per normalized name, to fill the hand-kept gender lookup."""
     return models.gender_from_name(_t(spark, root).patients)
 
 
 # -------------------------------------------------------------- streaming
 
 def order_feed_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Latest state of every shop order, maintained as a restartable stream."""
     return feeds.run_feed(spark, "order_feed", _t(spark, root).path("order_documents"))
 
 
 def appointment_status_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Each appointment's last status-change event, maintained as a stream."""
     return feeds.run_feed(spark, "appointment_status", _t(spark, root).path("event_logs"))
 
 
 def invoice_daily_totals_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Daily paid invoice totals, maintained as a stream; late invoices fold into their day."""
     return feeds.run_feed(spark, "invoice_daily_totals", _t(spark, root).path("invoices"))
 
 
 def monthly_bookings_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Bookings and confirmed bookings per clinic and month, maintained as a stream."""
     return feeds.run_feed(spark, "monthly_bookings", _t(spark, root).path("appointments"))
 
 
