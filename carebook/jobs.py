@@ -23,6 +23,8 @@ from carebook.sources.tables import SOURCE_TABLES, Tables
 from carebook.streaming import feeds
 
 REPORT_DATE = dt.date(2026, 1, 1)
+# The date window the booking report loads by default.
+BOOKING_REPORT_PRESET = "last_3_days"
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -155,8 +157,9 @@ def approx_distinct_patients(spark: SparkSession, root: str) -> DataFrame:
 
 
 def appointments_in_period(spark: SparkSession, root: str) -> DataFrame:
-    """Appointments created in the last six months before the reporting date."""
-    return reports.appointments_in_period(_t(spark, root).appointments, "last_6_months", REPORT_DATE)
+    """Appointments created in the booking report's default window: the last
+    three days up to the reporting date (presets in ``reports.period_bounds``)."""
+    return reports.appointments_in_period(_t(spark, root).appointments, BOOKING_REPORT_PRESET, REPORT_DATE)
 
 
 def clinic_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:

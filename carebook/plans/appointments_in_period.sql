@@ -1,3 +1,3 @@
--- Appointments created in the last six months before 2026-01-01 (the default preset).
+-- Appointments created in the last three days up to 2026-01-01 (the booking report's default window).
 SELECT id AS appointment_id, created_at FROM appointments
-WHERE CAST(created_at AS DATE) >= DATE '2025-08-01'
+WHERE CAST(created_at AS DATE) >= DATE '2025-12-30'

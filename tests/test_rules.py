@@ -155,3 +155,21 @@ def test_coupon_code_resolution_and_distinct_codes(spark):
     got = {r.coupon_code: (r.discount_total, r.order_total, r.item_unit_price) for r in shop.shop_ledger(t).collect()}
     assert got == {"SALE": (Decimal("10.00"), Decimal("90.00"), Decimal("50.00")),
                    "sale": (Decimal("5.00"), Decimal("95.00"), Decimal("50.00"))}
+
+
+def test_period_presets():
+    from carebook.plans.reports import period_bounds
+    d = dt.date
+    as_of = d(2024, 5, 15)  # a Wednesday
+    want = {
+        "yesterday": (d(2024, 5, 14), None), "last_3_days": (d(2024, 5, 13), None),
+        "this_week": (d(2024, 5, 13), None), "last_week": (d(2024, 5, 6), None),
+        "this_month": (d(2024, 5, 1), None), "last_month": (d(2024, 4, 1), None),
+        "last_3_months": (d(2024, 3, 1), None), "last_6_months": (d(2023, 12, 1), None),
+        "this_year": (d(2024, 1, 1), None), "last_year": (d(2023, 1, 1), None),
+        "yesterday_only": (d(2024, 5, 14), d(2024, 5, 15)), "last_week_only": (d(2024, 5, 6), d(2024, 5, 13)),
+        "last_month_only": (d(2024, 4, 1), d(2024, 5, 1)), "last_year_only": (d(2023, 1, 1), d(2024, 1, 1)),
+        "all": (None, None),
+    }
+    assert {p: period_bounds(p, as_of) for p in want} == want
+    assert period_bounds("custom", as_of, d(2024, 2, 1), d(2024, 2, 29)) == (d(2024, 2, 1), d(2024, 3, 1))
