@@ -287,7 +287,8 @@ def combined_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Publish the monthly KPI table and its four-measure summary."""
-    table = sinks.publish(kpis.monthly_kpis(combined_ledger(spark, root)), reports_dir(spark), "monthly_kpis")
+    table = sinks.publish(kpis.monthly_kpis(combined_ledger(spark, root), checkpoint_input=False), reports_dir(spark),
+                          "monthly_kpis")
     sinks.publish(kpis.monthly_kpi_summary(table), reports_dir(spark), "monthly_kpi_summary")
     return table
 

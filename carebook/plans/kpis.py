@@ -30,18 +30,22 @@ def _activity(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("customer_id").isNotNull()).select("customer_id", "month").distinct()
 
 
-def monthly_kpis(ledger: DataFrame, warmup: int = 3, lags: tuple[int, int] = (1, 3)) -> DataFrame:
+def monthly_kpis(ledger: DataFrame, warmup: int = 3, lags: tuple[int, int] = (1, 3),
+                 checkpoint_input: bool = True) -> DataFrame:
     """Sixteen monthly measures on ledger lines whose type_report contains 'Actual'.
 
     ``repeat_users`` counts each customer once, in the month of their latest
     line, by that line's repeat flag.  Rows must come from the combined
     ledger, whose flags are set over all lines of a customer.  Retention over k months is the share
     of this month's paying users also active exactly k months before; the
-    first ``warmup`` months report 0.
+    first ``warmup`` months report 0.  The narrowed input feeds several
+    branches, so it is checkpointed once unless ``checkpoint_input`` is False
+    (for a ledger that is already a published table).
     """
-    rows = materialize(ledger.where(F.col("type_report").contains("Actual")).select(
+    rows = ledger.where(F.col("type_report").contains("Actual")).select(
         month_of("create_date").alias("month"), "customer_id", "order_id", "doctor_id", "clinic_id", "repeat_user",
-        "order_total"))
+        "order_total")
+    rows = materialize(rows) if checkpoint_input else rows
     base = rows.groupBy("month").agg(
         F.count_distinct("customer_id").alias("paying_users"),
         F.count_distinct("order_id").alias("orders"),
@@ -83,15 +87,16 @@ def monthly_kpi_summary(kpis: DataFrame) -> DataFrame:
     return kpis.select("month", "paying_users", "orders", "revenue", "m1_retention")
 
 
-def segment_kpis(ledger: DataFrame, report_type: str, measure: str) -> DataFrame:
+def segment_kpis(ledger: DataFrame, report_type: str, measure: str, checkpoint_input: bool = True) -> DataFrame:
     """Monthly customers, a volume measure and returning rates for one report type.
 
     ``measure`` is ``items`` (sum of quantities) or ``bookings`` (distinct
     orders).  Returning rates: share of the month's customers active the month
     before, and in any earlier month.
     """
-    rows = materialize(ledger.where(F.col("type_report") == report_type).select(
-        month_of("create_date").alias("month"), "customer_id", "order_id", "item_quantity"))
+    rows = ledger.where(F.col("type_report") == report_type).select(
+        month_of("create_date").alias("month"), "customer_id", "order_id", "item_quantity")
+    rows = materialize(rows) if checkpoint_input else rows
     if measure == "items":
         vol = F.coalesce(F.sum("item_quantity"), F.lit(0)).cast("decimal(38,2)").alias("items")
     else:
@@ -109,11 +114,11 @@ def segment_kpis(ledger: DataFrame, report_type: str, measure: str) -> DataFrame
         _ratio("returning_any", "customers").alias("returning_all_time"))
 
 
-def shop_kpis(ledger: DataFrame) -> DataFrame:
+def shop_kpis(ledger: DataFrame, checkpoint_input: bool = True) -> DataFrame:
     """Monthly shop measures on 'Cares Actual' lines."""
-    return segment_kpis(ledger, "Cares Actual", "items")
+    return segment_kpis(ledger, "Cares Actual", "items", checkpoint_input)
 
 
-def booking_kpis(ledger: DataFrame) -> DataFrame:
+def booking_kpis(ledger: DataFrame, checkpoint_input: bool = True) -> DataFrame:
     """Monthly booking measures on 'Appointment Actual' lines."""
-    return segment_kpis(ledger, "Appointment Actual", "bookings")
+    return segment_kpis(ledger, "Appointment Actual", "bookings", checkpoint_input)
