@@ -1,13 +1,9 @@
 """Identity resolution: connected components over shared keys.
 
 Nodes (orders, patients) are linked through shared keys (phone keys, e-mail
-addresses, user accounts).  Rather than pairing every two nodes of a key,
-which is quadratic in a popular key, the graph is kept bipartite
-(node - key) and labels propagate by two grouped ``min`` aggregates per
-round: each key takes the smallest label of its nodes, each node the
-smallest label of its keys.  Rounds repeat until no label changes; each
-round's labels are checkpointed to cut the lineage.  A node's final label is
-the smallest node id of its component.
+addresses, user accounts).  Each key ties its nodes to its smallest node, so
+a popular key costs one edge per node, and the components of those edges are
+the identities (:mod:`carebook.operators.graph`).
 """
 
 from __future__ import annotations
@@ -17,34 +13,18 @@ from pyspark.sql import functions as F
 
 from carebook.functions.phones import phone_key
 from carebook.functions.text import strip_ws
-from carebook.session import ensure_checkpoint_dir
+from carebook.operators.graph import components_of_keys
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Component of every node.
 
     ``nodes`` has ``node`` (bigint); ``edges`` has ``node`` and ``key``
     (string), one row per node-key membership.  Returns ``node, component``
     where ``component`` is the smallest node id of the component.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = edges.where(F.col("key").isNotNull()).select("node", "key").distinct().checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_label = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
-        via_keys = links.join(key_label, "key").groupBy("node").agg(F.min("klabel").alias("nlabel"))
-        new = (labels.join(via_keys, "node", "left")
-               .select("node", F.least("label", F.coalesce("nlabel", "label")).alias("label"),
-                       (F.coalesce(F.col("nlabel"), F.col("label")) < F.col("label")).alias("changed"))
-               .checkpoint(eager=True))
-        changed = new.where("changed").limit(1).count()
-        labels = new.drop("changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+    return nodes.distinct().join(components_of_keys(edges), "node", "left") \
+        .select("node", F.coalesce("component", "node").alias("component"))
 
 
 def component_sizes(components: DataFrame, node_name: str, comp_name: str) -> DataFrame:
