@@ -149,20 +149,26 @@ def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     return values[new], rows[new]
 
 
-def key_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """The rows of each key, one table per key, from a partition sorted by its keys."""
+def key_groups(batches: Iterator[pa.RecordBatch], keys: list[str], least: int = 1) -> Iterator[pa.Table]:
+    """Tables of whole key groups, each of at least `least` rows where there are more, from a partition sorted by its keys."""
     held: list[pa.Table] = []
-    held_key = None
+    rows, held_key = 0, None
     for batch in batches:
         if not batch.num_rows:
             continue
-        values = list(zip(*(batch.column(batch.schema.get_field_index(k)).to_pylist() for k in keys), strict=True))
-        cuts = [0, *(i for i in range(1, len(values)) if values[i] != values[i - 1]), len(values)]
-        for a, b in zip(cuts, cuts[1:], strict=False):
-            if held and values[a] != held_key:
+        columns = [batch.column(batch.schema.get_field_index(k)).to_numpy(zero_copy_only=False) for k in keys]
+        cuts = 1 + np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0))
+        if held and tuple(c[0] for c in columns) != held_key:
+            cuts = np.concatenate(([0], cuts))
+        start = 0
+        for cut in cuts:
+            if rows + cut - start >= least:
+                held.append(pa.Table.from_batches([batch.slice(start, cut - start)]))
                 yield pa.concat_tables(held).combine_chunks()
-                held = []
-            held_key = values[a]
-            held.append(pa.Table.from_batches([batch.slice(a, b - a)]))
+                held, rows, start = [], 0, cut
+        if start < batch.num_rows:
+            held.append(pa.Table.from_batches([batch.slice(start)]))
+            rows += batch.num_rows - start
+        held_key = tuple(c[-1] for c in columns)
     if held:
         yield pa.concat_tables(held).combine_chunks()
