@@ -124,11 +124,11 @@ def signature_rules() -> list[Rule]:
             rules.append(_rule(f"{label}-{number}", 4, "spdx", rf"spdx license identifier {label.replace('-', ' ')} {version}(?: only| or later)?", 1.0))
         bare = names if label != "apache" else r"apache(?: software)? licen[cs]e"
         rules.append(_rule(label, 2, word or "licen", bare, 0.9))
-    for rank, (label, terms) in enumerate(CREATIVE_COMMONS):
-        for version in ("1 0", "2 0", "2 5", "3 0", "4 0"):
-            rules.append(_rule(f"{label}-{version.replace(' ', '.')}", 3, "cc by" if rank == 5 else "c", rf"(?:cc|creative commons) (?:{terms})(?: \d?international| licen[cs]e| unported| generic)* {version}", 1.0))
-        rules.append(_rule(label, 2, "cc ", rf"cc (?:{terms})", 0.9))
-        rules.append(_rule(label, 2, "creative commons", rf"creative commons (?:{terms})", 0.9))
+    for label, terms in CREATIVE_COMMONS:
+        for name in ("cc", "creative commons"):
+            for version in ("1 0", "2 0", "2 5", "3 0", "4 0"):
+                rules.append(_rule(f"{label}-{version.replace(' ', '.')}", 3, f"{name} ", rf"{name} (?:{terms})(?: international| licen[cs]e| unported| generic)* {version}", 1.0))
+            rules.append(_rule(label, 2, f"{name} ", rf"{name} (?:{terms})", 0.9))
     rules += [_rule(label, 1, keyword, pattern, certainty) for label, keyword, pattern, certainty in SENTENCES]
     return sorted(rules, key=lambda r: -r.priority)
 

@@ -59,6 +59,32 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                     names=["doc_id", "label", "term", "n"]).to_batches()
 
 
+def known_terms(words: Words, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The given terms that each row holds, as (row, number of the term, occurrences), by row."""
+    rows, numbers = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+    for column in _terms(words) if len(terms) else ():
+        place = pc.fill_null(pc.index_in(column, value_set=terms), -1).to_numpy()[words.codes]
+        rows.append(words.rows[place >= 0])
+        numbers.append(place[place >= 0])
+    pairs, count = np.unique(np.concatenate(rows) * (len(terms) + 1) + np.concatenate(numbers), return_counts=True)
+    return *np.divmod(pairs, len(terms) + 1), count
+
+
+def _known(terms: list[str]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = pa.array(terms, pa.large_string())
+        for batch in batches:
+            for part, texts in slices(batch, "text"):
+                row, term, count = known_terms(split_words(texts, _LETTERS), known)
+                held, first = np.unique(row, return_index=True)
+                ends = pa.array(np.append(first, len(row)), pa.int32())
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(held)), part.column(2).take(pa.array(held)),
+                                                  *(pa.ListArray.from_arrays(ends, pa.array(v, pa.int64())) for v in (term, count))],
+                                                 ["doc_id", "label", "terms", "counts"])
+
+    return run
+
+
 class Model:
     """Examples, term weights and calibration; small enough to be sent to every task."""
 
@@ -114,24 +140,17 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples:
     telling = terms.where(surprise >= math.log(max(terms.count(), 2))).orderBy(surprise.desc(), "term").limit(MAX_TERMS).collect()
     terms = [r["term"] for r in telling]
     idf = np.array([np.log((n + 1) / r["held"]) for r in telling])
-    number = {t: k for k, t in enumerate(terms)}
-    known = docs.sparkSession.createDataFrame([(t,) for t in terms], "term string")
-    rows = counts.join(F.broadcast(known), "term").groupBy("doc_id", "label", "term").agg(F.max("n").alias("n")).collect()
-    return Model(terms, idf, [(r["doc_id"], number[r["term"]], r["n"]) for r in rows], {r["doc_id"]: r["label"] for r in rows}, n, n_toxic)
+    held = texts.mapInArrow(_known(terms), "doc_id long, label int, terms array<long>, counts array<long>") \
+        .groupBy("doc_id").agg(F.max(F.struct("label", "terms", "counts")).alias("e")).select("doc_id", "e.*").collect()
+    entries = [(r["doc_id"], t, c) for r in held for t, c in zip(r["terms"], r["counts"], strict=True)]
+    return Model(terms, idf, entries, {r["doc_id"]: r["label"] for r in held}, n, n_toxic)
 
 
 def _score(model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in slices(batch, "text"):
-                words = split_words(texts, _LETTERS)
-                rows, terms = [], []
-                for column in _terms(words):
-                    place = pc.fill_null(pc.index_in(column, value_set=model.terms), -1).to_numpy()[words.codes] if len(model.terms) else -np.ones(len(words.codes), dtype=int)
-                    rows.append(words.rows[place >= 0])
-                    terms.append(place[place >= 0])
-                pairs, count = np.unique(np.concatenate(rows) * (len(model.terms) + 1) + np.concatenate(terms), return_counts=True)
-                row, term = np.divmod(pairs, len(model.terms) + 1)
+                row, term, count = known_terms(split_words(texts, _LETTERS), model.terms)
                 weight = (1 + np.log(count)) * model.idf[term]
                 score = np.full(len(part), model.without)
                 evidence: list[list[dict]] = [[] for _ in range(len(part))]
