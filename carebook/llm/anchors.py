@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 
 #: Strings whose starts are worked on at once.
-CHUNK = 1 << 20
+CHUNK = 1 << 19
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 

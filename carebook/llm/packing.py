@@ -4,7 +4,7 @@ Each document's tokens, closed by an end token, are cut into pieces of at most
 one sequence: full ones and a remainder.  Pieces are dealt into groups at
 random, and each group packs its own, longest first, each into the first
 sequence with room.  A tournament tree over the sequences' free room finds that
-sequence in a logarithmic number of steps.  A group holds some ten thousand
+sequence in a logarithmic number of steps.  A group holds some thousands of
 documents, so at most a few of its sequences end up partly filled.
 """
 
@@ -26,7 +26,7 @@ from carebook.llm.text_batches import key_groups, slices
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
-GROUP_DOCUMENTS = 20_000
+GROUP_DOCUMENTS = 5_000
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How a text is split before byte pairs are merged; belongs to the vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

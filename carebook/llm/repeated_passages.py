@@ -38,7 +38,7 @@ LENGTH = 400
 #: Leading bytes by which anchor suffixes are matched.
 LEAD = 64
 #: Runs with one beginning that a block holds, and sampled suffixes per range.
-BLOCK_RUNS, SAMPLES_PER_RANGE = 20_000, 100
+BLOCK_RUNS, SAMPLES_PER_RANGE = 5_000, 100
 _IDS = ["row_id", "row_hash"]
 
 
@@ -122,7 +122,7 @@ def _emit(length: int, splitters: list[int]):
 
 def _compare(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in key_groups(batches, ["suffix", "block"], least=4000):
+        for group in key_groups(batches, ["suffix", "block"], least=2000):
             first, last, anchor, suffix, blocks = (group[n].to_numpy() for n in ("first", "last", "anchor", "suffix", "blocks"))
             data, ends = text_bytes(group["strings"].combine_chunks().cast(pa.large_binary()))
             count = last - first + 1

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are worked on in slices of about this many bytes; a longer text is a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def byte_table(lower: bool = False, spaces: bytes = b"") -> np.ndarray:
@@ -61,6 +61,7 @@ def slices(batch: pa.RecordBatch, name: str, size: int = SLICE_BYTES) -> Iterato
         stop = max(start + 1, int(np.searchsorted(ends, ends[start] + size, side="right")) - 1)
         yield batch.slice(start, stop - start), texts.slice(start, stop - start)
         start = stop
+        pa.default_memory_pool().release_unused()
 
 
 @dataclass
