@@ -197,38 +197,10 @@ FEE_RECEIVER_CLINIC: int | None = None
 FEE_RECEIVER_DEFAULT = "0"
 FEE_RECEIVER_RULES: list[tuple[str, str]] = []
 
-# Provider reports: LIKE patterns (case ignored) that mark test doctors and
-# test clinics in the weekly-capacity report.
-TEST_DOCTOR_NAME_PATTERNS = ["%test%", "%demo%", "%tesst%", "%abc%", "%k21%"]
-TEST_CLINIC_NAME_PATTERNS = ["%abc%"]
 # Weekday columns of a doctor's schedule row.
 SCHEDULE_DAYS = ["mon", "tue", "wed", "thurs", "fri", "sat", "sun"]
 # Doctor account types and their census labels.
 DOCTOR_TYPE_LABELS = {"non_user": "Non User", "Normal": "Staff", "standalone": "Standalone"}
 
-# Product catalogue cards: the element that holds one product's text, the
-# ordered whitespace rewrites of the shop site's card layout that turn the
-# text into ' | '-separated fields (name | price | badge | dosage | ingredient,
-# price optional), the price marker, and the field labels to remove.
-CARD_TAG = "div"
-CARD_CLASS = "product-info txt-left"
-CARD_REWRITES = [
-    (r"\n\s{20}(\n){4}", " | "),      # name, then price
-    (r"\n\s{12}/\s", "/"),            # price unit
-    (r"\n\s{20}(\n){3}", " | "),      # badge when there is no price
-    (r"\n\s{8}(\n){4}", " | "),       # badge after a price
-    (r"(\n){5}T", " |  | T"),         # no dosage form before the ingredient
-    (r"(\n){5}D", " | D"),            # dosage form
-    (r"(\n){4}", " | "),              # dosage form, then ingredient
-    (r":(\n){2}", ": "),              # dosage label
-    (r"(\n){2}", ": "),               # ingredient label
-    (r"\n", ""),
-]
-CARD_PRICE_MARKER = r"\dđ/"
-CARD_LABELS = {"dosage_form": "Dạng bào chế: ", "ingredient": "Thành phần: "}
-# Short product names: generic lead words removed, and everything from the
-# first indication phrase on cut (a deployment extends these lists).
-SHORT_NAME_LEAD_WORDS = ["Thuốc kem bôi ", "Thuốc kháng sinh "]
-SHORT_NAME_STOP_PHRASES = ["điều", "Điều", "dự", "phòng", "hỗ", "chỉ", "giảm", "giúp", "kháng viêm", "trị viêm",
-                           "kháng virus", "chống dị ứng", "tăng cường", "bổ sung", "sát khuẩn", "cải thiện",
-                           "đặc trị", "vệ sinh", "chống viêm", "hạ sốt", "chuyên trị"]
+# Product catalogue: kinds of product that a listing puts before the name.
+PRODUCT_KINDS = ["Thuốc nhỏ mắt", "Thuốc", "Viên uống", "Kem bôi"]

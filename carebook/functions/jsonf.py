@@ -9,9 +9,18 @@ from pyspark.sql import functions as F
 from carebook.functions.text import col_of
 
 
+# Follows the text inside an array, to show that the text ended where its value did.
+_END = "end of the text"
+
+
 def parse(c: Column | str) -> Column:
-    """VARIANT of valid JSON text; NULL for NULL or malformed text."""
-    return F.try_parse_json(col_of(c))
+    """VARIANT of valid JSON text; NULL for NULL or malformed text.
+
+    Text after the first value makes it malformed, which the parser alone
+    would ignore."""
+    v = F.try_parse_json(F.concat(F.lit("["), col_of(c), F.lit(f',"{_END}"]')))
+    whole = (F.try_variant_get(v, "$[1]", "string") == _END) & F.try_variant_get(v, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(v, "$[0]", "variant"))
 
 
 def field(v: Column, path: str, type_: str = "string") -> Column:

@@ -11,13 +11,14 @@ other values.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carebook import config as cfg
-from carebook.plans import booking, feed, identity, kpis, ledger, models, quality, reports, shop
-from carebook.session import materialize, reports_dir, run_dir
+from carebook.plans import booking, catalogue, feed, identity, kpis, ledger, models, quality, reports, shop
+from carebook.session import materialize, reports_dir, run_dir, shared_dir
 from carebook.sources import sinks
 from carebook.sources.tables import SOURCE_TABLES, Tables
 from carebook.streaming import feeds
@@ -341,11 +342,15 @@ def new_shop_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def followup_queue(spark: SparkSession, root: str) -> DataFrame:
-    """Due reminders against a new, empty queue; appended to that queue table."""
+    """The reminder queue of the extract under ``root``, with the reminders now due appended to it.
+
+    Each extract has one lasting queue table; orders already queued are not queued again."""
     lines = feed.flat_order_lines(_t(spark, root).order_documents)
-    queue_path = run_dir(spark, "followup_queue")
-    due = feed.followup_queue(lines, REPORT_DATE, None)
-    sinks.append_rows(due, queue_path)
+    queue_path = f"{shared_dir(spark)}/queues/followup-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+    queued = sinks.read_rows(spark, queue_path)
+    due = materialize(feed.followup_queue(lines, REPORT_DATE, queued))
+    if queued is None or not due.isEmpty():
+        sinks.append_rows(due, queue_path)
     return spark.read.parquet(queue_path)
 
 
@@ -356,6 +361,11 @@ def order_shipping_lines(spark: SparkSession, root: str) -> DataFrame:
     return shop.order_shipping_lines(t)
 
 
+def product_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct pharmacy products from the saved listing pages."""
+    return catalogue.product_catalogue(spark.read.parquet(f"{root}/product_pages.parquet"))
+
+
 # ----------------------------------------------------------------- quality
 
 def dangling_references(spark: SparkSession, root: str) -> DataFrame:

@@ -312,8 +312,8 @@ def invoice_rollup(t: Tables) -> DataFrame:
         first_orig["first_service_type"].alias("service_type"),
         F.max(F.when(is_orig, F.col("has_mark"))).alias("__mark"))
     appts = t.appointments.select(F.col("id").alias("appointment_id"), "clinic_id")
-    out = agg.join(appts, "appointment_id", "inner").join(tx_first, "appointment_id", "left")
-    special = F.col("clinic_id").isin(cfg.FIXED_COST_CLINICS)
+    out = agg.join(appts, "appointment_id", "left").join(tx_first, "appointment_id", "left")
+    special = F.coalesce(F.col("clinic_id").isin(cfg.FIXED_COST_CLINICS), F.lit(False))
     fixed = special & (F.col("service_type") == cfg.FIXED_COST_SERVICE_TYPE) & F.coalesce(F.col("__mark"), F.lit(False))
     cost = (F.when(special & (F.col("service_type") == cfg.TELEMEDICINE), F.lit(0))
             .when(fixed, F.lit(None))

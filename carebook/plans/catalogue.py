@@ -1,9 +1,10 @@
 """Product catalogue from saved product listing pages.
 
 Pages are rows ``(page_id, html)`` (see ``sources.tables.read_html_pages``).
-Card text is pulled out of each page by the standard library's HTML parser
-inside ``mapInPandas``, so pages are parsed in parallel, one Arrow batch at
-a time; everything after that is native column expressions.
+A product is a card, an element of class ``product-info``, and each of its
+fields is an element within it that has a class of its own.  Cards are read by
+the standard library's HTML parser inside ``mapInPandas``, one Arrow batch at a
+time; everything after that is native column expressions.
 """
 
 from __future__ import annotations
@@ -19,101 +20,78 @@ from pyspark.sql import functions as F
 from carebook import config as cfg
 from carebook.functions.text import col_of
 
-CARD_SCHEMA = "page_id string, card_no int, text string"
+CARD_CLASS = "product-info"
+FIELD_CLASSES = {"product-name": "name", "product-price": "price", "product-badge": "badge",
+                 "product-form": "dosage_form", "product-ingredient": "ingredient"}
+CARD_SCHEMA = "page_id string, card_no int, " + ", ".join(f"{f} string" for f in FIELD_CLASSES.values())
+_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
-class _CardText(html.parser.HTMLParser):
-    """Collects the text of every element with a given tag and class list."""
+class _Cards(html.parser.HTMLParser):
+    """Field texts of every card; a field that has no element stays None."""
 
-    def __init__(self, tag: str, css_class: str):
+    def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.tag, self.css_class = tag, css_class.split()
-        self.depth = 0
-        self.cards: list[str] = []
-        self._buf: list[str] = []
+        self.cards: list[dict[str, str | None]] = []
+        self._open: list[tuple[str, str | None]] = []
 
     def handle_starttag(self, tag, attrs):
-        if self.depth:
-            if tag == self.tag:
-                self.depth += 1
+        if tag in _VOID:
             return
         classes = (dict(attrs).get("class") or "").split()
-        if tag == self.tag and classes == self.css_class:
-            self.depth, self._buf = 1, []
+        role = next((FIELD_CLASSES[c] for c in classes if c in FIELD_CLASSES), None)
+        if CARD_CLASS in classes:
+            role = CARD_CLASS
+            self.cards.append(dict.fromkeys(FIELD_CLASSES.values()))
+        elif role and any(r == CARD_CLASS for _, r in self._open):
+            self.cards[-1][role] = self.cards[-1][role] or ""
+        self._open.append((tag, role))
 
     def handle_endtag(self, tag):
-        if self.depth and tag == self.tag:
-            self.depth -= 1
-            if not self.depth:
-                self.cards.append("".join(self._buf).strip())
+        at = max((i for i, (t, _) in enumerate(self._open) if t == tag), default=None)
+        if at is not None:
+            del self._open[at:]
 
     def handle_data(self, data):
-        if self.depth:
-            self._buf.append(data)
-
-
-def _cards_of(tag: str, css_class: str):
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for page_id, doc in zip(batch["page_id"], batch["html"]):
-                if doc is None:
-                    continue
-                p = _CardText(tag, css_class)
-                p.feed(doc)
-                p.close()
-                rows.extend((page_id, i, text) for i, text in enumerate(p.cards))
-            yield pd.DataFrame(rows, columns=["page_id", "card_no", "text"])
-    return parse
-
-
-def extract_cards(pages: DataFrame, tag: str = cfg.CARD_TAG, css_class: str = cfg.CARD_CLASS) -> DataFrame:
-    """One row of trimmed text per matching element across all pages."""
-    return pages.select(F.col("page_id").cast("string").alias("page_id"), "html").mapInPandas(
-        _cards_of(tag, css_class), CARD_SCHEMA)
-
-
-def card_fields(cards: DataFrame, rewrites: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Split card text into name, price, badge, dosage form and ingredient.
-
-    The ordered rewrites turn the layout's line breaks into ' | ' separators;
-    cards with a price marker have five fields, the others four (no price).
-    Field labels are removed."""
-    text = F.col("text")
-    for pattern, repl in rewrites or cfg.CARD_REWRITES:
-        text = F.regexp_replace(text, pattern, repl)
-    parts = F.split(text, re.escape(" | "))
-    priced = text.rlike(cfg.CARD_PRICE_MARKER)
-    field = lambda i_priced, i_plain: F.try_element_at(parts, F.when(priced, F.lit(i_priced)).otherwise(F.lit(i_plain)))
-    out = cards.select(
-        "page_id", "card_no", F.try_element_at(parts, F.lit(1)).alias("name"),
-        F.when(priced, F.try_element_at(parts, F.lit(2))).alias("price"), field(3, 2).alias("badge"),
-        field(4, 3).alias("dosage_form"), field(5, 4).alias("ingredient"))
-    for c, label in cfg.CARD_LABELS.items():
-        out = out.withColumn(c, F.replace(F.col(c), F.lit(label), F.lit("")))
-    return out
-
-
-def short_names(name: Column | str, lead_words: list[str] | None = None,
-                stop_phrases: list[str] | None = None) -> Column:
-    """Product name without generic lead words, without a leading 'Thuốc'
-    before a capitalised brand, and cut from the first indication phrase."""
-    lead = lead_words if lead_words is not None else cfg.SHORT_NAME_LEAD_WORDS
-    stops = stop_phrases if stop_phrases is not None else cfg.SHORT_NAME_STOP_PHRASES
-    out = col_of(name)
-    if lead:
-        out = F.regexp_replace(out, "|".join(f"({re.escape(w)})" for w in lead), "")
-    out = F.regexp_replace(out, r"(Thuốc\s)(\p{Lu})", "$2")
-    if stops:
-        out = F.regexp_replace(out, r"\s(" + "|".join(re.escape(s) for s in stops) + r"),?\s.+", "")
-    return out
-
-
-def product_catalogue(pages: DataFrame) -> DataFrame:
+        roles = [r for _, r in self._open if r]
+        if CARD_CLASS in roles and roles[-1] != CARD_CLASS:
+            self.cards[-1][roles[-1]] += data
+
+
+def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = []
+        for page_id, doc in zip(batch["page_id"], batch["html"]):
+            parser = _Cards()
+            parser.feed(doc or "")
+            parser.close()
+            rows.extend((page_id, i, *card.values()) for i, card in enumerate(parser.cards))
+        yield pd.DataFrame(rows, columns=["page_id", "card_no", *FIELD_CLASSES.values()])
+
+
+def extract_cards(pages: DataFrame) -> DataFrame:
+    """One row per product card: page, number of the card there, and its fields.
+
+    White space is one space; a field's own label ("Thành phần:") is removed;
+    an empty or missing field is NULL.
+    """
+    cards = pages.select(F.col("page_id").cast("string").alias("page_id"), "html").mapInPandas(_read, CARD_SCHEMA)
+    tidy = {c: F.nullif(F.trim(F.regexp_replace(c, r"[\s\u00A0]+", " ")), F.lit("")) for c in FIELD_CLASSES.values()}
+    cards = cards.withColumns(tidy).withColumn("price", F.regexp_replace("price", " ?/ ?", "/"))
+    return cards.withColumns({c: F.regexp_replace(c, "^[^:]*: ?", "") for c in ("dosage_form", "ingredient")})
+
+
+def short_names(name: Column | str, kinds: list[str]) -> Column:
+    """Product name without a leading product kind and without what follows its strength."""
+    lead = "|".join(re.escape(k) for k in sorted(kinds, key=len, reverse=True))
+    bare = F.regexp_replace(col_of(name), f"^(?:{lead}) ", "") if kinds else col_of(name)
+    return F.regexp_replace(bare, r"^(.*?\d ?(?:mg|mcg|g|ml)\b).*$", "$1")
+
+
+def product_catalogue(pages: DataFrame, kinds: list[str] | None = None) -> DataFrame:
     """Distinct products with name, short name and its length, badge, dosage
     form, ingredient and price, longest short name first."""
-    f = card_fields(extract_cards(pages))
-    out = f.select("name", short_names(F.col("name")).alias("short_name"), "badge", "dosage_form", "ingredient",
-                   "price").withColumn("len", F.length("short_name"))
-    return out.select("name", "short_name", "len", "badge", "dosage_form", "ingredient", "price").distinct() \
-        .orderBy(F.col("len").desc(), "name")
+    cards = extract_cards(pages).where("name is not null")
+    out = cards.withColumn("short_name", short_names("name", cfg.PRODUCT_KINDS if kinds is None else kinds))
+    return out.select("name", "short_name", F.length("short_name").alias("len"), "badge", "dosage_form", "ingredient", "price") \
+        .distinct().orderBy(F.col("len").desc(), "name")

@@ -11,8 +11,8 @@ WITH i AS (
                WHEN i.payment_method = 'cash_on_delivery' THEN 'Cash'
                ELSE i.payment_method
            END AS label
-    FROM invoices i JOIN appointments a ON a.id = i.appointment_id
-    WHERE i.type <> 'cares-order'
+    FROM invoices i LEFT JOIN appointments a ON a.id = i.appointment_id
+    WHERE i.type <> 'cares-order' AND i.appointment_id IS NOT NULL
 ), s AS (
     SELECT *,
         CASE WHEN json_type(d, '$.items.services') = 'ARRAY' THEN json_extract_string(d, '$.items.services[*].name')

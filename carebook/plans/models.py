@@ -39,9 +39,9 @@ def no_show_features(appointments: DataFrame, patients: DataFrame) -> DataFrame:
         F.coalesce(F.col("__g").cast("string"), F.lit("?")).alias("gender_key"),
         F.coalesce(F.dayofweek("start_time").cast("string"), F.lit("?")).alias("dow"),
         F.coalesce(F.hour("start_time").cast("string"), F.lit("?")).alias("hour"),
-        F.coalesce(F.least(F.greatest(lead, F.lit(-30.0)), F.lit(120.0)), F.lit(0.0)).alias("lead_days"),
+        F.coalesce(F.signum(lead) * F.log1p(F.abs(lead)), F.lit(0.0)).alias("lead_days"),
         F.coalesce(age, F.lit(35.0)).alias("age"),
-        F.coalesce(F.least(F.length("symptom"), F.lit(500)), F.lit(0)).cast("double").alias("symptom_len"),
+        F.coalesce(F.log1p(F.length("symptom")), F.lit(0.0)).alias("symptom_len"),
         F.col("memo").isNotNull().cast("double").alias("has_memo"),
         F.col("for_child").isNotNull().cast("double").alias("child"))
 

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carebook.functions import jsonf
 from carebook import config as cfg
 from carebook.functions.text import concat_fields
 from carebook.operators.joins import exclude_listed
@@ -48,7 +49,7 @@ def _activity_counts(event_logs: DataFrame) -> DataFrame:
     """Per acting user: status changes to approve and created appointments,
     both from one pass over the audit log."""
     ev = event_logs.where(F.col("table_name") == "appointments")
-    target = F.try_variant_get(F.try_parse_json(F.col("data_changed")), "$.status.changes", "string")
+    target = F.try_variant_get(jsonf.parse(F.col("data_changed")), "$.status.changes", "string")
     return ev.groupBy(F.col("created_by").alias("user_id")).agg(
         F.count_if(F.coalesce(F.col("sub_action").contains("changed_status") & (target == "approve"), F.lit(False)))
         .alias("accepted"),
@@ -141,17 +142,19 @@ def active_accounts(doctors: DataFrame, admins: DataFrame, admin_clinic: DataFra
 
 
 def weekly_capacity(doctors: DataFrame, doctor_clinic: DataFrame, clinics: DataFrame, users: DataFrame,
-                    schedules: DataFrame, days: list[str] | None = None) -> DataFrame:
+                    schedules: DataFrame, test_doctors: list[str], test_clinics: list[str],
+                    days: list[str] | None = None) -> DataFrame:
     """Slots per weekday and per week for each doctor and clinic.
 
     A weekday cell of ``schedules`` (doctor_id plus one JSON text column per
     day) counts the sum of its JSON leaf values (the first record of an
     array); an empty cell stays NULL and the week sums the days with NULL
-    as 0.  Test doctors and clinics are left out by name pattern.
+    as 0.  Doctors and clinics whose name matches one of the
+    given LIKE patterns (case ignored) are test entries and left out.
     """
     days = days or cfg.SCHEDULE_DAYS
-    bad_doc = reduce(lambda a, b: a | b, [F.lower("doctor_name").like(p) for p in cfg.TEST_DOCTOR_NAME_PATTERNS])
-    bad_clinic = reduce(lambda a, b: a | b, [F.lower("clinic_name").like(p) for p in cfg.TEST_CLINIC_NAME_PATTERNS])
+    bad_doc = reduce(lambda a, b: a | b, [F.lower("doctor_name").like(p) for p in test_doctors], F.lit(False))
+    bad_clinic = reduce(lambda a, b: a | b, [F.lower("clinic_name").like(p) for p in test_clinics], F.lit(False))
     d = doctors.select(F.col("id").alias("doctor_id"), F.col("display_name").alias("doctor_name"),
                        F.col("status").alias("doctor_status"), "user_id")
     c = clinics.select(F.col("id").alias("clinic_id"), F.col("name").alias("clinic_name"),

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carebook.functions import jsonf
 from carebook.functions.text import strip_ws
 from carebook.operators.aggregates import exact_group_median, month_of
 from carebook.operators.windows import dedupe, ntile_global, sessionize
@@ -140,7 +141,7 @@ def status_event_mismatch(appointments: DataFrame, event_logs: DataFrame) -> Dat
         F.max(F.struct("id", "data_changed")).alias("by_id"),
         F.max(F.struct("updated_at", "id")).alias("by_time"))
     x = last.select(F.col("data_id").alias("appointment_id"), F.col("by_id.id").alias("event_id"),
-                    F.try_variant_get(F.try_parse_json(F.col("by_id.data_changed")), "$.status.changes", "string")
+                    F.try_variant_get(jsonf.parse(F.col("by_id.data_changed")), "$.status.changes", "string")
                     .alias("event_target"),
                     (F.col("by_time.id") != F.col("by_id.id")).alias("later_by_time"))
     a = appointments.select(F.col("id").alias("appointment_id"), "status")
@@ -149,21 +150,13 @@ def status_event_mismatch(appointments: DataFrame, event_logs: DataFrame) -> Dat
         "appointment_id", "status", "event_id", "event_target", "later_by_time")
 
 
-def approx_distinct_patients(appointments: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Distinct patients per clinic and month from a HyperLogLog++ sketch;
-    groups whose estimate is under ``exact_below`` are counted exactly, so
-    small counts are exact."""
-    a = appointments.select("clinic_id", month_of("created_at").alias("month"), "patient_id")
-    est = a.groupBy("clinic_id", "month").agg(F.approx_count_distinct("patient_id", rsd).alias("approx"),
-                                               F.count(F.lit(1)).alias("appointments"))
-    small = est.where(F.col("approx") < exact_below).select(F.col("clinic_id").alias("__c"), F.col("month").alias("__m"))
-    cond = [a["clinic_id"].eqNullSafe(small["__c"]), a["month"].eqNullSafe(small["__m"])]
-    exact = (a.join(small, cond, "left_semi").groupBy("clinic_id", "month")
-             .agg(F.count_distinct("patient_id").alias("exact"))
-             .withColumnRenamed("clinic_id", "__c").withColumnRenamed("month", "__m"))
-    cond2 = [est["clinic_id"].eqNullSafe(exact["__c"]), est["month"].eqNullSafe(exact["__m"])]
-    return est.join(exact, cond2, "left").select(
-        "clinic_id", "month", F.coalesce("exact", "approx").cast("bigint").alias("patients"), "appointments")
+def approx_distinct_patients(appointments: DataFrame) -> DataFrame:
+    """Distinct patients and appointments per clinic and month.
+
+    The count is exact: patients are made distinct before the shuffle by
+    clinic and month, which bounds what a popular clinic sends."""
+    return appointments.groupBy("clinic_id", month_of("created_at").alias("month")) \
+        .agg(F.count_distinct("patient_id").alias("patients"), F.count(F.lit(1)).alias("appointments"))
 
 
 def appointments_in_period(appointments: DataFrame, preset: str, as_of: dt.date,

@@ -66,6 +66,12 @@ def append_rows(df: DataFrame, target: str) -> None:
     df.write.mode("append").parquet(target)
 
 
+def read_rows(spark: SparkSession, target: str) -> DataFrame | None:
+    """The table that :func:`append_rows` fills, or None before its first complete write."""
+    fs, path = _fs(spark, f"{target}/_SUCCESS")
+    return spark.read.parquet(target) if fs.exists(path) else None
+
+
 def export_csv(df: DataFrame, path: str, labels: dict[str, str] | None = None,
                escape: list[str] | None = None, order_by: list | None = None) -> None:
     """Spreadsheet-readable CSV with a header of display labels.

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from carebook.functions import jsonf
 from carebook.operators.aggregates import month_of
 from carebook.operators.windows import dedupe
 from carebook.session import shared_dir
@@ -125,7 +126,7 @@ def status_event_updates(events: DataFrame) -> DataFrame:
     """Per appointment, the highest-id status-change event."""
     ev = events.where((F.col("table_name") == "appointments") & F.col("sub_action").contains("changed_status"))
     last = ev.groupBy("data_id").agg(F.max(F.struct("id", "created_by", "updated_at", "data_changed")).alias("e"))
-    v = F.try_parse_json(F.col("e.data_changed"))
+    v = jsonf.parse(F.col("e.data_changed"))
     return last.select(
         F.col("data_id").alias("appointment_id"), F.col("e.id").alias("event_id"),
         F.try_variant_get(v, "$.status.original", "string").alias("original"),

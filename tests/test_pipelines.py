@@ -6,12 +6,14 @@ the nightly refresh reproduce the sources and the single reports."""
 from __future__ import annotations
 
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from carebook import jobs
-from carebook.plans import feed
+from carebook.functions import jsonf
+from carebook.plans import booking, feed
 from carebook.sources import sinks
 from carebook.sources.tables import Tables
 from carebook.streaming import feeds
@@ -84,3 +86,22 @@ def test_nightly_refresh_counts_match_single_reports(spark, tiny):
     got = {r.report: r.row_count for r in jobs.nightly_refresh(spark, tiny).collect()}
     for name, n in got.items():
         assert getattr(jobs, name)(spark, tiny).count() == n, name
+
+
+def test_followup_job_keeps_one_queue(spark, tiny):
+    first = sorted(r.order_id for r in jobs.followup_queue(spark, tiny).collect())
+    assert first and sorted(r.order_id for r in jobs.followup_queue(spark, tiny).collect()) == first
+
+
+def test_invoice_of_a_missing_appointment_has_its_row(spark):
+    invoices = spark.sql("""SELECT 1L id, 99L appointment_id, CAST(5 AS decimal(18,2)) amount, TIMESTAMP_NTZ'2024-01-01' created_at, 'appointment' type,
+        'success' status, 'momo' payment_method, CAST(NULL AS string) partner_transaction_id, CAST(NULL AS string) item_detail""")
+    tables = SimpleNamespace(invoices=invoices, appointments=spark.createDataFrame([], "id long, clinic_id long"))
+    r = booking.invoice_rollup(tables).first()
+    assert (r.appointment_id, r.original_fee, r.cost_type, r.cost) == (99, 5, "percent", 90)
+
+
+def test_text_after_a_json_value_is_malformed(spark):
+    texts = ['{"a": 1}', ' [1, 2] ', "null", '{"a": 1} xyz', '{"a": 1}]', "1, 2", '{"a": ', "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", jsonf.parse("t").isNotNull().alias("ok")).collect()
+    assert [r.ok for r in sorted(rows)] == [True, True, True, False, False, False, False, False, False]

@@ -100,29 +100,26 @@ def test_weekly_capacity(spark):
     sched = spark.createDataFrame([(70, '{"08:00": 2, "09:00": 3}', '[{"am": 1, "pm": 2}]', None, "{}", None, None, None),
                                    (72, '{"08:00": 9}', None, None, None, None, None, None)],
                                   "doctor_id bigint, " + ", ".join(f"{d} string" for d in days))
-    rows = providers.weekly_capacity(doctors, doctor_clinic, _clinics(spark), users, sched).collect()
+    rows = providers.weekly_capacity(doctors, doctor_clinic, _clinics(spark), users, sched, ["%test%", "%demo%"], ["%test%", "%abc%"]).collect()
     assert len(rows) == 1
     r = rows[0]
     assert (r.doctor_id, r.mon, r.tue, r.wed, r.thurs, r.week_slots) == (70, 5.0, 3.0, None, 0.0, 8.0)
 
 
-PAGE = (
-    "<html><body>"
-    '<div class="product-info txt-left">Thuốc Panadol giảm đau, hạ sốt\n                    \n\n\n\n'
-    "Bán chạy\n\n\n\n\nDạng bào chế:\n\nViên nén\n\n\n\nThành phần\n\nParacetamol</div>"
-    '<div class="product-info txt-left">Thuốc kem bôi Kem A\n                    \n\n\n'
-    "Mới\n\n\n\n\nThành phần\n\nKẽm</div>"
-    '<div class="other">ignored</div>'
-    "</body></html>"
-)
+# Made-up listing page.
+PAGE = """<html><body><div class="list"><div class='product-info hot'><h3 class="product-name"><a href="#">Thuốc Panadol 500mg giảm
+ đau</a></h3><p class="product-price"><b>12.000&#273;</b>&nbsp;/&nbsp;Hộp</p><span class="product-badge">Bán chạy</span>
+<div class="product-form"><b>Dạng bào chế:</b> Viên nén<br></div><div class="product-ingredient"><b>Thành phần:</b> Paracetamol</div></div>
+<!-- <div class="product-info"><h3 class="product-name">Gone</h3></div> -->
+<div class="product-info"><h3 class="product-name">Kem A</h3><span class="product-badge"></span></div><div class="other">ignored</div></div>"""
 
 
 def test_product_catalogue_from_cards(spark):
-    pages = spark.createDataFrame([("p1", PAGE), ("p2", None)], "page_id string, html string")
-    cards = catalogue.extract_cards(pages).collect()
-    assert [c.card_no for c in cards] == [0, 1]
-    got = {r.short_name: (r.badge, r.dosage_form, r.ingredient, r.price) for r in catalogue.product_catalogue(pages).collect()}
-    assert got == {"Panadol": ("Bán chạy", "Viên nén", "Paracetamol", None), "Kem A": ("Mới", "", "Kẽm", None)}
+    pages = spark.createDataFrame([("p1", PAGE), ("p2", PAGE), ("p3", None)], "page_id string, html string")
+    assert [c.card_no for c in catalogue.extract_cards(pages).where("page_id = 'p1'").collect()] == [0, 1]
+    got = [tuple(r) for r in catalogue.product_catalogue(pages).collect()]
+    assert got == [("Thuốc Panadol 500mg giảm đau", "Panadol 500mg", 13, "Bán chạy", "Viên nén", "Paracetamol", "12.000đ/Hộp"),
+                   ("Kem A", "Kem A", 5, None, None, None, None)]
 
 
 def test_column_helpers(spark):
