@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carebook import config as cfg
-from carebook.plans import booking, catalogue, feed, identity, kpis, ledger, models, quality, reports, shop
+from carebook.plans import booking, catalogue, feed, identity, kpis, ledger, models, providers, quality, reports, shop
 from carebook.session import materialize, reports_dir, run_dir, shared_dir
 from carebook.sources import sinks
 from carebook.sources.tables import SOURCE_TABLES, Tables
@@ -366,6 +366,20 @@ def product_catalogue(spark: SparkSession, root: str) -> DataFrame:
     return catalogue.product_catalogue(spark.read.parquet(f"{root}/product_pages.parquet"))
 
 
+def clinic_specialties(spark: SparkSession, root: str) -> DataFrame:
+    """One primary specialty per clinic: the first listed, where a clinic has several."""
+    listed = spark.read.parquet(f"{root}/clinic_specialty.parquet")
+    first = listed.where("is_primary = 1").groupBy("clinic_id").agg(F.min(F.struct("id", "specialty_id")).alias("first")) \
+        .select("clinic_id", "first.specialty_id", F.lit(1).alias("is_primary"))
+    names = listed.groupBy(F.col("specialty_id").alias("id")).agg(F.max("name_vi").alias("name_vi"), F.max("name_en").alias("name_en"))
+    return providers.clinic_specialties(_t(spark, root).clinics, first, names)
+
+
+def appointments_by_specialty(spark: SparkSession, root: str) -> DataFrame:
+    """Appointment facts with the primary specialty of their clinic."""
+    return providers.appointments_by_specialty(appointment_facts(spark, root), clinic_specialties(spark, root))
+
+
 # ----------------------------------------------------------------- quality
 
 def dangling_references(spark: SparkSession, root: str) -> DataFrame:
