@@ -200,7 +200,7 @@ FEE_RECEIVER_RULES: list[tuple[str, str]] = []
 # Weekday columns of a doctor's schedule row.
 SCHEDULE_DAYS = ["mon", "tue", "wed", "thurs", "fri", "sat", "sun"]
 # Doctor account types and their census labels.
-DOCTOR_TYPE_LABELS = {"non_user": "Non User", "Normal": "Staff", "standalone": "Standalone"}
+DOCTOR_TYPE_LABELS = {"non_user": "Non User", "normal": "Staff", "standalone": "Standalone"}
 
 # Product catalogue: kinds of product that a listing puts before the name.
 PRODUCT_KINDS = ["Thuốc nhỏ mắt", "Thuốc", "Viên uống", "Kem bôi"]

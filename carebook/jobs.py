@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carebook import config as cfg
-from carebook.plans import booking, catalogue, feed, identity, kpis, ledger, models, providers, quality, reports, shop
+from carebook.plans import booking, catalogue, feed, identity, kpis, ledger, models, providers, quality, reports, shop, shop_analysis
 from carebook.session import materialize, reports_dir, run_dir, shared_dir
 from carebook.sources import sinks
 from carebook.sources.tables import SOURCE_TABLES, Tables
@@ -163,6 +163,12 @@ def appointments_in_period(spark: SparkSession, root: str) -> DataFrame:
     return reports.appointments_in_period(_t(spark, root).appointments, BOOKING_REPORT_PRESET, REPORT_DATE)
 
 
+def clinic_response_times(spark: SparkSession, root: str) -> DataFrame:
+    """How fast each clinic answers the booking requests of a month."""
+    t = _t(spark, root)
+    return reports.clinic_response_times(t.appointments, t.event_logs, t.users)
+
+
 def clinic_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Bookings, patients and revenue per clinic and month from Actual ledger lines."""
     return reports.clinic_monthly_revenue(booking.booking_ledger(_t(spark, root)))
@@ -244,6 +250,31 @@ def unmapped_gender_names(spark: SparkSession, root: str) -> DataFrame:
     return reports.unmapped_gender_names(shop.shop_ledger(t), shop.shop_orders(t))
 
 
+def ledger_gender(spark: SparkSession, root: str) -> DataFrame:
+    """Gender of the customer of every sold shop order, from patients of the same name."""
+    t = _t(spark, root)
+    lines = shop.shop_ledger(t, ["billing_last_name", "billing_first_name"])
+    return shop_analysis.ledger_gender(lines, shop_analysis.known_genders(t.patients))
+
+
+def shop_payment_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Sold shop orders and their value per month and payment label."""
+    return shop_analysis.shop_payment_mix(shop.shop_ledger(_t(spark, root), ["payment_method"]))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that customers buy in the same order, with their lift."""
+    return shop_analysis.products_bought_together(shop.shop_ledger(_t(spark, root)))
+
+
+def product_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts of the last three months beside what was sold; those of the
+    three months to come are published as ``product_demand_ahead``."""
+    held_out, ahead = shop_analysis.demand_forecasts(product_monthly_sales(spark, root))
+    sinks.publish(ahead, reports_dir(spark), "product_demand_ahead")
+    return held_out
+
+
 def meta_duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every meta row whose entity and key repeat, for post and item meta."""
     t = _t(spark, root)
@@ -354,6 +385,16 @@ def followup_queue(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(queue_path)
 
 
+def order_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the status history of every shop order; the same documents give the same history."""
+    return sinks.publish(feed.order_status_history(_t(spark, root).order_documents), reports_dir(spark), "order_status_history")
+
+
+def order_source_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Orders missing or different in the shop database or the order feed."""
+    return feed.order_source_reconciliation(_t(spark, root))
+
+
 def order_shipping_lines(spark: SparkSession, root: str) -> DataFrame:
     """Orders with their shipping cost lines from the shop tables, keeping
     orders without any (the landed documents carry no shipping lines)."""
@@ -380,6 +421,48 @@ def appointments_by_specialty(spark: SparkSession, root: str) -> DataFrame:
     return providers.appointments_by_specialty(appointment_facts(spark, root), clinic_specialties(spark, root))
 
 
+def _people(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Doctors, clinic staff and the links between them and their clinics."""
+    people = spark.read.parquet(f"{root}/practitioners.parquet")
+    return (people.where("kind = 'doctor'"), people.where("kind = 'admin'").withColumn("type", F.lit("secretary")),
+            spark.read.parquet(f"{root}/practitioner_links.parquet"))
+
+
+def practitioner_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Clinic staff and owner doctors with the appointments they accepted and added."""
+    t = _t(spark, root)
+    doctors, admins, links = _people(spark, root)
+    return providers.practitioner_activity(
+        t.clinics, admins.select("id", "user_id", "display_name"),
+        links.where("kind = 'admin_clinic'").select("admin_id", "clinic_id", "role"),
+        doctors.select("id", "user_id", "display_name"),
+        links.where("kind = 'doctor_clinic'").select("doctor_id", "clinic_id", "role"), t.users, t.event_logs)
+
+
+def active_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Census of active managers, secretaries, doctors and clinics."""
+    t = _t(spark, root)
+    doctors, admins, links = _people(spark, root)
+    return providers.active_accounts(
+        doctors, admins.select("id", "user_id", "display_name", "type"),
+        links.where("kind = 'admin_clinic'").select("admin_id", "clinic_id", "status", "updated_at"),
+        links.where("kind = 'admin_doctor'").select("admin_id", "doctor_id", "status", "updated_at"),
+        t.clinics, t.users, links.where("kind = 'activation'").select("doctor_id", "clinic_id", "updated_at"))
+
+
+def weekly_capacity(spark: SparkSession, root: str) -> DataFrame:
+    """Bookable slots per weekday and week of each doctor at each clinic."""
+    t = _t(spark, root)
+    doctors, _, links = _people(spark, root)
+    return providers.weekly_capacity(
+        doctors, links.where("kind = 'doctor_clinic'").select("doctor_id", "clinic_id", "role"), t.clinics, t.users,
+        doctors.select(F.col("id").alias("doctor_id"), *cfg.SCHEDULE_DAYS), TEST_NAMES, TEST_NAMES)
+
+
+# Names of test and demo doctors and clinics, as LIKE patterns.
+TEST_NAMES = ["%test%", "%demo%"]
+
+
 # ----------------------------------------------------------------- quality
 
 def dangling_references(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carebook.functions import jsonf
+
 
 def pivot_eav(meta: DataFrame, entity: str, columns: dict[str, str], on_duplicate: str = "last",
               key: str = "meta_key", value: str = "meta_value", seq: str = "meta_id") -> DataFrame:
@@ -64,7 +66,7 @@ def flatten_struct(df: DataFrame, col: str, prefix: str, schema: str | None = No
 
 def explode_json_outer(df: DataFrame, col: str, element_schema: str, prefix: str) -> DataFrame:
     """JSON array text to one row per element, keeping parents with none."""
-    arr = F.try_variant_get(F.try_parse_json(F.col(col)), "$", f"array<{element_schema}>")
+    arr = F.try_variant_get(jsonf.parse(col), "$", f"array<{element_schema}>")
     tmp = df.select("*", F.posexplode_outer(arr).alias("__pos", "__el"))
     fields = tmp.schema["__el"].dataType.fieldNames()
     return tmp.select(*df.columns, F.col("__pos").alias(prefix + "pos"),
@@ -75,7 +77,7 @@ def sum_json_values(c: Column | str) -> Column:
     """Sum of the numeric leaf values of a JSON object (the first record if an
     array); one level of nested objects is flattened; NULL stays NULL."""
     text = F.col(c) if isinstance(c, str) else c
-    v = F.try_parse_json(text)
+    v = jsonf.parse(text)
     obj = F.coalesce(F.try_variant_get(v, "$[0]", "map<string,string>"),
                      F.try_variant_get(v, "$", "map<string,string>"))
     nested = F.transform(F.map_values(obj), lambda x: F.coalesce(

@@ -1,9 +1,9 @@
 """Provider reports: clinic specialties, practitioner activity, the account
 census and weekly capacity from schedules.
 
-They read provider tables (doctors, admins, their clinic memberships,
-specialties, schedules) that a deployment passes in as DataFrames; every
-report is a few joins and one grouped aggregate over the audit log.
+They take provider tables (doctors, admins, their clinic memberships,
+specialties, schedules) as DataFrames; every report is a few joins and at
+most one grouped aggregate over the audit log.
 Membership and specialty tables are small dimensions: Spark broadcasts
 them only when its measured size is under the broadcast threshold.
 """
@@ -85,14 +85,14 @@ def practitioner_activity(clinics: DataFrame, admins: DataFrame, admin_clinic: D
                                        "clinic_name", "staff_type")
 
 
-def _activations(event_logs: DataFrame, table: str) -> DataFrame:
-    """Latest activation date per entity of one table."""
-    return (event_logs.where((F.col("action") == "activated") & (F.col("table_name") == table))
-            .groupBy(F.col("data_id").alias("id")).agg(F.to_date(F.max("updated_at")).alias("activation_date")))
+def _activations(activations: DataFrame, key: str) -> DataFrame:
+    """Latest activation date of each doctor or clinic."""
+    return (activations.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("id"))
+            .agg(F.to_date(F.max("updated_at")).alias("activation_date")))
 
 
 def active_accounts(doctors: DataFrame, admins: DataFrame, admin_clinic: DataFrame, admin_doctor: DataFrame,
-                    clinics: DataFrame, users: DataFrame, event_logs: DataFrame,
+                    clinics: DataFrame, users: DataFrame, activations: DataFrame,
                     exceptions: DataFrame | None = None) -> DataFrame:
     """Census of active accounts in five branches, duplicates removed: managers,
     clinic secretaries, standalone doctors' secretaries, doctors and clinics,
@@ -101,12 +101,12 @@ def active_accounts(doctors: DataFrame, admins: DataFrame, admin_clinic: DataFra
     ``doctors``: id, user_id, display_name, status, type; ``admins``: id,
     user_id, display_name, type; ``admin_clinic``: admin_id, clinic_id,
     status, updated_at; ``admin_doctor``: admin_id, doctor_id, status,
-    updated_at.
+    updated_at; ``activations``: doctor_id or clinic_id, updated_at.
     """
     created = users.select(F.col("id").alias("user_id"), F.to_date("created_at").alias("create_date"))
     active_docs = exclude_listed(doctors.where(F.col("status") == "active"), exceptions, {"doctor": "id"})
     active_clinics = exclude_listed(clinics.where(F.col("status") == "active"), exceptions, {"clinic": "id"})
-    doc_act = _activations(event_logs, "doctors")
+    doc_act = _activations(activations, "doctor_id")
 
     def out(df, kind, id_suffix, table):
         return df.select(F.col("display_name").alias("name"), "id", F.lit(kind).alias("account_type") if isinstance(kind, str) else kind.alias("account_type"),
@@ -134,7 +134,7 @@ def active_accounts(doctors: DataFrame, admins: DataFrame, admin_clinic: DataFra
                 .select(F.col("admin_id").alias("id"), "display_name", "create_date",
                         F.to_date("updated_at").alias("activation_date")))
     standalone = out(solo_sec, "Secretary", F.lit("Secretary"), "nondoctor_standalone")
-    cl = (active_clinics.join(_activations(event_logs, "clinics"), "id", "left")
+    cl = (active_clinics.join(_activations(activations, "clinic_id"), "id", "left")
           .select("id", F.col("name").alias("display_name"), F.lit(None).cast("date").alias("create_date"),
                   "activation_date"))
     clinic_rows = out(cl, "Clinic", F.lit("clinic"), "clinic")
@@ -149,7 +149,8 @@ def weekly_capacity(doctors: DataFrame, doctor_clinic: DataFrame, clinics: DataF
     A weekday cell of ``schedules`` (doctor_id plus one JSON text column per
     day) counts the sum of its JSON leaf values (the first record of an
     array); an empty cell stays NULL and the week sums the days with NULL
-    as 0.  Doctors and clinics whose name matches one of the
+    as 0.  A doctor with several roles at a clinic has one row, as owner if
+    one of them is that.  Doctors and clinics whose name matches one of the
     given LIKE patterns (case ignored) are test entries and left out.
     """
     days = days or cfg.SCHEDULE_DAYS
@@ -160,7 +161,8 @@ def weekly_capacity(doctors: DataFrame, doctor_clinic: DataFrame, clinics: DataF
     c = clinics.select(F.col("id").alias("clinic_id"), F.col("name").alias("clinic_name"),
                        F.col("status").alias("clinic_status"))
     u = users.select(F.col("id").alias("user_id"), F.col("phone_number").alias("doctor_phone"))
-    x = (doctor_clinic.select("doctor_id", "clinic_id", F.col("role").alias("doctor_role")).join(d, "doctor_id")
+    members = doctor_clinic.groupBy("doctor_id", "clinic_id").agg(F.min("role").alias("doctor_role"))
+    x = (members.join(d, "doctor_id")
          .join(c, "clinic_id").join(u, "user_id", "left").join(schedules, "doctor_id", "left"))
     x = x.where(~F.coalesce(bad_doc, F.lit(False)) & ~F.coalesce(bad_clinic, F.lit(False)))
     slots = [sum_json_values(F.col(day)).alias(day) for day in days]

@@ -150,6 +150,29 @@ def status_event_mismatch(appointments: DataFrame, event_logs: DataFrame) -> Dat
         "appointment_id", "status", "event_id", "event_target", "later_by_time")
 
 
+def clinic_response_times(appointments: DataFrame, event_logs: DataFrame, users: DataFrame) -> DataFrame:
+    """How fast each clinic answers the booking requests of a month.
+
+    An answer is an approval or rejection by anyone but a patient; the
+    earliest counts, and one dated before its booking took no time."""
+    target = jsonf.text_field("data_changed", "$.status.changes")
+    answers = event_logs.where((F.col("table_name") == "appointments") & F.col("sub_action").contains("changed_status")
+                               & target.isin("approve", "reject")).select("data_id", "created_by", "updated_at")
+    patients = users.where(F.col("type").contains("patient")).select(F.col("id").alias("created_by"))
+    first = answers.join(patients, "created_by", "left_anti").groupBy(F.col("data_id").alias("id")).agg(
+        F.min("updated_at").alias("answered_at"))
+    waited = F.greatest(F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("answered_at")), F.lit(0))
+    a = materialize(appointments.join(first, "id", "left").select(
+        "id", "clinic_id", month_of("created_at").alias("month"),
+        F.when(F.col("answered_at").isNotNull(), waited).alias("waited")))
+    counts = a.groupBy("clinic_id", "month").agg(
+        F.count(F.lit(1)).alias("appointments"), F.count("waited").alias("answered"),
+        (F.count_if(F.col("waited") <= 24 * 3600 * 1000000) / F.count(F.lit(1))).alias("within_24h"))
+    median = exact_group_median(a.where("waited is not null"), ["clinic_id", "month"], "waited", "id", "median")
+    return counts.join(median, ["clinic_id", "month"], "left").select(
+        "clinic_id", "month", "appointments", "answered", (F.col("median") / 3.6e9).alias("median_hours"), "within_24h")
+
+
 def approx_distinct_patients(appointments: DataFrame) -> DataFrame:
     """Distinct patients and appointments per clinic and month.
 

@@ -77,11 +77,8 @@ def test_active_accounts_branches(spark):
                                          "admin_id bigint, clinic_id bigint, status string, updated_at timestamp_ntz")
     admin_doctor = spark.createDataFrame([(51, 70, "active", None)],
                                          "admin_id bigint, doctor_id bigint, status string, updated_at timestamp_ntz")
-    events = spark.createDataFrame([(1, 70, 1, D, "doctors", "activated", None, None),
-                                    (2, 1, 1, D, "clinics", "activated", None, None)],
-                                   "id bigint, data_id bigint, created_by bigint, updated_at timestamp_ntz, table_name string, "
-                                   "action string, sub_action string, data_changed string")
-    rows = providers.active_accounts(doctors, admins, admin_clinic, admin_doctor, _clinics(spark), users, events).collect()
+    activations = spark.createDataFrame([(70, None, D), (None, 1, D)], "doctor_id bigint, clinic_id bigint, updated_at timestamp_ntz")
+    rows = providers.active_accounts(doctors, admins, admin_clinic, admin_doctor, _clinics(spark), users, activations).collect()
     got = sorted((r.table_name, r.account_type, r.name, r.has_activation_date) for r in rows)
     assert got == [
         ("clinic", "Clinic", "Clinic A", "Yes"), ("clinic", "Clinic", "Clinic B", "No"),
