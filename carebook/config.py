@@ -17,6 +17,7 @@ GENDER_CODES = {1: "Male", 2: "Female", 3: "Other"}
 # in plans.booking; these are the literal labels).
 CONFIRMED = "Confirmed"
 UNCONFIRMED = "Unconfirmed"
+WAITING_STATUSES = ["request", "on-hold"]
 AUTO_REJECTED = "Auto rejected"
 PATIENT_CANCELLED_BEFORE = "Patient cancelled (before confirmed)"
 PATIENT_CANCELLED_AFTER = "Patient cancelled (after confirmed)"
@@ -136,8 +137,7 @@ PRODUCT_META_COLUMNS = {
     "total_sales": "total_sales",
 }
 
-# Order item meta keys dropped when, lower-cased, they contain one of these.
-ITEM_META_DROP_MARKS = ["-", "₫", "mặt hàng"]
+# Values of order items and their meta keys.
 ITEM_META_COLUMNS = {
     "product_id": "_product_id",
     "variation_id": "_variation_id",

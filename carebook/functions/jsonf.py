@@ -33,16 +33,6 @@ def text_field(c: Column | str, path: str, type_: str = "string") -> Column:
     return field(parse(c), path, type_)
 
 
-def is_json_null(v: Column) -> Column:
-    """True for the JSON literal null."""
-    return F.is_variant_null(v)
-
-
-def to_decimal(c: Column, type_: str = "decimal(18,2)") -> Column:
-    """Number or numeric text to decimal; unparseable gives NULL."""
-    return c.try_cast(type_)
-
-
 def first_memo(c: Column | str) -> Column:
     """First element when the text is a JSON array, else the text itself."""
     c = col_of(c)

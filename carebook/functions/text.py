@@ -17,12 +17,6 @@ def strip_ws(c: Column | str) -> Column:
     return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
 
 
-def blank_to_null(c: Column | str) -> Column:
-    """NULL for NULL, empty or whitespace-only text."""
-    c = col_of(c)
-    return F.when(strip_ws(c) == "", F.lit(None).cast("string")).otherwise(c)
-
-
 def contains_any(c: Column | str, words: list[str], lower: bool = True) -> Column:
     """True when the text holds any of ``words``; NULL text gives NULL."""
     c = col_of(c)
@@ -42,16 +36,6 @@ def matches_any(c: Column | str, patterns: list[str], lower: bool = True) -> Col
     return target.rlike("(?s)" + joined)
 
 
-def not_matching_keeps_null(c: Column | str, patterns: list[str]) -> Column:
-    """True unless the text matches; NULL text counts as not matching."""
-    return ~F.coalesce(matches_any(c, patterns), F.lit(False))
-
-
-def literal_regex(words: list[str]) -> list[str]:
-    """Escape plain words for use as regex alternatives."""
-    return [re.escape(w) for w in words]
-
-
 def concat_fields(cols: list[Column | str], sep: str = "", skip_nulls: bool = False) -> Column:
     """Join text parts: NULL if any part is NULL, or skip NULL parts."""
     parts = [col_of(c) for c in cols]

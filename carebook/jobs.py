@@ -82,9 +82,8 @@ def booking_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 def accounting_export(spark: SparkSession, root: str) -> DataFrame:
     """Accounting sheet, also exported as CSV with display labels, newest first."""
-    sheet = booking.accounting_export(_t(spark, root))
-    sinks.export_csv(sheet, run_dir(spark, "accounting_export"), labels=ACCOUNTING_LABELS,
-                     order_by=[F.col("appointment_id").desc()])
+    sheet = materialize(booking.accounting_export(_t(spark, root)))
+    sinks.export_csv(sheet, run_dir(spark, "accounting_export"), labels=ACCOUNTING_LABELS)
     return sheet
 
 
@@ -99,8 +98,13 @@ ACCOUNTING_LABELS = {
 
 
 def unconfirmed_appointments(spark: SparkSession, root: str) -> DataFrame:
-    """Bookings still waiting for confirmation, for staff follow-up."""
-    return reports.unconfirmed_appointments(booking.appointment_facts_by_appointment(_t(spark, root)))
+    """Bookings still waiting for confirmation, for staff follow-up.
+
+    Their own status tells, so only they are read, and no events."""
+    t = _t(spark, root)
+    waiting = t.with_table("appointments", t.appointments.where(F.col("status").isin(cfg.WAITING_STATUSES)))
+    return reports.unconfirmed_appointments(
+        booking.appointment_facts_by_appointment(waiting.with_table("event_logs", t.event_logs.where("false"))))
 
 
 def teleconsultations(spark: SparkSession, root: str) -> DataFrame:
@@ -352,7 +356,8 @@ def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
 
 def rfm_segments(spark: SparkSession, root: str) -> DataFrame:
     """Recency, frequency and monetary scores of shop customers as of the reporting date."""
-    return reports.rfm_segments(reports.customer_lifetime_value(_combined_lines(spark, root)), REPORT_DATE)
+    lines = ledger.shop_lines(shop.shop_ledger(_t(spark, root)))
+    return reports.rfm_segments(reports.customer_lifetime_value(lines), REPORT_DATE)
 
 
 # -------------------------------------------------------------------- feed
@@ -468,9 +473,9 @@ TEST_NAMES = ["%test%", "%demo%"]
 def dangling_references(spark: SparkSession, root: str) -> DataFrame:
     """Dangling-id counts per relation; the dangling rows go to quarantine tables."""
     t = _t(spark, root)
-    for name, rows in quality.dangling_quarantine(t).items():
-        sinks.publish(rows, reports_dir(spark) + "/quarantine", name.replace(".", "__"))
-    return quality.dangling_references(t)
+    dangling = {name: sinks.publish(rows, reports_dir(spark) + "/quarantine", name.replace(".", "__"), named=False)
+                for name, rows in quality.dangling_quarantine(t).items()}
+    return quality.dangling_references(t, dangling)
 
 
 def invoice_detail_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -478,7 +483,7 @@ def invoice_detail_validation(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     verdicts = sinks.publish(quality.invoice_detail_validation(t.invoices), reports_dir(spark), "invoice_detail_validation")
     bad = t.invoices.join(verdicts.where(F.col("verdict") != "ok").select(F.col("invoice_id").alias("id"), "verdict"), "id")
-    sinks.publish(bad, reports_dir(spark) + "/quarantine", "invoices")
+    sinks.publish(bad, reports_dir(spark) + "/quarantine", "invoices", named=False)
     return verdicts
 
 

@@ -7,12 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def conditional_sum(value: Column, cond: Column, zero_if_none: bool = False) -> Column:
-    """``SUM(IF(cond, value))``; NULL (or 0) when no row matches."""
-    s = F.sum(F.when(cond, value))
-    return F.coalesce(s, F.lit(0)) if zero_if_none else s
-
-
 def ordered_join(value: Column, order: Column, sep: str, cond: Column | None = None,
                  distinct: bool = False) -> Column:
     """Values joined by ``sep`` in ``order``; NULL values skipped; NULL when none.
@@ -28,11 +22,6 @@ def ordered_join(value: Column, order: Column, sep: str, cond: Column | None = N
     return F.when(F.size(ordered) > 0, F.array_join(ordered, sep))
 
 
-def representative(value: Column, order: Column) -> Column:
-    """A stable pick for a bare grouped column: the value at the lowest ``order``."""
-    return F.min_by(value, order)
-
-
 def first_non_null(df: DataFrame, keys: list[str], order_by: str, cols: list[str]) -> DataFrame:
     """First non-NULL value of each column per key, by ``order_by``."""
     return df.groupBy(*keys).agg(*[
@@ -44,8 +33,10 @@ def collapse_multivalued(df: DataFrame, key: str, cols: list[str], order_by: str
     """Pipe-join each column per key, positions aligned by ``order_by``."""
     rows = F.array_sort(F.collect_list(F.struct(F.col(order_by).alias("__o"), *[F.col(c) for c in cols])))
     out = df.groupBy(key).agg(rows.alias("__r"))
-    return out.select(key, *[F.array_join(F.transform("__r", lambda x, c=c: F.coalesce(x[c].cast("string"), F.lit(""))), sep).alias(c)
-                             for c in cols])
+
+    def text(c: str) -> Column:
+        return F.array_join(F.transform("__r", lambda x: F.coalesce(x[c].cast("string"), F.lit(""))), sep)
+    return out.select(key, *[text(c).alias(c) for c in cols])
 
 
 def month_of(ts: Column | str) -> Column:
@@ -68,11 +59,6 @@ def dense_months(monthly: DataFrame, month_col: str = "month", zeros: dict | Non
     return out
 
 
-def value_counts(df: DataFrame, col: str) -> DataFrame:
-    """Frequency table of a column; NULL is its own value."""
-    return df.groupBy(col).agg(F.count(F.lit(1)).alias("row_count"))
-
-
 def active_lag_counts(activity: DataFrame, key: str, month_col: str, lags: list[int]) -> DataFrame:
     """Per month: distinct active keys and, per lag k, those also active k months before.
 
@@ -119,9 +105,3 @@ def exact_group_median(df: DataFrame, keys: list[str], value: str, tie: str, nam
     lo = mids.join(pos_vals.withColumnRenamed("__pos", "__lo").withColumnRenamed("__v", "__vlo"), "__lo")
     both = lo.join(pos_vals.withColumnRenamed("__pos", "__hi").withColumnRenamed("__v", "__vhi"), "__hi")
     return both.select(*keys, ((F.col("__vlo").cast("double") + F.col("__vhi").cast("double")) / 2).alias(name))
-
-
-def last_activity(df: DataFrame, keys: list[str], ts: str, name: str = "last_active") -> DataFrame:
-    """Date of the latest ``ts`` per key, plus Yes/No for having any."""
-    return df.groupBy(*keys).agg(F.to_date(F.max(ts)).alias(name)).withColumn(
-        f"has_{name}", F.when(F.col(name).isNotNull(), F.lit("Yes")).otherwise(F.lit("No")))

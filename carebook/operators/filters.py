@@ -8,38 +8,12 @@ from pyspark.sql import functions as F
 from carebook.functions.text import col_of
 
 
-def project(df: DataFrame, spec: dict[str, Column | str | None], types: dict[str, str] | None = None) -> DataFrame:
-    """Select and rename columns; a ``None`` entry becomes a typed NULL placeholder."""
-    types = types or {}
-    cols = []
-    for name, src in spec.items():
-        if src is None:
-            cols.append(F.lit(None).cast(types.get(name, "string")).alias(name))
-        else:
-            cols.append(col_of(src).alias(name))
-    return df.select(*cols)
-
-
 def columns_through(df: DataFrame, last: str) -> DataFrame:
     """Keep columns up to and including ``last``."""
     cols = df.columns
     return df.select(*cols[: cols.index(last) + 1])
 
 
-def filter_regex(df: DataFrame, col: str, include: str | None = None, exclude: str | None = None) -> DataFrame:
-    """Unanchored, case-sensitive regex filter."""
-    if include is not None:
-        df = df.filter(F.col(col).rlike(include))
-    if exclude is not None:
-        df = df.filter(~F.col(col).rlike(exclude))
-    return df
-
-
-def drop_null_rows(df: DataFrame, subset: list[str]) -> DataFrame:
-    """Drop rows with a NULL in any listed column."""
-    return df.dropna(subset=subset)
-
-
 def drop_incomplete_columns(df: DataFrame) -> DataFrame:
     """Drop every column that holds at least one NULL (one aggregation pass)."""
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns]).first()

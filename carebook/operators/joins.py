@@ -6,16 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def enrich(fact: DataFrame, dims: list[tuple[DataFrame, object]]) -> DataFrame:
-    """A chain of left lookups.  Spark broadcasts dimensions whose measured
-    size is under ``spark.sql.autoBroadcastJoinThreshold`` and sort-merge
-    joins the rest."""
-    out = fact
-    for dim, on in dims:
-        out = out.join(dim, on, "left")
-    return out
-
-
 def flag_members(df: DataFrame, ids: DataFrame | None, key: str, flag: str, id_col: str = "id") -> DataFrame:
     """Boolean column: is ``key`` in the id set?  A missing set is empty."""
     if ids is None:
@@ -25,13 +15,6 @@ def flag_members(df: DataFrame, ids: DataFrame | None, key: str, flag: str, id_c
             .withColumn(flag, F.col("__member").isNotNull()).drop("__member"))
 
 
-def not_in(df: DataFrame, other: DataFrame, key: str, other_key: str | None = None) -> DataFrame:
-    """Rows whose key is not among the other table's non-null keys."""
-    other_key = other_key or key
-    o = other.select(F.col(other_key).alias("__k")).where(F.col("__k").isNotNull())
-    return df.join(o, df[key] == o["__k"], "left_anti")
-
-
 def exclude_listed(df: DataFrame, exceptions: DataFrame | None, cols_by_type: dict[str, str]) -> DataFrame:
     """Drop rows whose id is in a comma-separated exception list of its type.
 
@@ -89,24 +72,19 @@ def new_rows(candidates: DataFrame, existing: DataFrame | None, on: list[str]) -
     return candidates.join(keys, on, "left_anti")
 
 
-def patch_from_lookup(df: DataFrame, lookup: DataFrame, key: str, col: str, where: Column,
+def patch_from_lookup(df: DataFrame, lookup: DataFrame, key: str, col: str, where: Column, order_by: str,
                       on_miss: str = "null") -> DataFrame:
-    """Overwrite ``col`` from a de-duplicated lookup on rows matching ``where``.
+    """Overwrite ``col`` from a lookup on rows matching ``where``; a repeated
+    lookup key counts with its first value by ``order_by``.
 
     A lookup miss writes NULL (``on_miss='null'``) or keeps the value (``'keep'``).
     """
-    lk = lookup.groupBy(key).agg(F.first(col, ignorenulls=True).alias("__patch"))
+    lk = lookup.groupBy(key).agg(F.min_by(col, F.when(F.col(col).isNotNull(), F.col(order_by))).alias("__patch"))
     out = df.join(lk, key, "left")
     patched = F.col("__patch") if on_miss == "null" else F.coalesce(F.col("__patch"), F.col(col))
     return out.withColumn(col, F.when(where, patched).otherwise(F.col(col))).drop("__patch")
 
 
-def unmapped_worklist(df: DataFrame, mapping: DataFrame, key: str, where: Column | None = None) -> DataFrame:
-    """Distinct values that still need a manual label."""
-    src = df if where is None else df.where(where)
-    return src.select(key).where(F.col(key).isNotNull()).distinct().join(mapping.select(key), key, "left_anti")
-
-
 def apply_mapping(df: DataFrame, mapping: DataFrame, key: str, value: str) -> DataFrame:
     """Attach a hand-kept label by key.  Mapping rows with a blank key are
     dropped and a repeated key keeps its first value (smallest by value), so

@@ -8,42 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def union_all(*dfs: DataFrame) -> DataFrame:
-    """Positional bag union."""
-    return reduce(lambda a, b: a.union(b), dfs)
-
-
-def union_distinct(*dfs: DataFrame) -> DataFrame:
-    """Positional ``UNION`` (duplicates removed)."""
-    return union_all(*dfs).distinct()
-
-
 def union_aligned(*dfs: DataFrame) -> DataFrame:
     """Union by column name; a column one side lacks is NULL there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
-
-
-def common_keys(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
-    """Distinct keys present in both tables."""
-    return a.select(key).distinct().join(b.select(key), key, "left_semi")
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    return df.distinct()
-
-
-def sort_rows(df: DataFrame, keys: list[tuple[str, bool]], nulls_last: bool = True) -> DataFrame:
-    """Sort by (column, ascending) pairs; NULLs last (pandas-style) or first."""
-    cols = []
-    for c, asc in keys:
-        col = F.col(c)
-        if asc:
-            cols.append(col.asc_nulls_last() if nulls_last else col.asc_nulls_first())
-        else:
-            cols.append(col.desc_nulls_last() if nulls_last else col.desc_nulls_first())
-    return df.orderBy(*cols)
-
-
-def top_rows(df: DataFrame, order_by: list, n: int = 5) -> DataFrame:
-    """The first ``n`` rows in an order (a top-k: each task keeps its own n)."""
-    return df.orderBy(*order_by).limit(n)

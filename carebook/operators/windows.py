@@ -28,18 +28,6 @@ def dedupe(df: DataFrame, keys: list[str], order_by: list[str], keep: str = "fir
     return picked.select("__w.__row.*")
 
 
-def drop_ambiguous(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Remove every row of a key that occurs more than once."""
-    single = df.groupBy(*keys).count().where(F.col("count") == 1).drop("count")
-    return df.join(single, [df[k].eqNullSafe(single[k]) for k in keys], "left_semi")
-
-
-def duplicate_audit(df: DataFrame, keys: list[str]) -> DataFrame:
-    """All rows whose key repeats, with ``copies`` (rows sharing the key)."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-    return df.join(counts, keys, "inner")
-
-
 def first_row_flag(df: DataFrame, key: Column, order_by: list[str], flag: str,
                    null_key_first: bool = False) -> DataFrame:
     """``flag`` is true on the first row of each key by a total ``order_by``.
@@ -138,8 +126,8 @@ def sessionize(df: DataFrame, key: str, ts: str, tie: str, gap_seconds: int, nam
     indexed = with_row_index(df, [key, ts, tie], "__pos")
     prev = indexed.select((F.col("__pos") + 1).alias("__pos"), F.col(key).alias("__pkey"), F.col(ts).alias("__pts"))
     x = indexed.join(prev, "__pos", "left")
-    gap = F.timestamp_diff("SECOND", F.col("__pts"), F.col(ts))
-    start = (F.col("__pkey").isNull() | (F.col("__pkey") != F.col(key)) | (gap > gap_seconds)).cast("long")
+    gap = F.timestamp_diff("MICROSECOND", F.col("__pts"), F.col(ts))
+    start = (F.col("__pkey").isNull() | (F.col("__pkey") != F.col(key)) | (gap > gap_seconds * 1000000)).cast("long")
     x = x.withColumn("__start", start).drop("__pkey", "__pts")
     buckets = sorted_buckets(x, ["__pos"])
     summed = with_global_running_sum(buckets, "__start", "__cum")

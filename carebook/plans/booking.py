@@ -44,11 +44,11 @@ def request_status_expr(raw: Column, original: Column, has_event: Column, is_pat
     """Request status, first matching rule wins; a patient cancellation whose
     memo carries the auto-reject mark becomes Auto rejected."""
     reject = raw == "reject"
-    from_pending = original.isin("request", "on-hold")
+    from_pending = original.isin(cfg.WAITING_STATUSES)
     from_approved = original == "approve"
     status = (
         F.when(raw == "approve", F.lit(cfg.CONFIRMED))
-        .when(raw.isin("request", "on-hold"), F.lit(cfg.UNCONFIRMED))
+        .when(raw.isin(cfg.WAITING_STATUSES), F.lit(cfg.UNCONFIRMED))
         .when(reject & auto_rejected, F.lit(cfg.AUTO_REJECTED))
         .when(reject & has_event & from_pending,
               F.when(is_patient, F.lit(cfg.PATIENT_CANCELLED_BEFORE)).otherwise(F.lit(cfg.DOCTOR_REJECTED)))
@@ -458,6 +458,6 @@ def appointment_facts_by_appointment(t: Tables) -> DataFrame:
 
 def new_booking_customers(t: Tables) -> DataFrame:
     """Each booking flagged with whether it is the patient's first (smallest id)."""
-    facts = appointment_facts_by_appointment(t).select("appointment_id", "patient_id")
+    facts = t.appointments.where(real_bookings(t.appointments)).select(F.col("id").alias("appointment_id"), "patient_id")
     return first_row_flag(facts, F.col("patient_id"), ["appointment_id"], "is_new_customer").select(
         "appointment_id", "patient_id", "is_new_customer")

@@ -65,7 +65,7 @@ def monthly_kpis(ledger: DataFrame, warmup: int = 3, lags: tuple[int, int] = (1,
     zeros = {c: 0 for c in ["paying_users", "orders", "active_doctors", "active_clinics", "repeat_orders",
                             "repeat_users", f"retained_{lags[0]}", f"retained_{lags[1]}"]}
     zeros["revenue"] = 0
-    dense = dense_months(monthly, "month", zeros)
+    dense = dense_months(materialize(monthly), "month", zeros)
     first = dense.agg(F.min("month").alias("__m0")).withColumn("__one", F.lit(1))
     dense = (dense.withColumn("__one", F.lit(1)).join(F.broadcast(first), "__one")
              .withColumn("__age", F.months_between("month", "__m0").cast("int")).drop("__one", "__m0"))
@@ -107,7 +107,7 @@ def segment_kpis(ledger: DataFrame, report_type: str, measure: str, checkpoint_i
     prev = active_lag_counts(act, "customer_id", "month", [1]).drop("active")
     anyb = active_before_counts(act, "customer_id", "month")
     monthly = base.join(prev, "month", "left").join(anyb, "month", "left")
-    dense = dense_months(monthly, "month", {"customers": 0, name: 0, "retained_1": 0, "returning_any": 0})
+    dense = dense_months(materialize(monthly), "month", {"customers": 0, name: 0, "retained_1": 0, "returning_any": 0})
     return dense.select(
         "month", "customers", name, _ratio(name, "customers").alias(f"{name}_per_customer"),
         _ratio("retained_1", "customers").alias("returning_prev_month"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from carebook.functions.phones import phone_key
 from carebook.operators.sets import union_aligned
 from carebook.operators.windows import first_row_flag
+from carebook.session import materialize
 
 COMBINED_COLUMNS = [
     "order_id", "line_key", "source", "customer_id", "create_date", "type_report", "clinic_id", "doctor_id",
@@ -53,9 +54,10 @@ def combined_ledger(booking: DataFrame, shop: DataFrame) -> DataFrame:
     customer per source) the first line has ``new_user`` 1 and every later
     line ``repeat_user`` 1, so a first order with two lines has one repeat
     line.  The flag is found with a grouped ``min`` and a join back, which
-    tolerates a customer key that holds a large share of all lines.
+    tolerates a customer key that holds a large share of all lines.  The
+    lines are written once for both.
     """
-    lines = union_aligned(booking_lines(booking), shop_lines(shop))
+    lines = materialize(union_aligned(booking_lines(booking), shop_lines(shop)))
     group = F.coalesce(F.col("customer_id"), F.concat(F.lit("\u0000"), F.col("source")))
     flagged = first_row_flag(lines, group, LINE_ORDER, "__first")
     return flagged.select(

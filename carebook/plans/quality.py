@@ -34,20 +34,18 @@ def dangling_rows(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> Data
     return child.where(F.col(fk).isNotNull()).join(keys, F.col(fk) == keys["__pk"], "left_anti")
 
 
-def dangling_references(t: Tables) -> DataFrame:
+def dangling_references(t: Tables, dangling: dict[str, DataFrame]) -> DataFrame:
     """Per relation: child rows with an id, those without a parent, and the
-    distinct missing ids; one left join to the parent keys and one aggregate
-    per relation."""
+    distinct missing ids, counted from the rows of ``dangling_quarantine``."""
     parts = []
-    for name, child, fk, parent, pk in relations(t):
-        keys = parent.select(F.col(pk).alias("__pk"), F.lit(True).alias("__found")).distinct()
-        ids = child.select(F.col(fk).alias("__fk")).where(F.col("__fk").isNotNull())
-        x = ids.join(keys, ids["__fk"] == keys["__pk"], "left")
-        missing = F.col("__found").isNull()
-        parts.append(x.agg(F.count(F.lit(1)).alias("rows"), F.count_if(missing).alias("dangling"),
-                           F.count_distinct(F.when(missing, F.col("__fk"))).alias("distinct_missing"))
-                     .select(F.lit(name).alias("relation"), "rows", "dangling", "distinct_missing"))
-    return reduce(DataFrame.unionByName, parts)
+    for name, child, fk, _, _ in relations(t):
+        none = F.lit(0).cast("bigint")
+        parts.append(child.agg(F.count(fk).alias("rows"), none.alias("dangling"), none.alias("distinct_missing"))
+                     .withColumn("relation", F.lit(name)))
+        parts.append(dangling[name].agg(none.alias("rows"), F.count(F.lit(1)).alias("dangling"),
+                                        F.count_distinct(fk).alias("distinct_missing")).withColumn("relation", F.lit(name)))
+    counts = ["rows", "dangling", "distinct_missing"]
+    return reduce(DataFrame.unionByName, parts).groupBy("relation").agg(*[F.sum(c).alias(c) for c in counts])
 
 
 def dangling_quarantine(t: Tables) -> dict[str, DataFrame]:

@@ -26,8 +26,8 @@ def _amount(c: Column) -> Column:
 
 
 def _int_id(c: Column) -> Column:
-    """Text id to bigint, accepting forms like '12' and '12.0'."""
-    return c.try_cast("decimal(38,0)").try_cast("bigint")
+    """Text id to bigint, accepting forms like '12' and '12.0'; '12.5' is no id."""
+    return F.when(c.rlike(r"^\s*[0-9]+(\.0*)?\s*$"), c.try_cast("decimal(38,0)").try_cast("bigint"))
 
 
 def _starts_any(c: Column, prefixes: list[str]) -> Column:
@@ -88,12 +88,13 @@ def product_meta_conflicts(t: Tables) -> DataFrame:
 
 # ---------------------------------------------------------------- order items
 
-def item_values(t: Tables) -> DataFrame:
-    """Order items with their pivoted item meta (lowest meta_id wins a repeat)."""
-    meta = t.wp_woocommerce_order_itemmeta.where(
-        ~contains_any(F.col("meta_key"), cfg.ITEM_META_DROP_MARKS, lower=True))
-    wide = pivot_eav(meta, "order_item_id", cfg.ITEM_META_COLUMNS, on_duplicate="first")
-    return t.wp_woocommerce_order_items.join(wide, "order_item_id", "left")
+def item_values(t: Tables, kinds: list[str], names: list[str]) -> DataFrame:
+    """Order items of some kinds with the named values of their item meta
+    (lowest meta_id wins a repeat); only the meta rows of those keys are read."""
+    columns = {n: cfg.ITEM_META_COLUMNS[n] for n in names}
+    meta = t.wp_woocommerce_order_itemmeta.where(F.col("meta_key").isin(*columns.values()))
+    wide = pivot_eav(meta, "order_item_id", columns, on_duplicate="first")
+    return t.wp_woocommerce_order_items.where(F.col("order_item_type").isin(*kinds)).join(wide, "order_item_id", "left")
 
 
 def shop_order_items(t: Tables) -> DataFrame:
@@ -104,14 +105,13 @@ def shop_order_items(t: Tables) -> DataFrame:
     Order-level values come from one grouped aggregate per order, then one
     join back to the lines.
     """
-    it = item_values(t)
     typ = F.col("order_item_type")
-    per_order = it.groupBy("order_id").agg(
+    per_order = item_values(t, ["shipping", "fee", "coupon"], ["cost", "total_tax", "nurse_fee_amount"]).groupBy("order_id").agg(
         F.sum(F.when(typ == "shipping", _amount(F.col("cost")))).cast(MONEY).alias("shipping_cost"),
         F.sum(F.when(typ == "shipping", _amount(F.col("total_tax")))).cast(MONEY).alias("shipping_tax"),
         F.sum(F.when(typ == "fee", _amount(F.col("nurse_fee_amount")))).cast(MONEY).alias("nurse_fee"),
         F.collect_set(F.when(typ == "coupon", F.col("order_item_name"))).alias("__coupons"))
-    lines = it.where(typ == "line_item").select(
+    lines = item_values(t, ["line_item"], ["product_id", "variation_id", "qty", "line_subtotal", "line_total", "total_tax"]).select(
         "order_id", "order_item_id", F.col("order_item_name").alias("item_name"),
         _int_id(F.col("product_id")).alias("product_id"), _int_id(F.col("variation_id")).alias("variation_id"),
         _amount(F.col("qty")).alias("qty"), _amount(F.col("line_subtotal")).alias("line_subtotal"),
@@ -129,6 +129,11 @@ def shop_coupons(t: Tables) -> DataFrame:
     """Terms of published coupons keyed by code: discount rate for percent
     coupons, fixed amount for fixed-cart coupons.  A meta key given more than
     once for a coupon is dropped entirely."""
+    return dated_coupons(t).drop("post_date")
+
+
+def dated_coupons(t: Tables) -> DataFrame:
+    """The terms of ``shop_coupons`` with the date of each coupon post."""
     posts = t.wp_posts.where((F.col("post_type") == "shop_coupon") & (F.col("post_status") == "publish"))
     meta = t.wp_postmeta.where(~_starts_any(F.col("meta_key"), cfg.COUPON_META_DROP_PREFIXES))
     meta = meta.where(F.col("meta_key").isin("discount_type", "coupon_amount"))
@@ -140,7 +145,7 @@ def shop_coupons(t: Tables) -> DataFrame:
         F.col("ID").alias("coupon_id"), F.col("post_title").alias("coupon_code"), "discount_type",
         amount.alias("coupon_amount"),
         F.when(F.col("discount_type") == "percent", amount / 100).otherwise(F.lit(0)).cast("decimal(9,4)").alias("discount_rate"),
-        F.when(F.col("discount_type") == "fixed_cart", amount).otherwise(F.lit(0)).cast(MONEY).alias("fixed_amount"))
+        F.when(F.col("discount_type") == "fixed_cart", amount).otherwise(F.lit(0)).cast(MONEY).alias("fixed_amount"), "post_date")
 
 
 # --------------------------------------------------------------------- ledger
@@ -176,10 +181,7 @@ def coupon_terms_by_code(t: Tables) -> DataFrame:
     """One set of coupon terms per code, as the shop resolves a typed code:
     the newest published coupon post with that exact title (latest post date,
     then highest id).  Several coupon posts can carry the same code."""
-    coupons = shop_coupons(t)
-    posts = t.wp_posts.select(F.col("ID").alias("coupon_id"), "post_date")
-    ranked = coupons.join(posts, "coupon_id", "left").where(F.col("coupon_code").isNotNull())
-    picked = ranked.groupBy("coupon_code").agg(
+    picked = dated_coupons(t).where(F.col("coupon_code").isNotNull()).groupBy("coupon_code").agg(
         F.max(F.struct("post_date", "coupon_id", "discount_rate", "fixed_amount")).alias("__c"))
     return picked.select("coupon_code", F.col("__c.discount_rate").alias("discount_rate"),
                          F.col("__c.fixed_amount").alias("fixed_amount"))
@@ -245,7 +247,7 @@ def order_shipping_lines(t: Tables) -> DataFrame:
     an order without shipping lines keeps one row with NULL line fields."""
     orders = t.wp_posts.where(F.col("post_type") == "shop_order").select(
         F.col("ID").alias("order_id"), F.col("post_date").alias("created_at"), F.col("post_status").alias("status"))
-    it = item_values(t).where(F.col("order_item_type") == "shipping").select(
+    it = item_values(t, ["shipping"], ["method_id", "cost", "total_tax"]).select(
         "order_id", F.col("order_item_id").alias("shipping_item_id"), F.col("order_item_name").alias("shipping_name"),
         "method_id", _amount(F.col("cost")).alias("cost"), _amount(F.col("total_tax")).alias("total_tax"))
     return orders.join(it, "order_id", "left")

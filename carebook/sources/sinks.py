@@ -26,13 +26,18 @@ def _new_version(target: str, name: str) -> str:
     return f"{target}/{name}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def publish(df: DataFrame, target: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
+DATABASE = "carebook"
+
+
+def publish(df: DataFrame, target: str, name: str, partition_by: list[str] | None = None, named: bool = True) -> DataFrame:
     """Replace the report ``name`` under ``target`` and leave sibling reports alone.
 
     Each publish writes a new version folder; readers take the newest version
     whose write completed (it holds ``_SUCCESS``).  A failed write therefore
-    leaves the previous version current.  Returns the published table read
-    back, which also cuts the lineage for later jobs.
+    leaves the previous version current.  Unless ``named`` is False, the
+    catalog view ``carebook.<name>`` then shows the new version, so that SQL
+    and ``spark.table`` find the report by its name.  Returns the published
+    table read back, which also cuts the lineage for later jobs.
     """
     spark = df.sparkSession
     version = _new_version(target, name)
@@ -40,6 +45,9 @@ def publish(df: DataFrame, target: str, name: str, partition_by: list[str] | Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version)
+    if named:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE}")
+        spark.sql(f"CREATE OR REPLACE VIEW {DATABASE}.`{name}` AS SELECT * FROM parquet.`{version}`")
     return spark.read.parquet(version)
 
 
@@ -94,5 +102,5 @@ def snapshot(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
     """Stage full copies of source tables under ``root`` and return them read back."""
     out = {}
     for name, df in tables.items():
-        out[name] = publish(df, root, name)
+        out[name] = publish(df, root, name, named=False)
     return out

@@ -26,6 +26,8 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
                  overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
+        # A JSON object that repeats a key is valid; its last value counts.
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
         self.root = root.rstrip("/")
         self.fmt = fmt
         self._cache: dict[str, DataFrame] = dict(overrides or {})

@@ -114,12 +114,12 @@ def stream_location(spark: SparkSession, name: str, source: str) -> tuple[str, s
 # ---------------------------------------------------------------- the feeds
 
 def order_state_updates(docs: DataFrame) -> DataFrame:
-    """Per order id, the document with the greatest date_modified (whole
-    documents compared on ties)."""
-    others = [c for c in docs.columns if c not in ("id", "date_modified")]
-    return docs.groupBy("id").agg(F.max(F.struct("date_modified", *others)).alias("doc")).select(
-        "id", F.col("doc.status").alias("status"), F.col("doc.date_modified").alias("date_modified"),
-        F.col("doc.total").alias("total"), F.size("doc.line_items").cast("int").alias("line_count"))
+    """Per order id, the state of the document with the greatest date_modified.
+
+    Only the columns of the state are kept between batches."""
+    state = F.struct("date_modified", "status", "total", F.size("line_items").cast("int").alias("line_count"))
+    return docs.groupBy("id").agg(F.max(state).alias("doc")).select(
+        "id", "doc.status", "doc.date_modified", "doc.total", "doc.line_count")
 
 
 def status_event_updates(events: DataFrame) -> DataFrame:

@@ -62,6 +62,17 @@ def test_publish_replaces_one_report(spark):
     assert sinks.read_published(spark, target, "a").count() == 7
     assert sinks.read_published(spark, target, "b").count() == 5
     assert sinks.read_published(spark, target, "missing") is None
+    assert spark.table("carebook.a").count() == 7 and spark.table("carebook.b").count() == 5
+
+
+def test_failed_publish_keeps_the_report(spark):
+    target = tempfile.mkdtemp(prefix="publish-")
+    sinks.publish(spark.range(3), target, "kept")
+    with pytest.raises(Exception, match="stopped half way"):
+        sinks.publish(spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("stopped half way"))).alias("id")),
+                      target, "kept")
+    assert sinks.read_published(spark, target, "kept").count() == 3
+    assert spark.table("carebook.kept").count() == 3
 
 
 def test_followup_rerun_appends_nothing(spark, tiny):
