@@ -53,7 +53,7 @@ def no_show_risk(appointments: DataFrame, patients: DataFrame, cutoff: dt.date =
     feats = no_show_features(appointments, patients)
     train = feats.where((F.col("created_at") < F.lit(cutoff)) & F.col("label").isNotNull())
     score = feats.where(F.col("created_at") >= F.lit(cutoff))
-    stages = [StringIndexer(inputCol=c, outputCol=c + "_i", handleInvalid="keep") for c in CATEGORICAL]
+    stages = [StringIndexer(inputCols=CATEGORICAL, outputCols=[c + "_i" for c in CATEGORICAL], handleInvalid="keep")]
     stages.append(OneHotEncoder(inputCols=[c + "_i" for c in CATEGORICAL], outputCols=[c + "_v" for c in CATEGORICAL],
                                 handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[c + "_v" for c in CATEGORICAL] + NUMERIC, outputCol="features"))
