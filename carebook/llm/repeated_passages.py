@@ -18,6 +18,10 @@ else, in the same text or another.  Strings are judged on the input.
 
 Long strings are compared by a 64-bit hash of all their bytes besides that of
 their leading bytes.
+
+Passages can be measured in words instead.  Each word then stands as a code of
+six bytes, the same wherever it occurs, and the steps above run on the codes;
+only strings that start with a whole word count.
 """
 
 from __future__ import annotations
@@ -31,12 +35,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carebook.llm.anchors import anchor_runs, digest, grams, multikey_order
-from carebook.llm.text_batches import key_groups, slices, text_bytes
+from carebook.llm.text_batches import from_bytes, key_groups, mix, slices, split_words, text_bytes
 from carebook.session import stored
 
 LENGTH = 400
 #: Leading bytes by which anchor suffixes are matched.
 LEAD = 64
+#: Bytes of a word's code.
+WORD_BYTES = 6
 #: Runs with one beginning that a block holds, and sampled suffixes per range.
 BLOCK_RUNS, SAMPLES_PER_RANGE = 5_000, 100
 _IDS = ["row_id", "row_hash"]
@@ -46,12 +52,27 @@ def _int64(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).astype(np.int64))
 
 
-def _find_runs(length: int, lead: int):
+def symbols(texts: pa.Array, unit: int) -> tuple[np.ndarray, np.ndarray]:
+    """What passages are looked for in, and where each text begins and ends in it: bytes, or words as codes of `unit` bytes."""
+    if unit == 1:
+        return text_bytes(texts)
+    words = split_words(texts)
+    codes = mix(words.hashes()).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :unit]
+    return codes[words.codes].ravel(), np.append(0, np.cumsum(words.per_row())).astype(np.int64) * unit
+
+
+def word_starts(text: np.ndarray) -> np.ndarray:
+    """The byte at which each word of a text begins, and the text's end."""
+    space = (text == 32) | ((text >= 9) & (text <= 13))
+    return np.append(np.flatnonzero(~space & np.append(True, space[:-1])) if len(text) else space.astype(np.int64), len(text))
+
+
+def _find_runs(length: int, lead: int, unit: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in slices(batch, "text"):
                 ids = [part.column(part.schema.get_field_index(n)) for n in _IDS]
-                for text, first, last, anchor, key, inner in anchor_runs(*text_bytes(texts), length, lead):
+                for text, first, last, anchor, key, inner in anchor_runs(*symbols(texts, unit), length, lead):
                     yield pa.RecordBatch.from_arrays(
                         [*(i.take(pa.array(text)) for i in ids), *map(_int64, (key, inner, first, last, anchor))],
                         [*_IDS, "suffix", "inner", "first", "last", "anchor"])
@@ -67,7 +88,7 @@ def covered(starts: np.ndarray, stops: np.ndarray, length: int) -> tuple[np.ndar
     return starts[new], ends[np.append(new[1:], len(starts)) - 1] if len(starts) else ends
 
 
-def _cut(length: int, keep_text: bool):
+def _cut(length: int, unit: int, keep_text: bool):
     """Removes the repeated strings of each row; rows with undecided runs come back whole, to be cut later."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +104,11 @@ def _cut(length: int, keep_text: bool):
                         values = (len(text), None, None, None, text.tobytes())
                     else:
                         pairs = np.array([(r["first"], r["last"]) for r in row or ()], dtype=np.int64).reshape(-1, 2)
-                        starts, stops = covered(pairs[:, 0], pairs[:, 1], length)
+                        first, last = -(-pairs[:, 0] // unit), pairs[:, 1] // unit
+                        starts, stops = covered(first[first <= last], last[first <= last], length // unit)
+                        if unit > 1 and len(starts):
+                            places = word_starts(text)
+                            starts, stops = places[starts], places[stops]
                         gone = np.zeros(len(text) + 1, dtype=np.int8)
                         gone[starts], gone[stops] = 1, -1
                         kept = text[np.cumsum(gone[:-1]) == 0].tobytes() if len(starts) else text.tobytes()
@@ -99,7 +124,7 @@ def _cut(length: int, keep_text: bool):
     return run
 
 
-def _emit(length: int, splitters: list[int]):
+def _emit(length: int, unit: int, splitters: list[int]):
     """The undecided runs of each text with their bytes and the range their anchor suffix falls in."""
     bounds = np.array(splitters, dtype=np.int64)
 
@@ -108,6 +133,8 @@ def _emit(length: int, splitters: list[int]):
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1)
                 text = row.column(row.schema.get_field_index("kept"))[0].as_py()
+                if unit > 1:
+                    text = symbols(from_bytes(np.frombuffer(text, dtype=np.uint8), np.array([0, len(text)])), unit)[0].tobytes()
                 runs = row.column(row.schema.get_field_index("undecided")).flatten()
                 first, last, suffix = (runs.field(n).to_numpy() for n in ("first", "last", "suffix"))
                 ids = [row.column(row.schema.get_field_index(n)).take(pa.array(np.zeros(len(runs), dtype=np.int64))) for n in _IDS]
@@ -156,7 +183,7 @@ def _listed(rows: DataFrame, name: str, fields: list[str], where: Column | None
     return F.collect_list(item if where is None else F.when(where, item)).alias(name)
 
 
-def without_repeated_passages(docs: DataFrame, length: int = LENGTH, lead: int = LEAD, keep_text: bool = True) -> DataFrame:
+def without_repeated_passages(docs: DataFrame, length: int = LENGTH, lead: int = LEAD, keep_text: bool = True, in_words: bool = False) -> DataFrame:
     """Documents without the strings of ``length`` bytes that also start elsewhere.
 
     ``docs`` has ``doc_id`` (bigint) and ``text``; other columns are ignored.
@@ -166,13 +193,19 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH, lead: int =
     Rows may share a ``doc_id`` or have none: they are told apart by their
     texts, and equal rows are copies of each other, so both lose their long
     passages.  ``row_id`` and ``row_hash`` identify a row for joins.
+
+    With ``in_words``, ``length`` and ``lead`` count words between ASCII white
+    space.  The white space may differ; a removed passage takes along what
+    follows it up to the next word.
     """
+    least, unit = (2 * length - 1, WORD_BYTES) if in_words else (length, 1)
+    length, lead = length * unit, lead * unit
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")) \
         .select("doc_id", F.coalesce("doc_id", F.xxhash64("text")).alias("row_id"), F.hash("text").alias("row_hash"), "text")
     ids = "row_id long, row_hash int"
-    found = docs.where(F.octet_length("text") >= length).select(*_IDS, "text")
-    runs = stored(found.mapInArrow(_find_runs(length, lead), f"{ids}, suffix long, inner long, first long, last long, anchor long"), "runs")
+    found = docs.where(F.octet_length("text") >= least).select(*_IDS, "text")
+    runs = stored(found.mapInArrow(_find_runs(length, lead, unit), f"{ids}, suffix long, inner long, first long, last long, anchor long"), "runs")
 
     alike = runs.groupBy("suffix").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("suffix")
     shared = runs.join(alike, "suffix")
@@ -189,7 +222,7 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH, lead: int =
 
     lists = "repeated array<struct<first:long,last:long>>, undecided array<struct<first:long,last:long,anchor:long,suffix:long,blocks:long>>"
     result = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
-    cut = stored(docs.join(per_row.distinct(), _IDS, "left").mapInArrow(_cut(length, keep_text), f"doc_id long, {ids}, {lists}, {result}"), "cut")
+    cut = stored(docs.join(per_row.distinct(), _IDS, "left").mapInArrow(_cut(length, unit, keep_text), f"doc_id long, {ids}, {lists}, {result}"), "cut")
     waiting = cut.where("undecided is not null")
 
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -197,7 +230,7 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH, lead: int =
     suffixes = per_row.select(F.explode("undecided.suffix").alias("suffix"))
     splitters = suffixes.agg(F.percentile_approx("suffix", quantiles, SAMPLES_PER_RANGE * ranges)).first()[0] if quantiles else []
     compared = stored(
-        waiting.mapInArrow(_emit(length, splitters or []), f"{ids}, suffix long, blocks long, first long, last long, anchor long, range long, strings binary")
+        waiting.mapInArrow(_emit(length, unit, splitters or []), f"{ids}, suffix long, blocks long, first long, last long, anchor long, range long, strings binary")
         .withColumn("block", F.pmod(F.xxhash64(*_IDS, "first"), F.col("blocks")))
         .repartition(ranges, "range", "block").sortWithinPartitions("suffix", "block")
         .mapInArrow(_compare(length), f"{ids}, first long, last long, suffix long, whole long"), "compared")
@@ -210,7 +243,7 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH, lead: int =
     late = waiting.select("doc_id", *_IDS, "repeated", F.col("kept").cast("string").alias("text")).join(more, _IDS, "left") \
         .select("doc_id", *_IDS, "text", F.concat("repeated", F.coalesce("more", F.array())).alias("repeated"),
                 F.lit(None).cast(lists.partition("undecided ")[2]).alias("undecided")) \
-        .mapInArrow(_cut(length, keep_text), f"doc_id long, {ids}, {lists}, {result}")
+        .mapInArrow(_cut(length, unit, keep_text), f"doc_id long, {ids}, {lists}, {result}")
     return cut.where("undecided is null").unionByName(late).drop("repeated", "undecided")
 
 

@@ -22,6 +22,9 @@ from carebook.llm.repeated_passages import without_repeated_passages
 from carebook.llm.toxicity import with_toxicity
 from carebook.session import stored
 
+#: Words of the shortest repeated passage that goes, and leading words by which passages are matched.
+PASSAGE_WORDS, PASSAGE_LEAD = 51, 8
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are likelier harmless than toxic, judged by the extract's labels."""
@@ -51,14 +54,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that stand elsewhere too; ``n_chars`` is the length of what is left.
+    """Documents without the passages of over 50 words that stand elsewhere too; ``n_chars`` is the length of what is left.
 
     Every document stays, if only with an empty text; a null text stays null.
-    A character that a removed passage cuts in two goes with it.
     """
-    cut = without_repeated_passages(docs).where("n_removed > 0").dropDuplicates(["row_id", "row_hash"]) \
-        .select(F.col("row_id").alias("cut_id"), F.col("row_hash").alias("cut_hash"),
-                F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")).alias("cut_text"))
+    cut = without_repeated_passages(docs, PASSAGE_WORDS, PASSAGE_LEAD, in_words=True).where("n_removed > 0").dropDuplicates(["row_id", "row_hash"]) \
+        .select(F.col("row_id").alias("cut_id"), F.col("row_hash").alias("cut_hash"), F.col("kept").cast("string").alias("cut_text"))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     joined = docs.join(stored(cut, "cut-texts"), (F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64(text)) == F.col("cut_id"))
                        & (F.hash(text) == F.col("cut_hash")), "left")

@@ -21,11 +21,24 @@ def test_stages_in_order(spark, small):
     assert set(ids[1]) <= set(ids[0]) and len(ids[1]) > 0.8 * len(ids[0])
     assert set(ids[2]) == {r.doc_id for r in groups if r.kept} and set(ids[2].values()) == {1}
     assert ids[3] == ids[2] and set(ids[4]) == set(ids[3]) and max(ids[4].values()) == 2 and set(ids[5]) == set(ids[4])
-    kept = {r.doc_id: bytes(r.kept).decode(errors="ignore") for r in without_repeated_passages(left[2]).collect()}
+    kept = {r.doc_id: bytes(r.kept).decode() for r in without_repeated_passages(left[2], 51, 8, in_words=True).collect()}
     assert {r.doc_id: r.text for r in left[3].collect()} == kept
     assert all(r.n_chars == len(r.text) for r in left[3].collect())
 
 
+def words(name, n):
+    """Invented text of n different short words."""
+    return " ".join(f"{name}{i}" for i in range(n))
+
+
+def test_passages_of_over_50_words_go(spark, small):
+    long, short = words("p", 51), words("q", 50)
+    texts = [f"{words('a', 60)} {long} {words('b', 60)}", f"{words('c', 60)}\n{long}\n{words('d', 60)}", f"{words('e', 60)} {short} end", f"{words('f', 60)} {short} stop"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in cp.drop_repeated_passages(spark, docs, small).collect()}
+    assert got == {0: f"{words('a', 60)} {words('b', 60)}", 1: f"{words('c', 60)}\n{words('d', 60)}", 2: texts[2], 3: texts[3]}
+
+
 def test_odd_rows_go_through_every_stage(spark, small):
     text = " ".join(f"word{i}" for i in range(200))
     rows = [(1, text, None, "a", 5, 0.9, "x"), (1, text, None, "a", 5, 0.9, "x"), (None, None, None, None, None, None, None), (None, "no id", "en", "a", 5, 1.0, "y"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -50,6 +51,27 @@ def test_matches_all_strings(spark, monkeypatch, block):
     assert got == dict(enumerate(brute(texts, 50)))
 
 
+def brute_words(texts, length):
+    split = [re.findall(rb"[^\t-\r ]+[\t-\r ]*", (t or "").encode()) for t in texts]
+    plain = [[w.split()[0] for w in s] for s in split]
+    seen = Counter(tuple(p[i:i + length]) for p in plain for i in range(len(p) - length + 1))
+    out = []
+    for t, s, p in zip(texts, split, plain):
+        gone = {i + k for i in range(len(p) - length + 1) if seen[tuple(p[i:i + length])] > 1 for k in range(length)}
+        lead = (t or "").encode()[:len((t or "").encode()) - sum(map(len, s))]
+        out.append(lead + b"".join(w for i, w in enumerate(s) if i not in gone))
+    return out
+
+
+@pytest.mark.parametrize("block", [20_000, 2])
+def test_matches_all_runs_of_words(spark, monkeypatch, block):
+    monkeypatch.setattr(rp, "BLOCK_RUNS", block)
+    texts = [t and t.replace("a", " ").replace("b", "\n ") for t in corpus(50)] + ["x " * 12, "y " * 13, " z" * 40]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: bytes(r.kept) for r in rp.without_repeated_passages(docs, 12, 3, in_words=True).collect()}
+    assert got == dict(enumerate(brute_words(texts, 12)))
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark):
     text = "".join(chr(97 + i % 26) + str(i) for i in range(300))
     rows = [(1, text), (1, text), (None, text[:500] + "!"), (None, None), (1, "short")]
