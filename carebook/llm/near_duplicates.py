@@ -14,13 +14,14 @@ group is everything reachable by links.
    forest of the links they find, never the links themselves.
 4. The components of the forests and of the classes are the groups.
 
-With 21 bands of 6 slots a linked pair at the threshold of 0.85 shares a band
-with probability 0.9999; pairs of one cluster are compared whether or not they
-share a band themselves.
+The number of bands follows from the threshold, so that a pair just at it shares
+none with a probability of at most 0.00005; pairs of one cluster are compared
+whether or not they share a band themselves.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,28 +35,42 @@ from carebook.operators.graph import components_of_edges
 from carebook.session import materialize
 
 SHINGLE_WORDS = 5
-BANDS, BAND_SLOTS = 21, 6
+#: Chance of missing a pair at the threshold, slots of a band and of a signature at most.
+MISSED, BAND_SLOTS, SIGNATURE_SLOTS = 0.00005, 6, 256
 #: Documents and shingles of a candidate cluster that one block holds.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 2000, 2_000_000
 _COLUMNS = 1024
 _LOWER = byte_table(lower=True)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part, texts in slices(batch, "text"):
-            values, rows = shingles(split_words(texts, _LOWER), SHINGLE_WORDS)
-            signature = super_minhash(values, rows, len(part), BANDS * BAND_SLOTS)
-            bands = mix(np.arange(1, BANDS + 1)).repeat(len(part)).reshape(BANDS, -1).T
-            for k in range(BAND_SLOTS):
-                bands = mix(bands * np.uint64(31) + signature[:, k::BAND_SLOTS].astype(np.uint64))
-            count = np.bincount(rows, minlength=len(part))
-            sums = [np.append(np.uint64(0), np.cumsum(mix(values + np.uint64(s)), dtype=np.uint64)) for s in (1, 2)]
-            ends = np.cumsum(count)
-            digests = [(s[ends] - s[ends - count]).astype(np.int64) for s in sums]
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1) * BANDS, pa.int32()), pa.array(bands.astype(np.int64).ravel()))
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(count, pa.int64()), *map(pa.array, digests), lists],
-                                             ["doc_id", "n_shingles", "digest_1", "digest_2", "bands"])
+def band_shape(percent: int) -> tuple[int, int]:
+    """Number of bands and of slots in each for a threshold: as many slots as a signature has room for."""
+    similarity = min(max(percent, 1), 99) / 100
+    for slots in range(BAND_SLOTS, 0, -1):
+        count = math.ceil(math.log(MISSED) / math.log1p(-(similarity**slots)))
+        if count * slots <= SIGNATURE_SLOTS:
+            break
+    return count, slots
+
+
+def _signatures(count: int, slots: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in slices(batch, "text"):
+                values, rows = shingles(split_words(texts, _LOWER), SHINGLE_WORDS)
+                signature = super_minhash(values, rows, len(part), count * slots)
+                bands = mix(np.arange(1, count + 1)).repeat(len(part)).reshape(count, -1).T
+                for k in range(slots):
+                    bands = mix(bands * np.uint64(31) + signature[:, k::slots].astype(np.uint64))
+                sizes = np.bincount(rows, minlength=len(part))
+                sums = [np.append(np.uint64(0), np.cumsum(mix(values + np.uint64(s)), dtype=np.uint64)) for s in (1, 2)]
+                ends = np.cumsum(sizes)
+                digests = [(s[ends] - s[ends - sizes]).astype(np.int64) for s in sums]
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1) * count, pa.int32()), pa.array(bands.astype(np.int64).ravel()))
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64()), *map(pa.array, digests), lists],
+                                                 ["doc_id", "n_shingles", "digest_1", "digest_2", "bands"])
+
+    return run
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +152,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     that share a ``doc_id`` are one document: all of them carry its component.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = materialize(docs.mapInArrow(_signatures, "doc_id long, n_shingles long, digest_1 long, digest_2 long, bands array<long>"))
+    signed = materialize(docs.mapInArrow(_signatures(*band_shape(percent)), "doc_id long, n_shingles long, digest_1 long, digest_2 long, bands array<long>"))
     full = signed.where("doc_id is not null and n_shingles > 0")
     digest = ["n_shingles", "digest_1", "digest_2"]
     classes = full.groupBy(*digest).agg(F.min("doc_id").alias("head"))

@@ -22,6 +22,8 @@ from carebook.llm.repeated_passages import without_repeated_passages
 from carebook.llm.toxicity import with_toxicity
 from carebook.session import stored
 
+#: Similarity of two documents from which one of them goes.
+NEAR_DUPLICATE_PERCENT = 80
 #: Words of the shortest repeated passage that goes, and leading words by which passages are matched.
 PASSAGE_WORDS, PASSAGE_LEAD = 51, 8
 
@@ -39,7 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows that share a ``doc_id`` are one document, of which the row with the
     smallest text stays.  Rows without an id stay.
     """
-    seen = near_duplicate_groups(docs).where("doc_id is not null").groupBy(F.col("doc_id").alias("seen_id")) \
+    seen = near_duplicate_groups(docs, NEAR_DUPLICATE_PERCENT).where("doc_id is not null").groupBy(F.col("doc_id").alias("seen_id")) \
         .agg(F.max("kept").alias("seen_kept"), F.count(F.lit(1)).alias("seen_rows"))
     special = stored(seen.where("not seen_kept or seen_rows > 1"), "near-duplicates")
     match = F.col("doc_id").cast("bigint") == F.col("seen_id")

@@ -17,7 +17,7 @@ def test_stages_in_order(spark, small):
         left.append(stored(stage(spark, left[-1], small), "test-stage"))
         assert name == "packing" or left[-1].columns == docs.columns
     ids = [Counter(r.doc_id for r in d.select("doc_id").collect()) for d in left]
-    groups = near_duplicate_groups(left[1]).collect()
+    groups = near_duplicate_groups(left[1], 80).collect()
     assert set(ids[1]) <= set(ids[0]) and len(ids[1]) > 0.8 * len(ids[0])
     assert set(ids[2]) == {r.doc_id for r in groups if r.kept} and set(ids[2].values()) == {1}
     assert ids[3] == ids[2] and set(ids[4]) == set(ids[3]) and max(ids[4].values()) == 2 and set(ids[5]) == set(ids[4])
@@ -39,6 +39,14 @@ def test_passages_of_over_50_words_go(spark, small):
     assert got == {0: f"{words('a', 60)} {words('b', 60)}", 1: f"{words('c', 60)}\n{words('d', 60)}", 2: texts[2], 3: texts[3]}
 
 
+def test_documents_alike_by_four_fifths_are_near_duplicates(spark, small):
+    text = words("w", 100)
+    edited = text.replace("w30 ", "x ").replace("w60 ", "y ")  # 86 of 106 shingles shared: 0.81
+    docs = spark.createDataFrame([(1, text), (2, edited), (3, words("u", 100)), (4, words("u", 100).replace("u20 ", "x ").replace("u50 ", "y ").replace("u80 ", "z "))],
+                                 "doc_id long, text string")
+    assert sorted(r.doc_id for r in cp.drop_near_duplicates(spark, docs, small).collect()) == [1, 3, 4]
+
+
 def test_odd_rows_go_through_every_stage(spark, small):
     text = " ".join(f"word{i}" for i in range(200))
     rows = [(1, text, None, "a", 5, 0.9, "x"), (1, text, None, "a", 5, 0.9, "x"), (None, None, None, None, None, None, None), (None, "no id", "en", "a", 5, 1.0, "y"),

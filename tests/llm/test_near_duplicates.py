@@ -61,6 +61,12 @@ def test_groups_match_all_pairs(spark, monkeypatch, block):
     assert got == brute(rows)
 
 
+@pytest.mark.parametrize("percent", [100, 85, 80, 60, 30, 10])
+def test_bands_follow_the_threshold(percent):
+    bands, slots = nd.band_shape(percent)
+    assert (1 - (percent / 100) ** slots) ** bands <= 0.00005 and bands * slots <= 256
+
+
 def test_null_ids_repeated_rows_and_empty_table(spark):
     rows = [(None, "a b c d e f"), (2, "a b c d e f"), (2, "a b c d e f"), (5, "a b c d e f"), (None, None)]
     got = sorted(map(tuple, nd.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()), key=str)
