@@ -3,7 +3,8 @@
 A rule has a label, a priority, a keyword and a pattern over the text's words
 joined by single spaces.  A document is looked at by a rule only if the rule's
 keyword occurs in it, which one fast search over a whole slice of texts finds
-out.  Detections overlap: one that lies inside another of the same or a higher
+out; a pattern whose matches share no keyword is registered under several.
+Detections overlap: one that lies inside another of the same or a higher
 priority is dropped, so "cc by nc 4 0" does not also count as "cc by".  The
 four base phrases are counted apart and always keep their labels.
 """
@@ -85,7 +86,7 @@ SENTENCES = (
     ("bsd-3-clause", "bsd", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)(?: licen[cs]e)?", 1.0),
     ("bsd", "bsd", r"bsd(?: style)? licen[cs]e", 0.9),
     ("0bsd", "0bsd", r"0bsd", 1.0),
-    ("gpl", "free software", r"you can redistribute it and or modify it under the terms of the gnu general public licen[cs]e", 1.0),
+    ("gpl", "redistribute it", r"you can redistribute it and or modify it under the terms of the gnu general public licen[cs]e", 1.0),
     ("cc0", "cc0", r"cc0(?: 1 0)?(?: universal)?", 1.0),
     ("cc0", "no rights reserved", r"no rights reserved", 0.8),
     ("public-domain", "public domain", r"(?:in|into|to) the public domain", 0.8),
@@ -116,14 +117,14 @@ def signature_rules() -> list[Rule]:
     rules = []
     for label, names, versions in FAMILIES:
         word = {"cecill": "cecill", "wtfpl": "wtfpl", "unlicense": "unlicense", "apache": "apache"}.get(label)
+        keys = [word] if word else ["licen", *({label} if re.search(rf"\b{label}\b", names) else ())]
         for version in versions:
             number = version.replace(" ", ".")
-            keys = [word] if word else ["licen", *({label} if re.search(rf"\b{label}\b", names) else ())]
             for key in keys:
                 rules.append(_rule(f"{label}-{number}", 3, key, rf"(?:{names})(?: v| version| v ?ersion)? ?{version}(?: or (?:any )?later)?", 1.0))
             rules.append(_rule(f"{label}-{number}", 4, "spdx", rf"spdx license identifier {label.replace('-', ' ')} {version}(?: only| or later)?", 1.0))
         bare = names if label != "apache" else r"apache(?: software)? licen[cs]e"
-        rules.append(_rule(label, 2, word or "licen", bare, 0.9))
+        rules += [_rule(label, 2, key, bare, 0.9) for key in keys]
     for label, terms in CREATIVE_COMMONS:
         for name in ("cc", "creative commons"):
             for version in ("1 0", "2 0", "2 5", "3 0", "4 0"):

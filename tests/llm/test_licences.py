@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import re
+from collections import defaultdict
 
 from carebook.llm.licences import BASE, document_licences, licence_notices, resolve, signature_rules
 
@@ -38,6 +40,41 @@ def test_rules_name_versions_and_drop_contained_detections(spark):
     assert resolve([(0, 9, 1, "a", 1.0), (2, 5, 2, "b", 1.0), (3, 4, 1, "c", 1.0)]) == [(0, 9, 1, "a", 1.0), (2, 5, 2, "b", 1.0)]
 
 
+def matches(parsed):
+    """Strings that a parsed pattern matches: every branch, and repeats at their least count and once more."""
+    parts = []
+    for kind, value in parsed:
+        kind = str(kind)
+        if kind == "LITERAL":
+            parts.append([chr(value)])
+        elif kind == "IN":
+            parts.append([chr(v) if str(k) == "LITERAL" else "1" for k, v in value])
+        elif kind == "BRANCH":
+            parts.append([m for branch in value[1] for m in matches(branch)])
+        elif kind == "SUBPATTERN":
+            parts.append(matches(value[3]))
+        elif kind == "MAX_REPEAT":
+            least, most, inner = value
+            parts.append([m * n for n in {least, min(least + 1, most)} for m in matches(inner)])
+        else:
+            assert kind == "ASSERT_NOT"
+    return ["".join(p) for p in itertools.product(*parts)]
+
+
+def test_every_match_holds_a_keyword_of_its_rule():
+    keywords = defaultdict(set)
+    for rule in signature_rules():
+        keywords[rule.label, rule.pattern.pattern.decode()].add(rule.keyword.decode())
+    missed = [(label, m) for (label, pattern), keys in keywords.items() for m in matches(re._parser.parse(pattern)) if not any(k in m for k in keys)]
+    assert missed == []
+
+
+def test_short_names_without_a_version(spark):
+    names = ["gpl", "lgpl", "agpl", "gfdl", "mpl", "epl", "eupl", "cddl", "sspl", "odbl"]
+    docs = spark.createDataFrame([(i, f"Released under the {n.upper()}.") for i, n in enumerate(names)], "doc_id long, text string")
+    assert {names[r.doc_id]: [n.label for n in r.notices] for r in licence_notices(docs).collect()} == {n: [n] for n in names}
+
+
 def test_labels_keep_the_base_ones(spark, small):
     rows = document_licences(spark, small).collect()
     assert all(set(filter(None, r.base_labels.split(","))) <= set(r.labels.split(",")) and 0 <= r.score <= 1 for r in rows)
