@@ -151,19 +151,35 @@ def ntile_global(df: DataFrame, order_by: list, n: int, name: str) -> DataFrame:
     return x.withColumn(name, bucket.cast("int")).drop("__pos", "__n", "__one")
 
 
+def nearest_values(df: DataFrame, key: str, order_by: list, value: Column, before: str | None = None, after: str | None = None) -> DataFrame:
+    """Add the nearest non-null ``value`` of an earlier row of the same ``key``
+    as ``before``, and that of a later row as ``after``.
+
+    ``order_by`` is a total order within a key.  Rows without a key have no
+    neighbours.  The table is sorted as a whole, so a key with a large share of
+    the rows is spread over many tasks; what such a key carries from one sorted
+    part into the next comes from a table with at most two rows per part.
+    """
+    valued = df.withColumn("__v", value)
+    rows = sorted_buckets(valued.where(F.col(key).isNotNull()), [key, *order_by])
+    wanted = [(name, sign) for name, sign in ((before, 1), (after, -1)) if name]
+
+    def last(column: str, window, order: str, sign: int) -> Column:
+        return F.last(column, ignorenulls=True).over(window.orderBy(F.col(order) * sign).rowsBetween(Window.unboundedPreceding, -1))
+    spread = rows.groupBy(key).agg(F.min("__pid").alias("__lo"), F.max("__pid").alias("__hi")).where("__lo < __hi").select(key)
+    known = F.when(F.col("__v").isNotNull(), F.col("__mid"))
+    ends = rows.join(F.broadcast(spread), key).groupBy(key, "__pid").agg(F.max_by("__v", known).alias("__1"), F.min_by("__v", known).alias("__-1"))
+    carried = ends.select(key, "__pid", *[last(f"__{sign}", Window.partitionBy(key), "__pid", sign).alias(f"__from_{name}") for name, sign in wanted])
+    near = rows.select("*", *[last("__v", Window.partitionBy("__pid", key), "__mid", sign).alias(name) for name, sign in wanted])
+    near = near.join(F.broadcast(carried), [key, "__pid"], "left").select(
+        *df.columns, *[F.coalesce(F.col(name), F.col(f"__from_{name}")).alias(name) for name, _ in wanted])
+    alone = valued.where(F.col(key).isNull()).select(*df.columns, *[F.when(F.lit(False), F.col("__v")).alias(name) for name, _ in wanted])
+    return near.unionByName(alone)
+
+
 def fill_within_group(df: DataFrame, key: str, col: str, order_by: list[Column]) -> DataFrame:
     """Blank to NULL, then forward fill and backward fill ``col`` within each
-    ``key`` in ``order_by`` order; a NULL key gives NULL.
-
-    Rows with a NULL key bypass the window, so the usual giant group of
-    unnamed rows never lands in one task.
-    """
-    value = F.when(F.trim(F.col(col).cast("string")) != "", F.col(col))
-    keyed = df.where(F.col(key).isNotNull()).withColumn(col, value)
-    w = Window.partitionBy(key).orderBy(*order_by)
-    before = w.rowsBetween(Window.unboundedPreceding, 0)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    filled = keyed.withColumn(col, F.coalesce(F.last(col, ignorenulls=True).over(before),
-                                              F.first(col, ignorenulls=True).over(whole)))
-    unnamed = df.where(F.col(key).isNull()).withColumn(col, F.lit(None).cast(df.schema[col].dataType))
-    return filled.unionByName(unnamed)
+    ``key`` in ``order_by`` order; a NULL key gives NULL."""
+    value = F.when((F.trim(F.col(col).cast("string")) != "") & F.col(key).isNotNull(), F.col(col))
+    near = nearest_values(df.withColumn(col, value), key, order_by, F.col(col), "__before", "__after")
+    return near.withColumn(col, F.coalesce(col, "__before", "__after")).drop("__before", "__after")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,15 +70,82 @@ def read_published(spark: SparkSession, target: str, name: str) -> DataFrame | N
     return spark.read.parquet(version) if version else None
 
 
-def append_rows(df: DataFrame, target: str) -> None:
-    """Append rows to a report table."""
-    df.write.mode("append").parquet(target)
+def append_rows(df: DataFrame, target: str, after: int = 0) -> bool:
+    """Append rows to a table as one batch: all of them, once, or none.
+
+    ``after`` is the number of batches the caller has seen (:func:`read_rows`).
+    The rows are written to a folder of their own first and count from the
+    moment the list of commits names it.  If the batch of that number was
+    committed meanwhile, by a retry or another run, nothing is appended and
+    the result is False; the caller reads the table again and decides anew.
+    """
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    name = f"{after:010d}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(f"{target}/rows/{name}")
+    fs, note = _fs(spark, f"{target}/rows/{name}.commit")
+    out = fs.create(note)
+    out.write(bytearray((name + "\n").encode()))
+    out.close()
+    _, commit = _fs(spark, f"{target}/commits/{after:010d}")
+    fs.mkdirs(commit.getParent())
+    no_overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    try:
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(
+            fs.makeQualified(note), fs.makeQualified(commit), no_overwrite)
+    except Py4JJavaError:
+        if fs.exists(commit):
+            return False
+        raise
+    return True
+
+
+def read_rows(spark: SparkSession, target: str) -> tuple[DataFrame | None, int]:
+    """The table that :func:`append_rows` fills, None before its first batch, and its number of batches."""
+    fs, commits = _fs(spark, f"{target}/commits")
+    if not fs.exists(commits):
+        return None, 0
+    names = [r[0] for r in spark.read.text(f"{target}/commits").collect()]
+    return (spark.read.parquet(*[f"{target}/rows/{n}" for n in names]) if names else None), len(names)
+
+
+PART = "part"
+
+
+def publish_parts(df: DataFrame, target: str, name: str, column: str, replaced: list | None = None) -> DataFrame:
+    """Replace some parts of the table ``name`` and leave the files of all others as they are.
+
+    A part holds the rows with one value of ``column``, such as a month.
+    ``df`` holds the new rows of the values in ``replaced`` (None: of the
+    whole table).  They go to new folders, and readers switch to them when a
+    complete list of the table's folders is written, so a run that fails
+    leaves the table as it was.
+    """
+    spark = df.sparkSession
+    version = _new_version(target, name)
+    df.withColumn(PART, F.col(column).cast("string")).write.partitionBy(PART).parquet(f"{version}/rows")
+    fs, rows = _fs(spark, f"{version}/rows")
+    gone = {f"{PART}={value}" for value in replaced or []}
+    kept = {} if replaced is None else {k: v for k, v in part_folders(spark, target, name).items() if k not in gone}
+    new = {st.getPath().getName(): f"{version}/rows/{st.getPath().getName()}" for st in fs.listStatus(rows) if st.isDirectory()}
+    spark.createDataFrame(sorted((kept | new).items()), "part string, folder string").coalesce(1).write.json(f"{version}/parts")
+    return read_parts(spark, target, name, df.schema)
+
+
+def part_folders(spark: SparkSession, target: str, name: str) -> dict[str, str]:
+    """The folder of each part of a table that :func:`publish_parts` wrote."""
+    fs, root = _fs(spark, f"{target}/{name}")
+    versions = sorted((st.getPath().getName() for st in fs.listStatus(root)), reverse=True) if fs.exists(root) else []
+    for v in versions:
+        if fs.exists(root.suffix(f"/{v}/parts/_SUCCESS")):
+            return {r.part: r.folder for r in spark.read.schema("part string, folder string").json(f"{target}/{name}/{v}/parts").collect()}
+    return {}
 
 
-def read_rows(spark: SparkSession, target: str) -> DataFrame | None:
-    """The table that :func:`append_rows` fills, or None before its first complete write."""
-    fs, path = _fs(spark, f"{target}/_SUCCESS")
-    return spark.read.parquet(target) if fs.exists(path) else None
+def read_parts(spark: SparkSession, target: str, name: str, schema) -> DataFrame:
+    """All parts of a table that :func:`publish_parts` wrote."""
+    folders = sorted(part_folders(spark, target, name).values())
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def export_csv(df: DataFrame, path: str, labels: dict[str, str] | None = None,

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carebook.functions import jsonf
+
 BOOKING_TABLES = [
     "appointments", "patients", "users", "event_logs", "invoices", "clinics",
     "cluster_clinic_relationship",
@@ -103,19 +105,30 @@ ORDER_DOCUMENT = T.StructType([
 ])
 
 
+_ORDER_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+
+
+def landed_order_pages(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """Every landed page of order documents: ``file``, ``whole`` and ``orders``.
+
+    With ``multiline`` a file is one page as returned by the shop's order API:
+    a JSON array of documents (or a single document).  Without it each line
+    is one, and Spark splits a file across tasks.  A page that was cut off or
+    is no JSON is not ``whole`` and has no ``orders``.
+    """
+    text = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=multiline)
+    pages = text.where(F.trim("value") != "").select(F.col("_metadata.file_path").alias("file"), "value", jsonf.parse("value").isNotNull().alias("whole"))
+    return pages.select("file", "whole", F.when(F.col("whole"), F.from_json("value", T.ArrayType(ORDER_DOCUMENT), _ORDER_JSON)).alias("orders"))
+
+
 def read_order_pages(spark: SparkSession, path: str, after=None, fmt: str = "json", multiline: bool = True) -> DataFrame:
-    """All landed pages of order documents as one table.
-
-    With ``multiline`` (the default) each file is one page as returned by the
-    shop's order API: a JSON array of documents (or a single document).  Set
-    it to False for JSON lines, one document per line, which Spark splits
-    across tasks within a file.  The schema is declared, so nothing is
-    inferred.  With ``after`` set, only documents modified strictly later
-    are kept.
+    """The documents of all whole pages under ``path`` as one table.
+
+    Damaged pages add no rows; :func:`landed_order_pages` lists them.  With
+    ``after`` set, only documents modified strictly later are kept.
     """
     if fmt == "json":
-        df = (spark.read.schema(ORDER_DOCUMENT).option("multiLine", str(multiline).lower())
-              .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").json(path))
+        df = landed_order_pages(spark, path, multiline).select(F.explode("orders").alias("o")).select("o.*")
     else:
         df = spark.read.format(fmt).load(path)
     if after is not None:

@@ -81,8 +81,8 @@ def test_followup_rerun_appends_nothing(spark, tiny):
     queue = tempfile.mkdtemp(prefix="queue-") + "/queue"
     first = feed.followup_queue(lines, dt.date(2026, 1, 1), None)
     n = first.count()
-    sinks.append_rows(first, queue)
-    again = feed.followup_queue(lines, dt.date(2026, 1, 1), spark.read.parquet(queue))
+    assert sinks.append_rows(first, queue)
+    again = feed.followup_queue(lines, dt.date(2026, 1, 1), sinks.read_rows(spark, queue)[0])
     assert n > 0 and again.count() == 0
 
 
