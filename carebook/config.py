@@ -181,6 +181,18 @@ CUSTOMER_KEY_PREFIXES = [("(0|9|84)", "(+84)"), ("44", "(+44)"), ("19", "(+19)")
 # Phone key: default national calling code.
 HOME_CALLING_CODE = "84"
 
+# Country calling codes assigned by the ITU, by their leading digits: what may follow them.
+CALLING_CODES = {
+    "": "1 7", "2": "0 7", "21": "1 2 3 6 8", "22": "0 1 2 3 4 5 6 7 8 9", "23": "0 1 2 3 4 5 6 7 8 9", "24": "0 1 2 3 4 5 6 7 8 9",
+    "25": "0 1 2 3 4 5 6 7 8", "26": "0 1 2 3 4 5 6 7 8 9", "29": "0 1 7 8 9",
+    "3": "0 1 2 3 4 6 9", "35": "0 1 2 3 4 5 6 7 8 9", "37": "0 1 2 3 4 5 6 7 8 9", "38": "0 1 2 3 5 6 7 9",
+    "4": "0 1 3 4 5 6 7 8 9", "42": "0 1 3",
+    "5": "1 2 3 4 5 6 7 8", "50": "0 1 2 3 4 5 6 7 8 9", "59": "0 1 2 3 4 5 6 7 8 9",
+    "6": "0 1 2 3 4 5 6", "67": "0 2 3 4 5 6 7 8 9", "68": "0 1 2 3 5 6 7 8 9", "69": "0 1 2",
+    "8": "1 2 4 6", "80": "0 8", "85": "0 2 3 5 6", "87": "0 8", "88": "0 1 2 3 6",
+    "9": "0 1 2 3 4 5 8", "96": "0 1 2 3 4 5 6 7 8", "97": "0 1 2 3 4 5 6 7 9", "99": "2 3 4 5 6 8",
+}
+
 # Test booking screens (lower-cased substrings / regexes).
 TEST_REQUESTER_WORD = "demo"
 TEST_SYMPTOM_PATTERNS = ["demo", "test booking", BRAND_WORD + ".*test"]

@@ -28,6 +28,11 @@ def field(v: Column, path: str, type_: str = "string") -> Column:
     return F.try_variant_get(v, path, type_)
 
 
+def parsed(c: Column | str, **paths: str) -> Column:
+    """Several texts at JSON paths of one JSON text, as a struct; the text is parsed once."""
+    return F.transform(F.array(parse(c)), lambda v: F.struct(*[field(v, path).alias(name) for name, path in paths.items()]))[0]
+
+
 def text_field(c: Column | str, path: str, type_: str = "string") -> Column:
     """Value at a JSON path of JSON text."""
     return field(parse(c), path, type_)

@@ -33,6 +33,23 @@ def calling_code(c: Column | str) -> Column:
     )
 
 
+def country_code(c: Column | str) -> Column:
+    """Assigned calling code of the country a phone number belongs to.
+
+    A number is international after a +, after 00, or with more than ten
+    digits and no leading 0; its code is then the one it starts with, or NULL
+    if none is assigned.  Other numbers are domestic, and text without nine
+    digits in a row has no code.  No assigned code begins another, so each
+    number starts with one at most.
+    """
+    number = F.regexp_extract(F.regexp_replace(col_of(c), r"[\s.\-()\[\]]", ""), r"(\+?[0-9]{9,})", 1)
+    digits = F.regexp_replace(number, r"^\+", "")
+    abroad = number.startswith("+") | digits.startswith("00") | ((F.length(digits) > 10) & ~digits.startswith("0"))
+    assigned = "|".join(f"{lead}[{last.replace(' ', '')}]" for lead, last in config.CALLING_CODES.items())
+    code = F.regexp_extract(F.regexp_replace(digits, "^00", ""), f"^({assigned})", 1)
+    return F.when(number == "", None).when(abroad, F.when(code != "", code)).when(number.isNotNull(), F.lit(config.HOME_CALLING_CODE))
+
+
 def phone_key(c: Column | str) -> Column:
     """Canonical key ``(+code)national`` of a typed phone number; NULL when none.
 

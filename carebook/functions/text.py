@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def col_of(c: Column | str) -> Column:
@@ -17,6 +19,12 @@ def strip_ws(c: Column | str) -> Column:
     return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
 
 
+@F.pandas_udf(T.StringType())
+def composed(c: pd.Series) -> pd.Series:
+    """Text with each letter and its accents as one character (Unicode NFC), where there is one."""
+    return c.str.normalize("NFC")
+
+
 def contains_any(c: Column | str, words: list[str], lower: bool = True) -> Column:
     """True when the text holds any of ``words``; NULL text gives NULL."""
     c = col_of(c)

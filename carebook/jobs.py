@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carebook import config as cfg
-from carebook.plans import booking, catalogue, feed, identity, kpis, ledger, models, providers, quality, reports, shop, shop_analysis
+from carebook.operators.windows import dedupe
+from carebook.plans import activity, booking, catalogue, feed, identity, kpis, ledger, models, providers, quality, reports, shop, shop_analysis
 from carebook.session import materialize, reports_dir, run_dir, shared_dir
 from carebook.sources import sinks
 from carebook.sources.tables import SOURCE_TABLES, Tables
@@ -271,6 +272,16 @@ def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return shop_analysis.products_bought_together(shop.shop_ledger(_t(spark, root)))
 
 
+def gender_name_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """For customer names missing from the gender list, the most similar names on it."""
+    return shop_analysis.gender_name_suggestions(ledger_gender(spark, root), shop_analysis.known_genders(_t(spark, root).patients))
+
+
+def delivery_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery address of every shop order, filled from the customer's other orders."""
+    return shop_analysis.delivery_addresses(shop.shop_orders(_t(spark, root)))
+
+
 def product_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Forecasts of the last three months beside what was sold; those of the
     three months to come are published as ``product_demand_ahead``."""
@@ -360,6 +371,21 @@ def rfm_segments(spark: SparkSession, root: str) -> DataFrame:
     return reports.rfm_segments(reports.customer_lifetime_value(lines), REPORT_DATE)
 
 
+def customer_overview(spark: SparkSession, root: str) -> DataFrame:
+    """One row per customer across bookings and shop, told apart by phone."""
+    t = _t(spark, root)
+    return reports.customer_overview(_combined_lines(spark, root), t.patients, t.users)
+
+
+def rolling_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers active within one, three and twelve months, and those who lapsed, for every month.
+
+    The extract's customers are kept by month; a later run reads only the
+    lines of the newest stored month and after it."""
+    monthly = activity.update_monthly_customers(_combined_lines(spark, root), _own_folder(spark, root, "customers"))
+    return activity.rolling_active_customers(monthly)
+
+
 # -------------------------------------------------------------------- feed
 
 def order_feed_latest(spark: SparkSession, root: str) -> DataFrame:
@@ -377,17 +403,37 @@ def new_shop_customers(spark: SparkSession, root: str) -> DataFrame:
     return feed.new_shop_customers(feed.flat_order_lines(_t(spark, root).order_documents))
 
 
+def _own_folder(spark: SparkSession, root: str, name: str) -> str:
+    """Folder of a lasting table that belongs to the extract under ``root``."""
+    return f"{shared_dir(spark)}/{name}-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def followup_queue(spark: SparkSession, root: str) -> DataFrame:
-    """The reminder queue of the extract under ``root``, with the reminders now due appended to it.
+    """Customers in the reminder queue of the extract under ``root``, after the reminders now due are appended to it.
 
-    Each extract has one lasting queue table; orders already queued are not queued again."""
+    Each extract has one lasting queue table; orders already queued are not
+    queued again.  A customer queued more than once is shown with the latest order."""
     lines = feed.flat_order_lines(_t(spark, root).order_documents)
-    queue_path = f"{shared_dir(spark)}/queues/followup-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
-    queued = sinks.read_rows(spark, queue_path)
-    due = materialize(feed.followup_queue(lines, REPORT_DATE, queued))
-    if queued is None or not due.isEmpty():
-        sinks.append_rows(due, queue_path)
-    return spark.read.parquet(queue_path)
+    queue = _own_folder(spark, root, "queues/followup")
+    while True:
+        queued, batches = sinks.read_rows(spark, queue)
+        due = materialize(feed.followup_queue(lines, REPORT_DATE, queued))
+        if queued is not None and due.isEmpty() or sinks.append_rows(due, queue, batches):
+            return dedupe(sinks.read_rows(spark, queue)[0], ["customer_key"], ["order_date", "order_id"], keep="last")
+
+
+def followup_queue_daily(spark: SparkSession, root: str, first_day: dt.date = dt.date(2025, 1, 1), last_day: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
+    """The reminder queue filled day by day over a period, with the day on which each order was queued.
+
+    The rows of all days are appended as one batch, so a run that stops leaves
+    the queue as it was; orders already queued are not queued again."""
+    lines = feed.flat_order_lines(_t(spark, root).order_documents)
+    queue = _own_folder(spark, root, "queues/followup-daily")
+    while True:
+        queued, batches = sinks.read_rows(spark, queue)
+        due = materialize(feed.followups_between(lines, first_day, last_day, queued))
+        if queued is not None and due.isEmpty() or sinks.append_rows(due, queue, batches):
+            return sinks.read_rows(spark, queue)[0]
 
 
 def order_status_history(spark: SparkSession, root: str) -> DataFrame:
@@ -464,6 +510,11 @@ def weekly_capacity(spark: SparkSession, root: str) -> DataFrame:
         doctors.select(F.col("id").alias("doctor_id"), *cfg.SCHEDULE_DAYS), TEST_NAMES, TEST_NAMES)
 
 
+def doctor_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each doctor's bookable time is booked per month."""
+    return providers.doctor_utilisation(_people(spark, root)[0], _t(spark, root).appointments)
+
+
 # Names of test and demo doctors and clinics, as LIKE patterns.
 TEST_NAMES = ["%test%", "%demo%"]
 
@@ -487,6 +538,17 @@ def invoice_detail_validation(spark: SparkSession, root: str) -> DataFrame:
     return verdicts
 
 
+def status_change_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Status changes in the audit log that cannot follow from the change before."""
+    return quality.status_change_breaks(_t(spark, root).event_logs)
+
+
+def phone_countries(spark: SparkSession, root: str) -> DataFrame:
+    """Users, patients and bookings per country calling code."""
+    t = _t(spark, root)
+    return reports.phone_countries(t.users, t.patients, t.appointments)
+
+
 # --------------------------------------------------------------- identity
 
 def customer_identity_graph(spark: SparkSession, root: str) -> DataFrame:

@@ -92,3 +92,28 @@ def apply_mapping(df: DataFrame, mapping: DataFrame, key: str, value: str) -> Da
     m = (mapping.where(F.col(key).isNotNull() & (F.trim(F.col(key)) != ""))
          .groupBy(key).agg(F.min(value).alias(value)))
     return df.join(m, key, "left")
+
+
+def _without_letters(text: Column, most: int) -> Column:
+    """All strings left when up to ``most`` characters of a text are deleted."""
+    shorter = F.array(text)
+    for _ in range(most):
+        shorter = F.array_distinct(F.concat(shorter, F.flatten(F.transform(shorter, lambda s: F.transform(
+            F.sequence(F.lit(1), F.greatest(F.length(s), F.lit(1))), lambda i: F.concat(F.substring(s, F.lit(1), i - 1), F.substring(s, i + 1, F.length(s))))))))
+    return shorter
+
+
+def similar_texts(left: DataFrame, right: DataFrame, text: str, most: int = 2) -> DataFrame:
+    """Pairs of texts at most ``most`` edits apart: ``left, right, distance``.
+
+    Two texts are that near only if deleting up to ``most`` characters from
+    each can leave the same string.  So both sides are joined on these strings
+    and just the pairs that share one are compared.  Texts repeated on a side
+    count once; null texts have no pairs.  The index of a text grows with the
+    square of its length for two edits, which suits names, not documents.
+    """
+    def index(side: DataFrame, name: str) -> DataFrame:
+        one = side.select(F.col(text).alias(name)).where(F.col(name).isNotNull()).distinct()
+        return one.select(name, F.explode(F.transform(_without_letters(F.col(name), most), lambda s: F.xxhash64(s))).alias("left_over")).distinct()
+    pairs = index(left, "left").join(index(right, "right"), "left_over").select("left", "right").distinct()
+    return pairs.withColumn("distance", F.levenshtein("left", "right")).where(F.col("distance") <= most)

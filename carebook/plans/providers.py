@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from carebook.functions import jsonf
 from carebook import config as cfg
 from carebook.functions.text import concat_fields
+from carebook.operators.aggregates import month_of
 from carebook.operators.joins import exclude_listed
 from carebook.operators.reshape import sum_json_values
+from carebook.session import materialize
 
 
 def clinic_specialties(clinics: DataFrame, clinic_specialty: DataFrame, specialty: DataFrame,
@@ -170,3 +172,27 @@ def weekly_capacity(doctors: DataFrame, doctor_clinic: DataFrame, clinics: DataF
                  "clinic_name", "clinic_status", *slots)
     total = reduce(lambda a, b: a + b, [F.coalesce(F.col(day), F.lit(0.0)) for day in days])
     return x.withColumn("week_slots", total)
+
+
+def doctor_utilisation(doctors: DataFrame, appointments: DataFrame, days: list[str] | None = None) -> DataFrame:
+    """Bookable slots and bookings per doctor and month.
+
+    ``doctors`` has ``id`` and a schedule column per weekday, Monday first.  A
+    doctor has a row for every month in which any doctor has a booking.  The
+    present schedule is taken for all months; a day without a readable one has
+    no slots, and a month without slots no utilisation."""
+    days = days or cfg.SCHEDULE_DAYS
+    week = F.array(*[F.coalesce(sum_json_values(F.col(day)), F.lit(0.0)).cast("bigint") for day in days])
+    schedules = materialize(doctors.select(F.col("id").alias("doctor_id"), week.alias("week")))
+    booked = appointments.where((F.col("status") == "approve") & F.col("start_time").isNotNull()).join(
+        schedules.select("doctor_id"), "doctor_id", "left_semi").groupBy("doctor_id", month_of("start_time").alias("month")).agg(
+        F.count(F.lit(1)).alias("booked"))
+    booked = materialize(booked)
+    # One row holds all months, of which there are few.
+    months = booked.agg(F.array_sort(F.collect_set("month")).alias("months")).withColumn("one", F.lit(1))
+    every = schedules.withColumn("one", F.lit(1)).join(F.broadcast(months), "one").select("doctor_id", "week", F.explode("months").alias("month"))
+    dates = F.sequence("month", F.last_day("month"))
+    slots = F.aggregate(dates, F.lit(0).cast("bigint"), lambda total, day: total + F.get("week", F.weekday(day)))
+    return every.select("doctor_id", "month", slots.alias("slots")).join(booked, ["doctor_id", "month"], "left").select(
+        "doctor_id", "month", "slots", F.coalesce("booked", F.lit(0)).alias("booked"),
+        F.try_divide(F.coalesce("booked", F.lit(0)).cast("double"), F.col("slots").cast("double")).alias("utilisation"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carebook.functions import jsonf
+from carebook.operators.windows import nearest_values
 from carebook.plans.booking import invoice_items
 from carebook.sources.tables import Tables
 
@@ -72,3 +73,19 @@ def invoice_detail_validation(invoices: DataFrame) -> DataFrame:
                      F.coalesce(F.col("amount") == F.col("__subtotal"), F.lit(False)))
     return x.select("invoice_id", verdict.alias("verdict"), F.col("items").cast("bigint").alias("items"),
                     matches.alias("amount_matches"))
+
+
+def status_change_breaks(event_logs: DataFrame) -> DataFrame:
+    """Status changes of appointments that do not start from the status the change before led to.
+
+    An event logged again under a new id counts once, with its lowest id.
+    Changes follow each other by time, then id."""
+    change = jsonf.parsed("data_changed", original="$.status.original", target="$.status.changes")
+    log = event_logs.where((F.col("table_name") == "appointments") & F.col("sub_action").contains("changed_status"))
+    once = log.groupBy(*[c for c in log.columns if c != "id"]).agg(F.min("id").alias("event_id"))
+    changes = once.select("event_id", F.col("data_id").alias("appointment_id"), "updated_at", change.alias("c")).select(
+        "event_id", "appointment_id", "updated_at", "c.*").where("original is not null and target is not null")
+    near = nearest_values(changes, "appointment_id", ["updated_at", "event_id"], F.struct("event_id", "target"), before="previous")
+    return near.where(F.col("previous.target") != F.col("original")).select(
+        "event_id", "appointment_id", "updated_at", F.col("previous.event_id").alias("previous_event_id"),
+        F.col("previous.target").alias("expected"), "original", "target")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carebook.functions import jsonf
+from carebook.functions.phones import country_code, phone_key
 from carebook.functions.text import strip_ws
 from carebook.operators.aggregates import exact_group_median, month_of
 from carebook.operators.windows import dedupe, ntile_global, sessionize
@@ -401,3 +402,41 @@ def meta_duplicate_audit(postmeta: DataFrame, itemmeta: DataFrame) -> DataFrame:
 def first_by(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
     """One row per key, the first by ``order_by``."""
     return dedupe(df, keys, order_by, keep="first")
+
+
+# ----------------------------------------------------------------- customers
+
+def phone_countries(users: DataFrame, patients: DataFrame, appointments: DataFrame) -> DataFrame:
+    """Users, their patients and those patients' appointments per country calling code."""
+    code = users.select(F.col("id").alias("user_id"), country_code("phone_number").alias("calling_code"))
+    booked = appointments.where("patient_id is not null").groupBy("patient_id").agg(F.count(F.lit(1)).alias("appointments"))
+    per_user = patients.where("user_id is not null").select(F.col("id").alias("patient_id"), "user_id").join(booked, "patient_id", "left").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("patients"), F.sum("appointments").alias("appointments"))
+    return code.join(per_user, "user_id", "left").groupBy("calling_code").agg(
+        F.count(F.lit(1)).alias("users"), F.coalesce(F.sum("patients"), F.lit(0)).alias("patients"), F.coalesce(F.sum("appointments"), F.lit(0)).alias("appointments"))
+
+
+def customer_overview(lines: DataFrame, patients: DataFrame, users: DataFrame) -> DataFrame:
+    """Bookings, shop orders and revenue of each customer across both businesses.
+
+    ``lines`` are combined ledger lines.  Shop lines carry the customer's phone
+    key; a booking takes that of the account its patient belongs to.  An
+    order's total counts once, and a shop item once however many coupons it has."""
+    actual = lines.where(F.col("type_report").contains("Actual"))
+    shop = F.col("source") == "Shop"
+    items = actual.groupBy("source", "order_id", "customer_id", F.when(shop, F.substring_index("line_key", ":", 1)).alias("item")).agg(
+        F.min("create_date").alias("at"), F.max(F.when(shop, F.col("item_subtotal")).otherwise(F.col("order_total"))).alias("revenue"))
+    orders = items.groupBy("source", "order_id", "customer_id").agg(F.min("at").alias("at"), F.sum("revenue").alias("revenue"))
+    accounts = patients.where("user_id is not null").select(F.col("id").cast("string").alias("customer_id"), "user_id").join(
+        users.select(F.col("id").alias("user_id"), phone_key("phone_number").alias("phone_key")), "user_id").select("customer_id", "phone_key")
+    keyed = orders.where(~shop).join(accounts, "customer_id").select("source", "order_id", "at", "revenue", "phone_key").unionByName(
+        orders.where(shop).select("source", "order_id", "at", "revenue", F.col("customer_id").alias("phone_key"))).where("phone_key is not null")
+
+    def of(source: str, c) -> F.Column:
+        return F.when(F.col("source") == source, c)
+    first_booking, first_order = F.min(of("Booking", F.col("at"))), F.min(of("Shop", F.col("at")))
+    return keyed.groupBy("phone_key").agg(
+        F.count(of("Booking", F.lit(1))).alias("bookings"), F.count(of("Shop", F.lit(1))).alias("shop_orders"),
+        _zero_sum(of("Booking", F.col("revenue"))).alias("booking_revenue"), _zero_sum(of("Shop", F.col("revenue"))).alias("shop_revenue"),
+        first_booking.alias("first_booking"), first_order.alias("first_shop_order")).withColumn(
+        "first_source", F.when(F.col("first_booking").isNull() | (F.col("first_shop_order") < F.col("first_booking")), F.lit("Shop")).otherwise(F.lit("Booking")))

@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carebook import config as cfg
-from carebook.functions.text import recode, strip_ws
+from carebook.functions.phones import phone_key
+from carebook.functions.text import composed, recode, strip_ws
 from carebook.operators.aggregates import month_of
+from carebook.operators.joins import apply_mapping, new_rows, similar_texts
+from carebook.operators.windows import nearest_values
 from carebook.session import materialize
 
 SUM = "decimal(38,2)"
@@ -55,6 +58,62 @@ def ledger_gender(lines: DataFrame, genders: DataFrame) -> DataFrame:
     return orders.join(genders, key == genders["name"], "left").select("order_id", "booked_for", "gender")
 
 
+def gender_name_suggestions(ledger_names: DataFrame, genders: DataFrame) -> DataFrame:
+    """For names without a gender, the most similar listed names, at most two letters away.
+
+    ``ledger_names`` are the rows of :func:`ledger_gender`.  Names are compared
+    in lower case, with single spaces and composed letters.  All listed names
+    at the smallest distance are given; a name with none that near has one row
+    without a suggestion.
+    """
+    def plain(name: str) -> Column:
+        return strip_ws(F.regexp_replace(F.lower(composed(F.col(name))), r"\s+", " "))
+    unknown = materialize(ledger_names.where("gender is null and booked_for is not null").select("booked_for").distinct().withColumn("plain", plain("booked_for")))
+    known = materialize(genders.select(F.col("name").alias("known_name"), "gender", plain("name").alias("plain")))
+    pairs = materialize(similar_texts(unknown, known, "plain"))
+    nearest = pairs.groupBy("left").agg(F.min("distance").alias("distance"))
+    best = pairs.join(nearest, ["left", "distance"]).select("left", F.col("right").alias("plain"), "distance").join(known, "plain").drop("plain")
+    return unknown.join(best.withColumnRenamed("left", "plain"), "plain", "left").select("booked_for", "known_name", "gender", "distance")
+
+
+def delivery_addresses(orders: DataFrame) -> DataFrame:
+    """Delivery address of every shop order, taken from the customer's nearest order that has one where it is missing.
+
+    The nearest earlier order counts, else the nearest later one; a customer
+    is a billing phone.  Address and city always come from the same order.
+    """
+    own = strip_ws("shipping_address_1") != ""
+    placed = orders.where(F.col("post_type") == "shop_order").select(
+        "order_id", "created_at", phone_key("billing_phone").alias("customer"), F.col("shipping_city").alias("own_city"),
+        F.when(own, F.struct("order_id", F.col("shipping_address_1").alias("address"), F.col("shipping_city").alias("city"))).alias("own"))
+    near = nearest_values(placed, "customer", ["created_at", "order_id"], F.col("own"), "earlier", "later")
+    found = F.coalesce("own", "earlier", "later")
+    return near.select("order_id", found["order_id"].alias("address_order_id"), found["address"].alias("address"),
+                       F.when(found.isNotNull(), found["city"]).otherwise(F.col("own_city")).alias("city"))
+
+
+def item_group_sales(lines: DataFrame, products: DataFrame, groups: DataFrame) -> DataFrame:
+    """Sales per month and item group; NULL for items whose English name is not listed.
+
+    ``groups`` is the hand-kept list (``item_name, item_group``).  An item goes
+    by the English name of its product, else by its name on the order; an order
+    item listed once per coupon counts once."""
+    items = lines.where(F.col("type_report") == ACTUAL).groupBy("order_item_id").agg(
+        F.min(F.struct("create_date", "product_id", "item_name", "item_quantity", "item_subtotal")).alias("i")).select("i.*")
+    english = products.select("product_id", "name_en")
+    named = items.join(english, "product_id", "left").withColumn("item_name", F.coalesce("name_en", "item_name"))
+    return apply_mapping(named, groups, "item_name", "item_group").groupBy(month_of("create_date").alias("month"), "item_group").agg(
+        F.count_distinct("item_name").alias("items"), F.coalesce(F.sum("item_quantity"), F.lit(0)).cast(SUM).alias("quantity"),
+        F.coalesce(F.sum("item_subtotal"), F.lit(0)).cast(SUM).alias("revenue"))
+
+
+def unlisted_items(lines: DataFrame, products: DataFrame, groups: DataFrame) -> DataFrame:
+    """English names of sold items that have no group yet, for whoever keeps the list."""
+    sold = lines.where(F.col("type_report") == ACTUAL).select("product_id", "item_name").distinct()
+    named = sold.join(products.select("product_id", "name_en"), "product_id", "left").select(F.coalesce("name_en", "item_name").alias("item_name")).distinct()
+    return new_rows(named.where("item_name is not null"), groups, ["item_name"])
+
+
 def products_bought_together(lines: DataFrame) -> DataFrame:
     """Pairs of products that share an order, with the orders of both and the lift.
 

@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 SOURCE_TABLES = [
     "appointments", "patients", "users", "event_logs", "invoices", "clinics", "cluster_clinic_relationship",
-    "wp_posts", "wp_postmeta", "wp_woocommerce_order_items", "wp_woocommerce_order_itemmeta", "order_documents",
+    "wp_posts", "wp_postmeta", "wp_woocommerce_order_items", "wp_woocommerce_order_itemmeta", "order_documents", "practitioners",
 ]
 
 
