@@ -17,10 +17,15 @@ def parse(c: Column | str) -> Column:
     """VARIANT of valid JSON text; NULL for NULL or malformed text.
 
     Text after the first value makes it malformed, which the parser alone
-    would ignore."""
+    would ignore.  Where several fields come from one text, parse it in a
+    projection of its own, or Spark parses it for each field."""
     v = F.try_parse_json(F.concat(F.lit("["), col_of(c), F.lit(f',"{_END}"]')))
-    whole = (F.try_variant_get(v, "$[1]", "string") == _END) & F.try_variant_get(v, "$[2]", "variant").isNull()
-    return F.when(whole, F.try_variant_get(v, "$[0]", "variant"))
+
+    def only(v: Column) -> Column:
+        whole = (F.try_variant_get(v, "$[1]", "string") == _END) & F.try_variant_get(v, "$[2]", "variant").isNull()
+        return F.when(whole, F.try_variant_get(v, "$[0]", "variant"))
+    # The lambda's argument is computed once, however often it is used.
+    return F.get(F.transform(F.array(v), only), F.lit(0))
 
 
 def field(v: Column, path: str, type_: str = "string") -> Column:
@@ -28,11 +33,6 @@ def field(v: Column, path: str, type_: str = "string") -> Column:
     return F.try_variant_get(v, path, type_)
 
 
-def parsed(c: Column | str, **paths: str) -> Column:
-    """Several texts at JSON paths of one JSON text, as a struct; the text is parsed once."""
-    return F.transform(F.array(parse(c)), lambda v: F.struct(*[field(v, path).alias(name) for name, path in paths.items()]))[0]
-
-
 def text_field(c: Column | str, path: str, type_: str = "string") -> Column:
     """Value at a JSON path of JSON text."""
     return field(parse(c), path, type_)

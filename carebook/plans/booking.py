@@ -32,7 +32,7 @@ def last_status_events(event_logs: DataFrame) -> DataFrame:
     ev = latest_event(
         event_logs, "data_id", "id", ["created_by", "data_changed", "updated_at"],
         where=(F.col("table_name") == "appointments") & F.col("sub_action").contains("changed_status"))
-    v = jsonf.parse(F.col("data_changed"))
+    ev, v = ev.withColumn("__change", jsonf.parse("data_changed")), F.col("__change")
     return ev.select(
         F.col("data_id").alias("appointment_id"), F.col("id").alias("event_id"), "created_by", "updated_at",
         jsonf.field(v, "$.status.original").alias("original"),
@@ -161,9 +161,8 @@ def appointment_facts(t: Tables) -> DataFrame:
     return _fact_base(t).select(*FACT_COLUMNS)
 
 
-def finance_columns(mpp_finance: Column, extra_info: Column) -> list[Column]:
-    """Lab status label, nurse fee, B2B flag and platform from the JSON text columns."""
-    fin = jsonf.parse(mpp_finance)
+def finance_columns(fin: Column, extra_info: Column) -> list[Column]:
+    """Lab status label, nurse fee, B2B flag and platform, from the parsed finance details and the text of the extra ones."""
     lab = jsonf.field(fin, "$.lab_status")
     lab_label = None
     for code, label in cfg.LAB_STATUS_LABELS.items():
@@ -184,8 +183,8 @@ def appointment_finance_facts(t: Tables, wide: bool = False, extra_cols: list[st
     finance columns.  ``extra_cols`` carries further appointment or patient
     columns."""
     carried = [c for c in extra_cols if c != "display_name"]
-    base = _fact_base(t, ["address", "mpp_finance", "extra_info", *carried])
-    fin = finance_columns(F.col("mpp_finance"), F.col("extra_info"))
+    base = _fact_base(t, ["address", "mpp_finance", "extra_info", *carried]).withColumn("__finance", jsonf.parse("mpp_finance"))
+    fin = finance_columns(F.col("__finance"), F.col("extra_info"))
     head = FACT_COLUMNS if wide else ["appointment_id", "cluster_id"]
     return base.select(*head, *fin, "address", *extra_cols)
 
@@ -245,7 +244,7 @@ def invoice_items(invoices: DataFrame) -> DataFrame:
     else ``items.services.extra`` as an object (item 0, quantity 1).  NULL,
     JSON null, malformed or non-JSON text and empty arrays give no rows.
     """
-    v = jsonf.parse(F.col("item_detail"))
+    invoices, v = invoices.withColumn("__detail", jsonf.parse("item_detail")), F.col("__detail")
     services = F.try_variant_get(v, "$.items.services", f"array<{ITEM_SCHEMA}>")
     sale = F.try_variant_get(v, "$.items.sale_services", f"array<{ITEM_SCHEMA}>")
     extra = F.try_variant_get(v, "$.items.services.extra", EXTRA_SCHEMA)
@@ -285,7 +284,7 @@ def invoice_rollup(t: Tables) -> DataFrame:
     appointment, a naturally small group.
     """
     inv = t.invoices.where(F.col("type") != "cares-order").where(F.col("appointment_id").isNotNull())
-    v = jsonf.parse(F.col("item_detail"))
+    inv, v = inv.withColumn("__detail", jsonf.parse("item_detail")), F.col("__detail")
     services = F.coalesce(F.try_variant_get(v, "$.items.services", f"array<{ITEM_SCHEMA}>"),
                           F.try_variant_get(v, "$.items.sale_services", f"array<{ITEM_SCHEMA}>"))
     inv = inv.select(

@@ -80,11 +80,12 @@ def status_change_breaks(event_logs: DataFrame) -> DataFrame:
 
     An event logged again under a new id counts once, with its lowest id.
     Changes follow each other by time, then id."""
-    change = jsonf.parsed("data_changed", original="$.status.original", target="$.status.changes")
     log = event_logs.where((F.col("table_name") == "appointments") & F.col("sub_action").contains("changed_status"))
     once = log.groupBy(*[c for c in log.columns if c != "id"]).agg(F.min("id").alias("event_id"))
-    changes = once.select("event_id", F.col("data_id").alias("appointment_id"), "updated_at", change.alias("c")).select(
-        "event_id", "appointment_id", "updated_at", "c.*").where("original is not null and target is not null")
+    change = F.col("change")
+    changes = once.withColumn("change", jsonf.parse("data_changed")).select(
+        "event_id", F.col("data_id").alias("appointment_id"), "updated_at", jsonf.field(change, "$.status.original").alias("original"),
+        jsonf.field(change, "$.status.changes").alias("target")).where("original is not null and target is not null")
     near = nearest_values(changes, "appointment_id", ["updated_at", "event_id"], F.struct("event_id", "target"), before="previous")
     return near.where(F.col("previous.target") != F.col("original")).select(
         "event_id", "appointment_id", "updated_at", F.col("previous.event_id").alias("previous_event_id"),
