@@ -27,7 +27,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,9 +41,9 @@ END_TOKEN = 2
 #: Ids after which a file is closed.  A longer document is never divided.
 FILE_TOKENS = 8_000_000
 #: Words whose ids a worker remembers before it starts afresh.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 300_000
 #: Bytes of text that are encoded at once.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 MARK, _HEAD = b"CBTOKENS", struct.Struct("<8s7q")
 _LOWER = byte_table(lower=True)
 #: 1 for ASCII letters and digits, 2 for ASCII symbols but the apostrophe.
@@ -111,14 +110,13 @@ def word_encoder(path: str, end_token: int) -> WordEncoder:
     return WordEncoder(path, end_token)
 
 
-def file_bytes(part: int, number: int, ids: pa.ChunkedArray, doc_ids: pa.ChunkedArray, width: int) -> bytes:
-    """One file without its closing line feed."""
-    ends = np.cumsum(pc.binary_length(ids).to_numpy().astype(np.int64)) // width
-    known = doc_ids.drop_null().to_numpy()
+def file_bytes(part: int, number: int, ids: list[np.ndarray], sizes: list[np.ndarray], doc_ids: list[pa.Array]) -> bytes:
+    """One file without its closing line feed, from parts with their ids, the documents' numbers of ids, and their ``doc_id``."""
+    ends, names = np.cumsum(np.concatenate(sizes)), pa.concat_arrays(doc_ids)
+    known = names.drop_null().to_numpy()
     least = int(known.min(initial=2**63 - 1)) if len(known) else 0
-    head = _HEAD.pack(MARK, part, number, width, int(ends[-1]), len(ids), doc_ids.null_count, least)
-    texts = (text_bytes(chunk.cast(pa.large_binary()))[0] for chunk in ids.chunks)
-    return b"".join([head, *texts, EliasFano.encode(ends).to_bytes(), EliasFano.encode(known.view(np.uint64) - np.uint64(least % 2**64)).to_bytes()])
+    head = _HEAD.pack(MARK, part, number, ids[0].itemsize, int(ends[-1]), len(ends), names.null_count, least)
+    return b"".join([head, *ids, EliasFano.encode(ends).to_bytes(), EliasFano.encode(known.view(np.uint64) - np.uint64(least % 2**64)).to_bytes()])
 
 
 class TokenFile:
@@ -154,41 +152,25 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_token: in
     """
     width = 2 if max(load_tokenizer(vocabulary).get_vocab_size(), end_token + 1) <= 1 << 16 else 4
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, texts in slices(batch, "text", SLICE_BYTES):
-                ids, ends = word_encoder(vocabulary, end_token).encode(texts)
-                offsets = pa.py_buffer(np.concatenate(([0], ends * width)).astype(np.int32))
-                packed = pa.Array.from_buffers(pa.binary(), len(rows), [None, offsets, pa.py_buffer(ids.astype(f"<u{width}"))])
-                yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), packed], ["doc_id", "place", "ids"])
-
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number, size = TaskContext.get().partitionId(), 0, 0
-        held: list[pa.RecordBatch] = []
-
-        def close() -> pa.RecordBatch:
-            rows = pa.Table.from_batches(held).combine_chunks()
-            return pa.RecordBatch.from_arrays([pa.array([file_bytes(part, number, rows["ids"], rows["doc_id"], width)], pa.binary())], ["content"])
-
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, part, number, tokens = word_encoder(vocabulary, end_token), TaskContext.get().partitionId(), 0, 0
+        ids, sizes, doc_ids = [], [], []
         for batch in batches:
-            ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy()) // width
-            start = 0
-            while start < len(batch):
-                before = ends[start - 1] if start else 0
-                stop = min(len(batch), int(np.searchsorted(ends, before + file_tokens - size)) + 1)
-                held.append(batch.slice(start, stop - start))
-                size += ends[stop - 1] - before
-                start = stop
-                if size >= file_tokens:
-                    yield close()
-                    held, size, number = [], 0, number + 1
-        if held:
-            yield close()
-
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("place"), F.col("text").cast("string").alias("text"))
-    encoded = stored(rows.mapInArrow(encode, "doc_id long, place long, ids binary"), "token-ids")
-    order = [F.col("doc_id").asc_nulls_first(), F.col("place")]
-    files = encoded.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "ids").mapInArrow(assemble, "content binary")
+            for rows, texts in slices(batch, "text", min(SLICE_BYTES, 4 * file_tokens)):
+                found, ends = encoder.encode(texts)
+                ids.append(found.astype(f"<u{width}"))
+                sizes.append(np.diff(ends, prepend=0))
+                doc_ids.append(rows.column(0))
+                tokens += len(found)
+                if tokens >= file_tokens:
+                    yield pa.RecordBatch.from_arrays([pa.array([file_bytes(part, number, ids, sizes, doc_ids)], pa.binary())], ["content"])
+                    ids, sizes, doc_ids, tokens, number = [], [], [], 0, number + 1
+        if ids:
+            yield pa.RecordBatch.from_arrays([pa.array([file_bytes(part, number, ids, sizes, doc_ids)], pa.binary())], ["content"])
+
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
+    files = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, "content binary")
     # The text writer puts down the bytes of a string as they are, and a line feed after it.
     files.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).text(path)
 
