@@ -15,9 +15,19 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 #: Texts are worked on in slices of about this many bytes; a longer text is a slice of its own.
 SLICE_BYTES = 2 << 20
+#: Rows that Spark hands to Python at once.  Texts average some kilobytes, and each task holds a few such batches outside the JVM's heap.
+BATCH_ROWS = 1_000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Makes the session hand texts to Python in small batches, unless it is set to smaller ones."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, BATCH_ROWS)
 
 
 def byte_table(lower: bool = False, spaces: bytes = b"") -> np.ndarray:
