@@ -597,6 +597,12 @@ def monthly_bookings_stream(spark: SparkSession, root: str) -> DataFrame:
     return feeds.run_feed(spark, "monthly_bookings", _t(spark, root).path("appointments"))
 
 
+def unanswered_requests_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Booking requests that no clinic answered within a day, maintained from two streams."""
+    t = _t(spark, root)
+    return feeds.run_unanswered_requests(spark, t.path("appointments"), t.path("event_logs"), t.users)
+
+
 # ---------------------------------------------------------------- refresh
 
 def raw_snapshot(spark: SparkSession, root: str) -> DataFrame:

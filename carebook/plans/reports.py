@@ -151,17 +151,22 @@ def status_event_mismatch(appointments: DataFrame, event_logs: DataFrame) -> Dat
         "appointment_id", "status", "event_id", "event_target", "later_by_time")
 
 
+def booking_answers(event_logs: DataFrame, users: DataFrame) -> DataFrame:
+    """Approvals and rejections of bookings by anyone but a patient: ``appointment_id, answered_at``."""
+    target = jsonf.text_field("data_changed", "$.status.changes")
+    answers = event_logs.where((F.col("table_name") == "appointments") & F.col("sub_action").contains("changed_status")
+                               & target.isin("approve", "reject")).select("data_id", "created_by", "updated_at")
+    patients = users.where(F.col("type").contains("patient")).select(F.col("id").alias("patient"))
+    return answers.join(patients, F.col("created_by") == F.col("patient"), "left").where("patient is null").select(
+        F.col("data_id").alias("appointment_id"), F.col("updated_at").alias("answered_at"))
+
+
 def clinic_response_times(appointments: DataFrame, event_logs: DataFrame, users: DataFrame) -> DataFrame:
     """How fast each clinic answers the booking requests of a month.
 
     An answer is an approval or rejection by anyone but a patient; the
     earliest counts, and one dated before its booking took no time."""
-    target = jsonf.text_field("data_changed", "$.status.changes")
-    answers = event_logs.where((F.col("table_name") == "appointments") & F.col("sub_action").contains("changed_status")
-                               & target.isin("approve", "reject")).select("data_id", "created_by", "updated_at")
-    patients = users.where(F.col("type").contains("patient")).select(F.col("id").alias("created_by"))
-    first = answers.join(patients, "created_by", "left_anti").groupBy(F.col("data_id").alias("id")).agg(
-        F.min("updated_at").alias("answered_at"))
+    first = booking_answers(event_logs, users).groupBy(F.col("appointment_id").alias("id")).agg(F.min("answered_at").alias("answered_at"))
     waited = F.greatest(F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("answered_at")), F.lit(0))
     a = materialize(appointments.join(first, "id", "left").select(
         "id", "clinic_id", month_of("created_at").alias("month"),

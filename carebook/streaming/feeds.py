@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from carebook.functions import jsonf
 from carebook.operators.aggregates import month_of
 from carebook.operators.windows import dedupe
+from carebook.plans.reports import booking_answers
 from carebook.session import shared_dir
 
 
@@ -172,3 +173,38 @@ def run_feed(spark: SparkSession, name: str, table_path: str, max_files: int | N
         # Nothing has arrived yet: the feed's empty table.
         return build(spark.read.schema(schema).parquet(table_path).limit(0))
     return current
+
+
+# -------------------------------------------------------- two streams in one
+
+ANSWER_HOURS = 24
+
+
+def request_updates(appointments: DataFrame, event_logs: DataFrame, users: DataFrame) -> DataFrame:
+    """Per appointment, its clinic, when it was requested and the earliest answer so far.
+
+    Bookings and answers go into one state per appointment, so it does not
+    matter which of them arrives first, or how late."""
+    booked = appointments.select(F.col("id").alias("appointment_id"), F.struct("created_at", "clinic_id").alias("request"))
+    answers = booking_answers(event_logs, users)
+    both = booked.withColumn("answered_at", F.lit(None).cast("timestamp_ntz")).unionByName(
+        answers.withColumn("request", F.lit(None).cast(booked.schema["request"].dataType)))
+    return both.groupBy("appointment_id").agg(F.max("request").alias("r"), F.min("answered_at").alias("answered_at")).select(
+        "appointment_id", "r.clinic_id", "r.created_at", "answered_at")
+
+
+def run_unanswered_requests(spark: SparkSession, appointments: str, event_logs: str, users: DataFrame, max_files: int | None = None,
+                            location: tuple[str, str] | None = None) -> DataFrame:
+    """Process the bookings and audit events that have arrived, then return the requests without an answer within a day.
+
+    A request leaves the list when a timely answer is logged, however late."""
+    def stream(path: str) -> DataFrame:
+        return stream_table(spark, path, spark.read.parquet(path).schema, max_files)
+    target, checkpoint = location or stream_location(spark, "unanswered_requests", appointments)
+    run_upserts(request_updates(stream(appointments), stream(event_logs), users), target, checkpoint).awaitTermination()
+    compact_upserts(spark, target, ["appointment_id"])
+    current = read_upserts(spark, target, ["appointment_id"])
+    if current is None:
+        current = request_updates(spark.read.parquet(appointments).limit(0), spark.read.parquet(event_logs).limit(0), users)
+    in_time = F.col("answered_at") <= F.col("created_at") + F.make_dt_interval(hours=F.lit(ANSWER_HOURS))
+    return current.where(F.col("created_at").isNotNull() & ~F.coalesce(in_time, F.lit(False))).select("appointment_id", "clinic_id", "created_at", "answered_at")

@@ -116,3 +116,25 @@ def test_text_after_a_json_value_is_malformed(spark):
     texts = ['{"a": 1}', ' [1, 2] ', "null", '{"a": 1} xyz', '{"a": 1}]', "1, 2", '{"a": ', "", None]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", jsonf.parse("t").isNotNull().alias("ok")).collect()
     assert [r.ok for r in sorted(rows)] == [True, True, True, False, False, False, False, False, False]
+
+
+def test_request_leaves_the_list_when_its_answer_is_logged_late(spark):
+    # Bookings and events made up for the test.
+    scratch = tempfile.mkdtemp(prefix="requests-")
+    noon = dt.datetime(2024, 5, 1, 12)
+
+    def land(bookings, events):
+        spark.createDataFrame([(i, 7, noon) for i in bookings], "id long, clinic_id long, created_at timestamp_ntz").coalesce(1).write.mode("append").parquet(f"{scratch}/a")
+        spark.createDataFrame([(k, i, by, noon + dt.timedelta(hours=h), "appointments", "changed_status", '{"status": {"original": "request", "changes": "approve"}}')
+                               for k, (i, by, h) in enumerate(events)],
+                              "id long, data_id long, created_by long, updated_at timestamp_ntz, table_name string, sub_action string, data_changed string").coalesce(1).write.mode("append").parquet(f"{scratch}/e")
+
+    def run():
+        users = spark.createDataFrame([(1, "staff_cs"), (2, "patient")], "id long, type string")
+        rows = feeds.run_unanswered_requests(spark, f"{scratch}/a", f"{scratch}/e", users, location=(f"{scratch}/table", f"{scratch}/checkpoint")).collect()
+        return {r.appointment_id: r.answered_at for r in rows}
+    # The answer to booking 4 is logged before the booking itself arrives; a patient's own change is no answer.
+    land([1, 2, 3], [(1, 1, 24), (2, 1, 30), (3, 2, 1), (4, None, 2)])
+    assert run() == {2: noon + dt.timedelta(hours=30), 3: None}
+    land([4, 5], [(2, 1, 5), (3, 1, -1)])
+    assert run() == {5: None}
