@@ -19,6 +19,7 @@ from carebook.llm.mixing import mix_sources
 from carebook.llm.near_duplicates import near_duplicate_groups
 from carebook.llm.packing import default_vocabulary, pack_documents
 from carebook.llm.repeated_passages import without_repeated_passages
+from carebook.llm.text_batches import small_batches
 from carebook.llm.toxicity import with_toxicity
 from carebook.session import stored
 
@@ -30,6 +31,7 @@ PASSAGE_WORDS, PASSAGE_LEAD = 51, 8
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are likelier harmless than toxic, judged by the extract's labels."""
+    small_batches(spark)
     own = {c: f"own_{k}" for k, c in enumerate(docs.columns) if c.lower() not in ("doc_id", "text")}
     scored = with_toxicity(docs.withColumnsRenamed(own), spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return scored.where("toxicity < 0.5").drop("toxicity", "toxicity_evidence").withColumnsRenamed({v: k for k, v in own.items()}).select(docs.columns)
@@ -41,6 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows that share a ``doc_id`` are one document, of which the row with the
     smallest text stays.  Rows without an id stay.
     """
+    small_batches(spark)
     seen = near_duplicate_groups(docs, NEAR_DUPLICATE_PERCENT).where("doc_id is not null").groupBy(F.col("doc_id").alias("seen_id")) \
         .agg(F.max("kept").alias("seen_kept"), F.count(F.lit(1)).alias("seen_rows"))
     special = stored(seen.where("not seen_kept or seen_rows > 1"), "near-duplicates")
@@ -60,6 +63,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Every document stays, if only with an empty text; a null text stays null.
     """
+    small_batches(spark)
     cut = without_repeated_passages(docs, PASSAGE_WORDS, PASSAGE_LEAD, in_words=True).where("n_removed > 0").dropDuplicates(["row_id", "row_hash"]) \
         .select(F.col("row_id").alias("cut_id"), F.col("row_hash").alias("cut_hash"), F.col("kept").cast("string").alias("cut_text"))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -78,6 +82,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' token ids in pieces, each with its place in a training sequence."""
+    small_batches(spark)
     return pack_documents(docs, default_vocabulary())
 
 
