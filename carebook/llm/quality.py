@@ -4,9 +4,10 @@ Words and word pairs are hashed into buckets.  One multinomial over the buckets
 comes from a bounded sample of documents labelled as good, another from every
 document of the corpus.  A document's score is the mean log-likelihood ratio of
 its n-grams under the two, so length does not matter.  The threshold is fixed
-by trusted documents kept out of the counts: it lies so far below their mean
-that practically all good documents pass, and every document is judged by it
-alike.  Plain counts (repeated phrases, lines, symbols) go along with the score.
+by labelled documents kept out of the counts: of all cuts that lose hardly any
+good document it is the one that rejects most bad ones, and every document is
+judged by it alike.  Plain counts (repeated phrases, lines, symbols) go along
+with the score.
 """
 
 from __future__ import annotations
@@ -20,11 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carebook.llm.examples import labelled_texts
-from carebook.llm.text_batches import Words, byte_table, coded, mix, slices, split_words, text_bytes, windows
+from carebook.llm.text_batches import Words, byte_table, coded, mix, slices, split_words, text_bytes, widened, windows
 
 BUCKETS = 1 << 16
-MAX_TRUSTED = 20_000
-#: Standard deviations below the mean of trusted documents at which the threshold lies.
+#: Labelled documents that counts and threshold are taken from.
+MAX_LABELLED = 20_000
+#: Share of good documents that the threshold may reject.
+GOOD_LOST = 0.002
+#: Standard deviations below the mean of good documents at which the threshold lies if no document is labelled as bad.
 TOLERANCE = 5.0
 LEAST_WORDS, REPEATED_PERCENT = 50, 50
 _LOWER = byte_table(lower=True)
@@ -101,36 +105,48 @@ NEW_COLUMNS = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_
                "base_failed": "boolean", "quality_score": "double", "kept": "boolean"}
 
 
-def with_quality(docs: DataFrame, labels: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+def choose_threshold(good: np.ndarray, bad: np.ndarray, good_lost: float = GOOD_LOST) -> float:
+    """Score from which a document passes, given scores of good and bad documents.
+
+    As many bad ones lie below it as can while at most the share ``good_lost``
+    of the good ones does; it lies midway between the best of these bad ones and
+    the next good one.  Without good documents everything passes.
+    """
+    if not len(good):
+        return -np.inf
+    least = np.sort(good)[int(good_lost * len(good))]
+    below = bad[bad < least]
+    if len(below):
+        return float((below.max() + good[good > below.max()].min()) / 2)
+    return float(min(least, good.mean() - TOLERANCE * good.std()))
+
+
+def with_quality(docs: DataFrame, labels: DataFrame, good_lost: float = GOOD_LOST) -> DataFrame:
     """``docs`` with word counts, ``quality_score`` and the verdict ``kept``.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
-    ``quality`` (1: good).  Words lie between ASCII white space.  A document
+    ``quality`` (1: good, 0: bad).  Words lie between ASCII white space.  A document
     fails outright with fewer than 50 words, or if over half of its words lie
     in three-word runs that it repeats; null and empty texts do.  Others are
     kept if their score reaches the threshold.  Without good labelled documents
     every score is 0 and passes.  Columns named like the new ones are replaced.
     Each row is judged by its text alone, whatever its id.
     """
-    docs = docs.drop(*NEW_COLUMNS)
-    trusted = labelled_texts(docs, labels, "quality", MAX_TRUSTED).where("label = 1")
-    kept_out = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
-    good, all_ = bucket_counts(trusted.where(~kept_out)), bucket_counts(docs.select(F.col("text").cast("string").alias("text")))
+    docs, added = docs.drop(*NEW_COLUMNS), ", ".join(f"{name} {kind}" for name, kind in NEW_COLUMNS.items())
+    known = labelled_texts(docs, labels, "quality", MAX_LABELLED)
+    counted = (F.col("label") == 1) & (F.pmod(F.xxhash64("doc_id"), F.lit(5)) != 0)
+    good, all_ = bucket_counts(known.where(counted)), bucket_counts(docs.select(F.col("text").cast("string").alias("text")))
     if good.sum():
         # Each bucket is smoothed towards the corpus by as much weight as a bucket has on average.
         weight = good.sum() / BUCKETS
         whole = (all_ + 1) / (all_.sum() + BUCKETS)
         ratio = np.log((good + weight * whole * BUCKETS) / (good.sum() + weight * BUCKETS) / whole)
-        scores = trusted.where(kept_out).select("text").mapInArrow(_judge(ratio, 0.0), f"text string, {_ddl()}").where("not base_failed")
-        mean, spread = scores.agg(F.avg("quality_score"), F.stddev_pop("quality_score")).first()
+        unseen = known.where(~counted).select("label", "text")
+        scores = unseen.mapInArrow(_judge(ratio, 0.0), widened(unseen, added)).where("not base_failed").select("label", "quality_score").collect()
+        threshold = choose_threshold(*(np.array([r["quality_score"] for r in scores if r["label"] == label]) for label in (1, 0)), good_lost)
     else:
-        ratio, mean, spread = np.zeros(BUCKETS), None, None
-    threshold = -np.inf if mean is None else mean - tolerance * spread
-    return docs.mapInArrow(_judge(ratio, threshold), f"{docs._jdf.schema().toDDL()}, {_ddl()}")
-
-
-def _ddl() -> str:
-    return ", ".join(f"{name} {kind}" for name, kind in NEW_COLUMNS.items())
+        ratio, threshold = np.zeros(BUCKETS), -np.inf
+    return docs.mapInArrow(_judge(ratio, threshold), widened(docs, added))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 #: Texts are worked on in slices of about this many bytes; a longer text is a slice of its own.
 SLICE_BYTES = 2 << 20
@@ -30,6 +31,11 @@ def small_batches(spark: SparkSession) -> None:
         spark.conf.set(name, BATCH_ROWS)
 
 
+def widened(df: DataFrame, added: str) -> StructType:
+    """The schema of `df` with further columns, given as `name type, ...`."""
+    return StructType([*df.schema.fields, *StructType.fromDDL(added).fields])
+
+
 def byte_table(lower: bool = False, spaces: bytes = b"") -> np.ndarray:
     """Byte-to-byte table that lower-cases A-Z and turns the given ASCII bytes into spaces."""
     table = np.arange(256, dtype=np.uint8)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from carebook.llm.examples import held_out, labelled_texts
 from carebook.llm.nearest import BlockMaxIndex
-from carebook.llm.text_batches import Words, byte_table, slices, split_words
+from carebook.llm.text_batches import Words, byte_table, slices, split_words, widened
 from carebook.session import stored
 
 #: Labelled documents that the examples are drawn from, and terms kept.
@@ -180,7 +180,7 @@ def with_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     docs = docs.drop("toxicity", "toxicity_evidence")
     model = fit(docs, labels)
     added = "toxicity double, toxicity_evidence array<struct<doc_id:long,label:int,cosine:double>>"
-    return docs.mapInArrow(_score(model), f"{docs._jdf.schema().toDDL()}, {added}")
+    return docs.mapInArrow(_score(model), widened(docs, added))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,10 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-from carebook.llm.quality import document_quality, with_quality
+import numpy as np
+import pytest
+from carebook.llm.examples import held_out
+from carebook.llm.quality import choose_threshold, document_quality, with_quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -34,11 +37,20 @@ def test_counts_match_plain_python(spark, odd):
         assert r.kept == (not r.base_failed)
 
 
-def test_good_documents_stay(spark, small):
-    rows = document_quality(spark, small).join(spark.read.parquet(f"{small}/labels.parquet"), "doc_id").where("not base_failed").collect()
-    good, bad = ([r for r in rows if r.quality == q] for q in (1, 0))
-    assert sum(r.kept for r in good) >= 0.99 * len(good)
-    assert sum(r.quality_score for r in good) / len(good) > sum(r.quality_score for r in bad) / len(bad) + 0.1
+def test_bad_documents_go_and_good_ones_stay(spark, small):
+    """Judged on labels that the threshold was not chosen from."""
+    labels = spark.read.parquet(f"{small}/labels.parquet").where(held_out())
+    rows = document_quality(spark, small).join(labels, "doc_id").where("not base_failed").collect()
+    good, bad = ([r.kept for r in rows if r.quality == q] for q in (1, 0))
+    assert len(good) > 50 and sum(good) >= 0.98 * len(good) and bad and sum(bad) <= 0.2 * len(bad)
+
+
+def test_threshold_lies_between_good_and_bad():
+    good, bad = np.arange(1000) / 1000, np.arange(-50, 3) / 1000 - 0.0005
+    assert choose_threshold(good, bad, 0.002) == pytest.approx((0.002 + 0.0015) / 2)
+    assert choose_threshold(good + 1, bad, 0) == pytest.approx((1 + 0.0015) / 2)
+    assert choose_threshold(good, bad[:0]) == pytest.approx(good.mean() - 5 * good.std())
+    assert choose_threshold(good[:0], bad) == -np.inf
 
 
 def test_empty_table(spark):
