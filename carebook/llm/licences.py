@@ -75,10 +75,28 @@ CREATIVE_COMMONS = (
     ("cc-by-sa", r"by sa|attribution share ?alike"),
     ("cc-by", r"by|attribution"),
 )
+#: Licence identifiers as they stand after an SPDX tag or in addresses at opensource.org, and their labels; versions are read apart.
+IDENTIFIERS = {
+    "mit": "mit", "mit 0": "mit-0", "isc": "isc", "0bsd": "0bsd", "bsd 2 clause": "bsd-2-clause", "bsd 3 clause": "bsd-3-clause", "unlicense": "unlicense",
+    "zlib": "zlib", "x11": "x11", "curl": "curl", "ncsa": "ncsa", "postgresql": "postgresql", "openssl": "openssl", "vim": "vim", "wtfpl": "wtfpl",
+    "apache": "apache", "gpl": "gpl", "lgpl": "lgpl", "agpl": "agpl", "gfdl": "gfdl", "mpl": "mpl", "epl": "epl", "cc0 1 0": "cc0", "bsl 1 0": "bsl-1.0",
+    "ms pl": "ms-pl", "ms rl": "ms-rl", "ofl 1 1": "ofl-1.1", "artistic 2 0": "artistic-2.0",
+}
 #: Sentences that stand for a licence or a claim of rights: label, keyword, pattern, certainty.
 SENTENCES = (
     ("mit", "hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy", 1.0),
     ("mit", "mit license", r"(?:under|the) (?:terms of )?(?:the )?mit license", 1.0),
+    ("mit", "under mit", r"under mit", 0.9),
+    ("mit", "mit licensed", r"mit licensed", 0.9),
+    ("isc", "under isc", r"under isc", 0.9),
+    ("gpl", "gnu org licenses gpl", r"gnu org licenses gpl", 1.0),
+    ("lgpl", "gnu org licenses lgpl", r"gnu org licenses lgpl", 1.0),
+    ("agpl", "gnu org licenses agpl", r"gnu org licenses agpl", 1.0),
+    ("gfdl", "gnu org licenses fdl", r"gnu org licenses fdl", 1.0),
+    ("apache-2.0", "apache org licenses", r"apache org licenses license 2 0", 1.0),
+    ("mpl-2.0", "mozilla org", r"mozilla org (?:en us )?mpl 2 0", 1.0),
+    ("cc0", "creativecommons org", r"creativecommons org publicdomain zero 1 0", 1.0),
+    ("public-domain", "creativecommons org", r"creativecommons org publicdomain mark 1 0", 1.0),
     ("mit", "expat", r"expat licen[cs]e", 0.9),
     ("isc", "and or distribute", r"permission to use copy modify and or distribute this software for any purpose", 1.0),
     ("bsd", "source and binary", r"redistribution and use in source and binary forms with or without modification", 1.0),
@@ -123,6 +141,8 @@ def signature_rules() -> list[Rule]:
             for key in keys:
                 rules.append(_rule(f"{label}-{number}", 3, key, rf"(?:{names})(?: v| version| v ?ersion)? ?{version}(?: or (?:any )?later)?", 1.0))
             rules.append(_rule(f"{label}-{number}", 4, "spdx", rf"spdx license identifier {label.replace('-', ' ')} {version}(?: only| or later)?", 1.0))
+            for site in ("opensource org", *(["gnu org"] if label in ("gpl", "lgpl", "agpl") else [])):
+                rules.append(_rule(f"{label}-{number}", 4, site, rf"{site} licenses? {label.replace('-', ' ')} {version}", 1.0))
         bare = names if label != "apache" else r"apache(?: software)? licen[cs]e"
         rules += [_rule(label, 2, key, bare, 0.9) for key in keys]
     for label, terms in CREATIVE_COMMONS:
@@ -130,16 +150,24 @@ def signature_rules() -> list[Rule]:
             for version in ("1 0", "2 0", "2 5", "3 0", "4 0"):
                 rules.append(_rule(f"{label}-{version.replace(' ', '.')}", 3, f"{name} ", rf"{name} (?:{terms})(?: international| licen[cs]e| unported| generic)* {version}", 1.0))
             rules.append(_rule(label, 2, f"{name} ", rf"{name} (?:{terms})", 0.9))
+        for version in ("1 0", "2 0", "2 5", "3 0", "4 0"):
+            rules.append(_rule(f"{label}-{version.replace(' ', '.')}", 4, "creativecommons org", rf"creativecommons org licenses (?:{terms}) {version}", 1.0))
+        rules.append(_rule(label, 2, "creativecommons org", rf"creativecommons org licenses (?:{terms})", 1.0))
+    for identifier, label in IDENTIFIERS.items():
+        rules.append(_rule(label, 2, "spdx", rf"spdx license identifier {identifier}", 1.0))
+        rules.append(_rule(label, 2, "opensource org", rf"opensource org licenses? {identifier}(?: license)?(?: php)?", 1.0))
     rules += [_rule(label, 1, keyword, pattern, certainty) for label, keyword, pattern, certainty in SENTENCES]
     return sorted(rules, key=lambda r: -r.priority)
 
 
 def resolve(found: list[tuple[int, int, int, str, float]]) -> list[tuple[int, int, int, str, float]]:
     """Detections (start, end, priority, label, certainty) that lie inside no other of at least their priority."""
-    kept: list[tuple[int, int, int, str, float]] = []
-    for hit in sorted(set(found), key=lambda h: (-h[2], h[0] - h[1], h[0], h[3])):
-        if not any(k[0] <= hit[0] and hit[1] <= k[1] for k in kept):
+    kept = []
+    reach = dict.fromkeys({hit[2] for hit in found}, -1)
+    for hit in sorted(found, key=lambda h: (h[0], -h[1], -h[2], h[3], -h[4])):
+        if reach[hit[2]] < hit[1]:
             kept.append(hit)
+            reach |= {p: max(end, hit[1]) for p, end in reach.items() if p <= hit[2]}
     return sorted(kept)
 
 
@@ -186,12 +214,14 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             base = [(0, None, None, "", [])] * len(part)
             for row, own in rules.items():
                 words = text[edges[row] : edges[row + 1] - 1]
-                word = lambda at, words=words: words[:at].split().__len__()
+                spaces = np.flatnonzero(np.frombuffer(words, dtype=np.uint8) == 32)
+                lead = int(words[:1] == b" ")
+                word = lambda at, spaces=spaces, lead=lead: int(np.searchsorted(spaces, at)) - lead
                 places = [(m.start(), label) for phrase, pattern, label in _PHRASES if phrase in words for m in pattern.finditer(words)]
                 found = resolve([(m.start(), m.end(), r.priority, r.label, r.certainty) for r in own for m in r.pattern.finditer(words)])
                 spots = [word(at) for at, _ in places]
                 base[row] = (len(spots), min(spots, default=None), max(spots, default=None), ",".join(sorted({b for _, b in places})),
-                             [{"label": x[3], "first_word": word(x[0]), "last_word": word(x[1]) - 1, "certainty": x[4]} for x in found])
+                             [{"label": x[3], "first_word": word(x[0]), "last_word": word(x[1]), "certainty": x[4]} for x in found])
             columns = [pa.array([b[k] for b in base], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.string(), kind))]
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(n_words.astype(np.int64)), *columns],
                                              ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "notices"])

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import itertools
+import random
 import re
+import time
 from collections import defaultdict
 
 from carebook.llm.licences import BASE, document_licences, licence_notices, resolve, signature_rules
@@ -75,6 +77,36 @@ def test_short_names_without_a_version(spark):
     assert {names[r.doc_id]: [n.label for n in r.notices] for r in licence_notices(docs).collect()} == {n: [n] for n in names}
 
 
+def test_identifiers_and_addresses(spark):
+    texts = {"SPDX-License-Identifier: MIT": "mit", "// SPDX-License-Identifier: ISC": "isc", "SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3",
+             "SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause", "see https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa-4.0",
+             "creativecommons.org/licenses/by/": "cc-by", "http://creativecommons.org/publicdomain/zero/1.0/": "cc0",
+             "http://www.apache.org/licenses/LICENSE-2.0": "apache-2.0", "https://opensource.org/licenses/MIT": "mit", "opensource.org/license/isc-license-txt": "isc",
+             "https://opensource.org/licenses/GPL-3.0": "gpl-3", "<https://www.gnu.org/licenses/gpl-3.0.html>": "gpl-3", "gnu.org/licenses/lgpl.txt": "lgpl",
+             "Released under MIT.": "mit", "MIT licensed": "mit", "http://mozilla.org/MPL/2.0/": "mpl-2.0", "Wir kommen mit dem Zug.": ""}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {list(texts)[r.doc_id]: ",".join(sorted({n.label for n in r.notices})) for r in licence_notices(docs).collect()} == texts
+
+
+def test_resolve_matches_comparing_all_pairs():
+    rng = random.Random(5)
+    for _ in range(300):
+        found = [(a := rng.randrange(12), a + rng.randrange(1, 6), rng.randrange(1, 4), rng.choice("ab"), 1.0) for _ in range(rng.randrange(12))]
+        kept = []
+        for hit in sorted(set(found), key=lambda h: (-h[2], h[0] - h[1], h[0], h[3])):
+            if not any(k[0] <= hit[0] and hit[1] <= k[1] for k in kept):
+                kept.append(hit)
+        assert resolve(found) == sorted(kept)
+
+
+def test_long_text_with_many_notices(spark):
+    text = " the mit license" * 100_000
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    start = time.monotonic()
+    row = licence_notices(docs).selectExpr("n_words", "n_base", "first_word", "last_word", "size(notices) n", "notices[99999].last_word last").first()
+    assert tuple(row) == (300_000, 100_000, 1, 299_998, 100_000, 299_999) and time.monotonic() - start < 60
+
+
 def test_labels_keep_the_base_ones(spark, small):
     rows = document_licences(spark, small).collect()
     assert all(set(filter(None, r.base_labels.split(","))) <= set(r.labels.split(",")) and 0 <= r.score <= 1 for r in rows)
