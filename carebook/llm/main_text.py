@@ -21,14 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from carebook.llm.page_examples import EXAMPLES, TEXTS
-from carebook.llm.text_batches import slices
+from carebook.llm.text_batches import slices, widened
 
 #: Elements that flow within a line, so that they belong to the block around them.
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset(("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr "
+                   # formulas
+                   "math menclose mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics").split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as text.
-HIDDEN = frozenset("script style noscript template head title textarea select option button iframe object svg math canvas audio video datalist".split())
+HIDDEN = frozenset("script style noscript template head title textarea select option button iframe object svg canvas audio video datalist annotation annotation-xml".split())
 #: Elements that an opening tag of the named kind ends if they are open.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 SIBLINGS = {"li": ("li", "ul ol"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"), "td": ("td th", "tr table"), "th": ("td th", "tr table"), "option": ("option", "select")}
@@ -58,6 +60,7 @@ class PageTree(HTMLParser):
         self.blocks = [Block("page", -1, [], None)]
         self.texts: list[tuple[int, str]] = []
         self.open: list[tuple[str, int]] = [("page", 0)]
+        self.places: dict[str, list[int]] = {}
         self.hidden = self.links = 0
         self.feed(html)
         self.close()
@@ -67,18 +70,20 @@ class PageTree(HTMLParser):
             up.linked += self.blocks[k].linked
 
     def _end(self, at: int) -> None:
-        for tag, _ in self.open[at:]:
+        for tag, _ in reversed(self.open[at:]):
+            self.places[tag].pop()
             self.hidden -= tag in HIDDEN
             self.links -= tag == "a"
         del self.open[at:]
 
-    def _end_open(self, tags: tuple[str, ...] | list[str], within: list[str]) -> None:
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][0] in within:
-                return
-            if self.open[at][0] in tags:
-                self._end(at)
-                return
+    def _last(self, tags: list[str]) -> int:
+        """Place of the innermost open element of the named kinds, 0 if there is none."""
+        return max(self.places[t][-1] if self.places.get(t) else 0 for t in tags)
+
+    def _end_open(self, tags: list[str], within: list[str]) -> None:
+        at = self._last(tags)
+        if at > self._last(within):
+            self._end(at)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ENDS_PARAGRAPH:
@@ -86,6 +91,8 @@ class PageTree(HTMLParser):
         if tag in SIBLINGS:
             ends, within = SIBLINGS[tag]
             self._end_open(ends.split(), within.split())
+        if tag == "wbr":
+            return
         if tag in VOID:
             self.texts.append((self.open[-1][1], " "))
             return
@@ -98,16 +105,16 @@ class PageTree(HTMLParser):
             block = len(self.blocks) - 1
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
+        self.places.setdefault(tag, []).append(len(self.open))
         self.open.append((tag, block))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][0] == tag:
-                self._end(at)
-                return
+        at = self._last([tag])
+        if at:
+            self._end(at)
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
@@ -209,7 +216,7 @@ def with_main_text(pages: DataFrame, labelled: list[str] | None = None) -> DataF
                 texts = pa.array([model.text(page) for page in html.to_pylist()], pa.string())
                 yield pa.RecordBatch.from_arrays([*(part.column(k) for k in range(part.num_columns)), texts], [*part.schema.names, "text"])
 
-    return pages.mapInArrow(run, f"{pages._jdf.schema().toDDL()}, text string")
+    return pages.mapInArrow(run, widened(pages, "text string"))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ import html
 import itertools
 import math
 import re
+import time
 
 import pytest
 from carebook.llm.main_text import MainTextModel, PageTree, example_pages, features, page_texts, with_main_text
@@ -51,6 +52,18 @@ def test_given_pages_keep_their_articles(spark, small):
         assert r.text == want and r.n_chars == len(want)
 
 
+def test_words_and_formulas_stay_whole(model):
+    page = f"<article><h1>T</h1><p>{BODY}</p><p>super<wbr>cali and <math><mi>x</mi><mo>=</mo><msup><mi>y</mi><mn>2</mn></msup></math> hold.<br>Yes.</p></article>"
+    assert model.text(page) == f"T {BODY} supercali and x=y2 hold. Yes."
+
+
+@pytest.mark.parametrize("page", ["<div>" * 100_000 + "x", "<b>" * 100_000 + "<p>x</i>" * 50_000, "<ul><li>" * 50_000 + "x" + "</li></ul>" * 50_000])
+def test_deep_pages_take_seconds(model, page):
+    start = time.monotonic()
+    model.text(page)
+    assert time.monotonic() - start < 20
+
+
 def test_odd_rows(spark):
     deep = "<div>" * 3000 + "x"
     rows = [(1, None, 1), (1, None, 1), (None, "", 2), (3, "<", 3), (4, "<p", 3), (5, deep, 1), (6, "<p>" + "word " * 50000, 1), (7, "</p></div><!-- a <b", 1)]
