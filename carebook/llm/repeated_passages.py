@@ -207,13 +207,11 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH, lead: int =
     found = docs.where(F.octet_length("text") >= least).select(*_IDS, "text")
     runs = stored(found.mapInArrow(_find_runs(length, lead, unit), f"{ids}, suffix long, inner long, first long, last long, anchor long"), "runs")
 
-    alike = runs.groupBy("suffix").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("suffix")
-    shared = runs.join(alike, "suffix")
-    strings = shared.groupBy("suffix", "inner").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct(*_IDS, "first")).alias("sample"))
-    kinds = strings.groupBy("suffix").agg(F.count(F.lit(1)).alias("kinds"), F.min("copies").alias("least"))
-    mixed = strings.join(kinds.where("kinds > 1 and least = 1"), "suffix", "left") \
+    strings = runs.groupBy("suffix", "inner").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct(*_IDS, "first")).alias("sample"))
+    kinds = strings.groupBy("suffix").agg(F.count(F.lit(1)).alias("kinds"), F.min("copies").alias("least")).where("kinds > 1 and least = 1")
+    mixed = strings.join(kinds, "suffix", "left") \
         .select("suffix", "inner", "copies", "sample", F.ceil(F.col("kinds") / BLOCK_RUNS).alias("blocks")).where("copies > 1 or blocks is not null")
-    judged = shared.join(mixed, ["suffix", "inner"]).withColumn(
+    judged = runs.join(mixed, ["suffix", "inner"]).withColumn(
         "compare", F.col("blocks").isNotNull() & ((F.col("copies") == 1) | (F.col("sample") == F.struct(*_IDS, "first"))))
     per_row = stored(judged.groupBy(*_IDS).agg(
         _listed(judged, "repeated", ["first", "last"], F.col("copies") > 1),
