@@ -95,9 +95,10 @@ def mix_sources(docs: DataFrame, max_passes: float = MAX_PASSES, entropy: float
         .groupBy("source").agg(F.max("place").alias("mix_end"))
     plan = weights.join(ends.withColumnRenamed("source", "t"), F.col("source").eqNullSafe(F.col("t")), "left") \
         .select(F.col("source").alias("mix_source"), F.col("weight").alias("mix_weight"), F.col("whole").alias("mix_whole"), "mix_end")
-    copies = F.coalesce("mix_whole", F.lit(1)) + (place <= F.coalesce("mix_end", F.lit(-1))).cast("bigint")
-    return docs.select(*names).join(stored(plan, "mix-plan"), F.col("source").cast("string").eqNullSafe(F.col("mix_source")), "left") \
-        .select(*names, F.explode(F.sequence(F.lit(1).cast("bigint"), copies)).alias("mix_pass"), place.alias("mix_place"),
+    placed = docs.select(F.struct(*names).alias("row"), F.col("source").cast("string").alias("source"), place.alias("place"))
+    copies = F.coalesce("mix_whole", F.lit(1)) + (F.col("place") <= F.coalesce("mix_end", F.lit(-1))).cast("bigint")
+    return placed.join(stored(plan, "mix-plan"), F.col("source").eqNullSafe(F.col("mix_source")), "left") \
+        .select("row.*", F.explode(F.sequence(F.lit(1).cast("bigint"), copies)).alias("mix_pass"), F.col("place").alias("mix_place"),
                 F.coalesce("mix_weight", F.lit(0.0)).alias("mix_weight"))
 
 

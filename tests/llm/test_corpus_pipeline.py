@@ -59,3 +59,15 @@ def test_odd_rows_go_through_every_stage(spark, small):
             if name == "near duplicates":
                 assert Counter(r.doc_id for r in docs.collect()) == (Counter({None: 2, 1: 1, 2: 1, 3: 1}) if data else Counter())
         assert (docs.count() > 0) == bool(data)
+
+
+def test_columns_named_like_internal_ones_are_carried_along(spark, small):
+    names = ["seen_id", "seen_kept", "cut_id", "cut_hash", "cut_text", "row_id", "mix_source", "mix_whole", "mix_end", "place", "row", "toxicity_evidence", "d", "c", "s", "own_1"]
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(60)), "a" if i % 3 else "b", 9, *[f"{n}{i}" for n in names]) for i in range(12)]
+    rows += [(12, rows[0][1] + " end", *rows[0][2:]), rows[1]]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, source string, n_chars int, {', '.join(f'{n} string' for n in names)}")
+    for name, stage in cp.STAGES[:-1]:
+        docs = stored(stage(spark, docs, small), "test-stage")
+        assert docs.columns == ["doc_id", "text", "source", "n_chars", *names]
+    assert {tuple(r) for r in docs.collect()} == set(rows[:12])
+    assert cp.STAGES[-1][1](spark, docs, small).count() >= 12
