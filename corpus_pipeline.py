@@ -47,12 +47,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     seen = near_duplicate_groups(docs, NEAR_DUPLICATE_PERCENT).where("doc_id is not null").groupBy(F.col("doc_id").alias("seen_id")) \
         .agg(F.max("kept").alias("seen_kept"), F.count(F.lit(1)).alias("seen_rows"))
     special = stored(seen.where("not seen_kept or seen_rows > 1"), "near-duplicates")
-    match = F.col("doc_id").cast("bigint") == F.col("seen_id")
-    single = docs.join(special, match, "left_anti")
+    match = F.col("d.doc_id").cast("bigint") == F.col("s.seen_id")
+    single = docs.alias("d").join(special.alias("s"), match, "left_anti")
     repeated = special.where("seen_kept")
     if repeated.isEmpty():
         return single
-    rows = docs.join(repeated, match, "left_semi")
+    rows = docs.alias("d").join(repeated.alias("s"), match, "left_semi")
     rest = [c for c in docs.columns if c not in ("doc_id", "text")]
     one = rows.groupBy("doc_id").agg(F.min(F.struct("text", *rest)).alias("row")).select("doc_id", "row.*")
     return single.unionByName(one.select(docs.columns))
@@ -66,13 +66,11 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     small_batches(spark)
     cut = without_repeated_passages(docs, PASSAGE_WORDS, PASSAGE_LEAD, in_words=True).where("n_removed > 0").dropDuplicates(["row_id", "row_hash"]) \
         .select(F.col("row_id").alias("cut_id"), F.col("row_hash").alias("cut_hash"), F.col("kept").cast("string").alias("cut_text"))
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    joined = docs.join(stored(cut, "cut-texts"), (F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64(text)) == F.col("cut_id"))
-                       & (F.hash(text) == F.col("cut_hash")), "left")
-    left = joined.withColumn("text", F.coalesce("cut_text", "text"))
-    if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.when(F.col("cut_text").isNull(), F.col("n_chars")).otherwise(F.char_length("cut_text")).cast(docs.schema["n_chars"].dataType))
-    return left.select(docs.columns)
+    text = F.coalesce(F.col("d.text").cast("string"), F.lit(""))
+    joined = docs.alias("d").join(stored(cut, "cut-texts").alias("c"), (F.coalesce(F.col("d.doc_id").cast("bigint"), F.xxhash64(text)) == F.col("c.cut_id"))
+                                  & (F.hash(text) == F.col("c.cut_hash")), "left")
+    new = {"text": F.coalesce("c.cut_text", "d.text"), "n_chars": F.coalesce(F.char_length("c.cut_text"), "d.n_chars")}
+    return joined.select(*(new[f.name].cast(f.dataType).alias(f.name) if f.name in new else F.col(f"d.{f.name}") for f in docs.schema))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
