@@ -38,6 +38,29 @@ def test_links_match_all_pairs(spark, monkeypatch, block):
     assert sum(found[i][1] == want[i][1] for i in want) >= 0.99 * len(want)
 
 
+def test_two_lengths_with_a_shared_direction(spark):
+    """Vectors of two models, all of them leaning the same way."""
+    rng, rows, want = np.random.default_rng(8), [], {}
+    for start, size in ((0, 32), (5000, 12)):
+        centres = 0.9 * rng.standard_normal(size) / 1.2 + 0.6 * rng.standard_normal((400, size))
+        vectors = np.concatenate((centres, centres[:100] + 0.08 * rng.standard_normal((100, size)), centres[:5]))
+        ids = list(range(start, start + len(vectors)))
+        rows += list(zip(ids, vectors.tolist()))
+        want |= brute(ids, vectors)
+    found = {r.vec_id: (r.n_links, r.component_id) for r in nv.near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert sum(n for n, _ in want.values()) > 300 and set(found) == set(want)
+    assert sum(found[i] == want[i] for i in want) >= 0.99 * len(want) and all(found[i][0] <= want[i][0] for i in want)
+
+
+def test_mean_is_taken_off_as_far_as_codes_allow():
+    rng = np.random.default_rng(1)
+    for lean in (0, 1, 2, 20):
+        sample = rng.standard_normal((2000, 64)) + lean
+        sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+        centre, close = nv.centred(sample, 0.95)
+        assert 0.8 <= close <= 0.951 and (lean not in (1, 2) or np.linalg.norm(centre) > 0.3)
+
+
 def test_given_vectors(spark, small):
     rows = spark.read.parquet(f"{small}/embeddings.parquet").collect()
     want = brute([r.vec_id for r in rows], np.array([r.embedding for r in rows], dtype=float))
