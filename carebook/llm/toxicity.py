@@ -27,8 +27,8 @@ from carebook.llm.nearest import BlockMaxIndex
 from carebook.llm.text_batches import Words, byte_table, slices, split_words, widened
 from carebook.session import stored
 
-#: Labelled documents that the examples are drawn from, and terms kept.
-MAX_EXAMPLES, MAX_TERMS = 10_000, 5_000
+#: Labelled documents that the examples are drawn from.
+MAX_EXAMPLES = 10_000
 #: Examples that must hold a term for it to count.
 LEAST_EXAMPLES = 3
 NEIGHBOURS, EVIDENCE = 15, 3
@@ -137,7 +137,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples:
     rate = F.col("marked") / F.col("held")
     part = lambda r, s: F.when(r > 0, r * F.log(r / s)).otherwise(0.0)
     surprise = F.col("held") * (part(rate, share) + part(1 - rate, 1 - share))
-    telling = terms.where(surprise >= math.log(max(terms.count(), 2))).orderBy(surprise.desc(), "term").limit(MAX_TERMS).collect()
+    telling = terms.where(surprise >= math.log(max(terms.count(), 2))).orderBy("term").collect()
     terms = [r["term"] for r in telling]
     idf = np.array([np.log((n + 1) / r["held"]) for r in telling])
     held = texts.mapInArrow(_known(terms), "doc_id long, label int, terms array<long>, counts array<long>") \
