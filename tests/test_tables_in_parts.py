@@ -4,6 +4,7 @@ the ledger refreshed for late invoices, and customers kept by month."""
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import json
 import os
 import tempfile
@@ -78,6 +79,29 @@ def test_damaged_pages_wait_until_they_land_whole(spark):
     assert (row.status, row.date_modified) == ("a \"quoted\"\nstatus é", dt.datetime(2024, 1, 2, 3, 4, 5, 6))
 
 
+def test_an_import_reads_each_page_once(spark, monkeypatch):
+    landed, target = tempfile.mkdtemp(prefix="landed-"), tempfile.mkdtemp(prefix="imported-")
+    # Orders made up for the test; the second page is cut off, the third is packed.
+    texts = [json.dumps([{"id": n}]).encode() for n in range(1, 4)]
+    for name, data in (("page-1.json", texts[0]), ("page-2.json", texts[1][:-3]), ("page-3.json.gz", gzip.compress(texts[2]))):
+        with open(f"{landed}/{name}", "wb") as out:
+            out.write(data)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(whole):
+        reads.add(1)
+        return whole
+
+    def pages(*args):
+        return landed_order_pages(*args).withColumn("whole", F.udf(counted, "boolean")("whole"))
+
+    monkeypatch.setattr(feed, "landed_order_pages", pages)
+    rows = feed.import_order_pages(spark, landed, target)
+    assert sorted((r.id, r.page) for r in rows.collect()) == [(1, 1), (3, 3)]
+    assert [r.page for r in sinks.read_published(spark, target, "damaged_order_pages").collect()] == [2]
+    assert reads.value == 3
+
+
 def test_refresh_rewrites_only_months_with_late_invoices(spark, tiny):
     t, target, since = Tables(spark, tiny), tempfile.mkdtemp(prefix="ledger-"), dt.date(2025, 12, 28)
     refresh.store_booking_ledger(t.with_table("invoices", t.invoices.where(F.col("created_at") < F.lit(since))), target)
