@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from carebook.operators.aggregates import month_of
 from carebook.plans import activity, booking, feed, refresh
 from carebook.sources import sinks
-from carebook.sources.tables import Tables, landed_order_pages, read_order_pages
+from carebook.sources.tables import ORDER_DOCUMENT, Tables, landed_order_pages, read_order_pages
 
 from conftest import assert_same_rows
 
@@ -102,6 +102,24 @@ def test_an_import_reads_each_page_once(spark, monkeypatch):
     assert reads.value == 3
 
 
+def test_order_lines_are_built_once(spark, monkeypatch):
+    # Orders made up for the test.
+    docs = spark.createDataFrame([(n, dt.datetime(2024, 1, n)) for n in (1, 2, 3)], "id long, date_created timestamp_ntz").select(*[
+        F.col(f.name) if f.name in ("id", "date_created") else F.col("date_created").alias(f.name) if f.name == "date_modified"
+        else F.from_json(F.lit('[{"id": 7}]'), f.dataType).alias(f.name) if f.name == "line_items" else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in ORDER_DOCUMENT])
+    built = spark.sparkContext.accumulator(0)
+
+    def key(order):
+        built.add(1)
+        return str(order)
+
+    monkeypatch.setattr(feed, "feed_customer_key", lambda *_: F.udf(key, "string")("id"))
+    lines = feed.flat_order_lines(docs).collect()
+    assert sorted((r.row_index, r.order_id, r.customer_key) for r in lines) == [(0, 1, "1"), (1, 2, "2"), (2, 3, "3")]
+    assert built.value == 3
+
+
 def test_refresh_rewrites_only_months_with_late_invoices(spark, tiny):
     t, target, since = Tables(spark, tiny), tempfile.mkdtemp(prefix="ledger-"), dt.date(2025, 12, 28)
     refresh.store_booking_ledger(t.with_table("invoices", t.invoices.where(F.col("created_at") < F.lit(since))), target)
