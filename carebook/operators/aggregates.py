nightly_refresh: count returning customers in one pass over the ledger

Symptom: nightly_refresh read the published combined ledger again for every retention measure of the three KPI tables, and joined the customers' months with themselves each time.
Evidence: on the small check tables it read 4,914,675 rows, with 86 exchanges and 21 sort-merge joins, and took 3,085 CPU seconds a GB.
Fix: the retention counts look back over each customer's distinct months in a window, at most one row per month, so all lags come from one read and the self-joins are gone.
Effect: at 1 GB of input CPU 3258 -> 2557 s, shuffle 6.10 -> 5.94 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 3.12 GB, longest task 33 -> 29 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 12106 -> 9312 s, shuffle 36.79 -> 35.73 GB, spill 0.00 -> 0.00 GB, read 22.83 -> 18.80 GB, longest task 49 -> 33 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 4543 -> 3624 s, shuffle 6.51 -> 6.38 GB, spill 1.69 -> 1.72 GB, read 3.77 -> 3.20 GB, longest task 328 -> 283 s, peak JVM execution memory of a task 3658 -> 3624 MB.

@@ -62,27 +62,27 @@ def dense_months(monthly: DataFrame, month_col: str = "month", zeros: dict | Non
 def active_lag_counts(activity: DataFrame, key: str, month_col: str, lags: list[int]) -> DataFrame:
     """Per month: distinct active keys and, per lag k, those also active k months before.
 
-    ``activity`` holds distinct (key, month) pairs.  Each lag is one equi-join
-    of the pairs with themselves shifted by k months, then a grouped count.
+    ``activity`` holds distinct (key, month) pairs, so a key's window has at
+    most one row per month however many rows the key has elsewhere.  One pass
+    over the pairs serves all lags.
     """
-    base = activity.groupBy(month_col).agg(F.count(F.lit(1)).alias("active"))
-    out = base
-    for k in lags:
-        shifted = activity.select(key, F.add_months(F.col(month_col), k).alias(month_col))
-        both = activity.join(shifted, [key, month_col], "inner").groupBy(month_col).agg(
-            F.count(F.lit(1)).alias(f"retained_{k}"))
-        out = out.join(both, month_col, "left").withColumn(f"retained_{k}", F.coalesce(F.col(f"retained_{k}"), F.lit(0)))
-    return out
+    month_no = F.year(month_col) * 12 + F.month(month_col)
+    months = Window.partitionBy(key).orderBy(month_no)
+    known = F.col(key).isNotNull() & F.col(month_col).isNotNull()
+    before = {k: known & (F.count(F.lit(1)).over(months.rangeBetween(-k, -k)) > 0) for k in lags}
+    flagged = activity.select(month_col, *[c.alias(f"retained_{k}") for k, c in before.items()])
+    return flagged.groupBy(month_col).agg(
+        F.count(F.lit(1)).alias("active"), *[F.count_if(f"retained_{k}").alias(f"retained_{k}") for k in lags])
 
 
 def active_before_counts(activity: DataFrame, key: str, month_col: str) -> DataFrame:
     """Per month: active keys that were also active in any earlier month.
 
-    A key is returning in month m unless m is its first month; one grouped
-    ``min`` per key finds that month.
+    A key is returning in month m unless m is its first month.  ``activity``
+    holds distinct (key, month) pairs, as for ``active_lag_counts``.
     """
-    firsts = activity.groupBy(key).agg(F.min(month_col).alias("__first"))
-    return (activity.join(firsts, key).groupBy(month_col)
+    first = F.min(month_col).over(Window.partitionBy(key))
+    return (activity.where(F.col(key).isNotNull()).select(month_col, first.alias("__first")).groupBy(month_col)
             .agg(F.count_if(F.col(month_col) > F.col("__first")).alias("returning_any")))
 
 

@@ -12,7 +12,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from carebook.operators.aggregates import exact_group_median
+from carebook.operators.aggregates import active_before_counts, active_lag_counts, exact_group_median
 from carebook.operators.windows import dedupe, first_row_flag, ntile_global, sessionize, with_row_index
 
 BASE = dt.datetime(2024, 1, 1)
@@ -96,3 +96,14 @@ def test_dedupe_and_first_row_flag(spark, rows, partitions):
     flags = {r.id: r.f for r in first_row_flag(keyed, F.col("kk"), ["ts", "id"], "f").collect()}
     firsts = set(ordered[ordered["k"] != 5].groupby("k")["id"].first())
     assert flags == {i: i in firsts for i in pdf["id"]}
+
+
+def test_retention_counts_skip_missing_keys_and_months(spark):
+    months = {"a": [1, 2, 4], "b": [2], "c": [1, 4], None: [1, 2]}
+    pairs = [(k, dt.date(2024, m, 1)) for k, ms in months.items() for m in ms] + [("a", None), ("b", None), ("d", dt.date(2025, 1, 1)), ("d", dt.date(2024, 12, 1))]
+    activity = spark.createDataFrame(pairs, "k string, month date")
+    lagged = {r.month: (r.active, r.retained_1, r.retained_3) for r in active_lag_counts(activity, "k", "month", [1, 3]).collect()}
+    assert lagged == {dt.date(2024, 1, 1): (3, 0, 0), dt.date(2024, 2, 1): (3, 1, 0), dt.date(2024, 4, 1): (2, 0, 2),
+                      dt.date(2024, 12, 1): (1, 0, 0), dt.date(2025, 1, 1): (1, 1, 0), None: (2, 0, 0)}
+    before = {r.month: r.returning_any for r in active_before_counts(activity, "k", "month").collect()}
+    assert before == {dt.date(2024, 1, 1): 0, dt.date(2024, 2, 1): 1, dt.date(2024, 4, 1): 2, dt.date(2024, 12, 1): 0, dt.date(2025, 1, 1): 1, None: 0}
