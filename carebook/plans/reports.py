meta_duplicate_audit: compare values only of keys that repeat

Symptom: meta_duplicate_audit shuffled every meta row three times, with its value twice, though few (entity, key) pairs repeat.
Evidence: on the large check tables it wrote and read 451 MB of shuffle for 17,575,042 rows read, at 658 CPU seconds a GB and 0.45 GB of disk.
Fix: the pairs are counted without their values first; only the rows of repeated pairs are stored and have their distinct values counted.
Effect: at 1 GB of input CPU 1245 -> 472 s, shuffle 4.78 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.47 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 906 -> 571 MB; at 6 GB of input CPU 3947 -> 1906 s, shuffle 28.77 -> 18.62 GB, spill 5.06 -> 0.58 GB, read 3.71 -> 2.81 GB, longest task 43 -> 36 s, peak JVM execution memory of a task 1510 -> 1477 MB; with hot keys, at 1 GB of input CPU 611 -> 554 s, shuffle 4.35 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.56 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 839 -> 571 MB.

@@ -392,16 +392,20 @@ def rfm_segments(clv: DataFrame, as_of: dt.date) -> DataFrame:
 
 def meta_duplicate_audit(postmeta: DataFrame, itemmeta: DataFrame) -> DataFrame:
     """Every meta row whose (entity, key) repeats, with the number of copies
-    and of distinct values (NULL counts as a value)."""
-    def audit(df, entity, source):
-        g = df.groupBy(entity, "meta_key").agg(
-            F.count(F.lit(1)).alias("copies"),
-            (F.count_distinct("meta_value") + F.max(F.col("meta_value").isNull().cast("int"))).alias("distinct_values"))
-        g = g.where(F.col("copies") > 1)
-        return df.join(g, [entity, "meta_key"]).select(
-            F.lit(source).alias("source"), "meta_id", F.col(entity).alias("entity_id"), "meta_key", "meta_value",
-            "copies", F.col("distinct_values").cast("bigint").alias("distinct_values"))
-    return audit(postmeta, "post_id", "post").unionByName(audit(itemmeta, "order_item_id", "item"))
+    and of distinct values (NULL counts as a value).
+
+    Most pairs occur once, so the pairs are counted without their values first
+    and only the rows of repeated ones are stored and compared by value.
+    """
+    def repeated(df, entity, source):
+        pairs = df.groupBy(entity, "meta_key").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+        return df.join(pairs, [entity, "meta_key"]).select(
+            F.lit(source).alias("source"), "meta_id", F.col(entity).alias("entity_id"), "meta_key", "meta_value", "copies")
+    rows = materialize(repeated(postmeta, "post_id", "post").unionByName(repeated(itemmeta, "order_item_id", "item")))
+    values = rows.groupBy("source", "entity_id", "meta_key").agg(
+        (F.count_distinct("meta_value") + F.max(F.col("meta_value").isNull().cast("int"))).cast("bigint").alias("distinct_values"))
+    return rows.join(values, ["source", "entity_id", "meta_key"]).select(
+        "source", "meta_id", "entity_id", "meta_key", "meta_value", "copies", "distinct_values")
 
 
 def first_by(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from carebook.operators.aggregates import active_before_counts, active_lag_counts, exact_group_median
 from carebook.operators.windows import dedupe, first_row_flag, ntile_global, sessionize, with_row_index
+from carebook.plans.reports import meta_duplicate_audit
 
 BASE = dt.datetime(2024, 1, 1)
 
@@ -107,3 +108,13 @@ def test_retention_counts_skip_missing_keys_and_months(spark):
                       dt.date(2024, 12, 1): (1, 0, 0), dt.date(2025, 1, 1): (1, 1, 0), None: (2, 0, 0)}
     before = {r.month: r.returning_any for r in active_before_counts(activity, "k", "month").collect()}
     assert before == {dt.date(2024, 1, 1): 0, dt.date(2024, 2, 1): 1, dt.date(2024, 4, 1): 2, dt.date(2024, 12, 1): 0, dt.date(2025, 1, 1): 1, None: 0}
+
+
+def test_duplicate_audit_with_missing_values_and_keys(spark):
+    rows = [(1, 7, "sku", "a"), (2, 7, "sku", "a"), (3, 7, "sku", None), (4, 7, "SKU", "a"), (5, 8, "sku", None), (6, 8, "sku", None),
+            (7, None, "sku", "a"), (8, None, "sku", "a"), (9, 9, None, "a"), (10, 9, None, "b"), (11, 9, "tax", "a"), (11, 9, "tax", "a")]
+    post = spark.createDataFrame(rows, "meta_id long, post_id long, meta_key string, meta_value string")
+    item = post.where("meta_id < 3").withColumnRenamed("post_id", "order_item_id")
+    got = sorted((r.source, r.meta_id, r.entity_id, r.meta_key, r.copies, r.distinct_values) for r in meta_duplicate_audit(post, item).collect())
+    assert got == [("item", 1, 7, "sku", 2, 1), ("item", 2, 7, "sku", 2, 1), *[("post", i, 7, "sku", 3, 2) for i in (1, 2, 3)],
+                   *[("post", i, 8, "sku", 2, 1) for i in (5, 6)], *[("post", 11, 9, "tax", 2, 1)] * 2]
